@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immostat import schemas
-from immostat.operators.joins import skew_safe_join
+from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, skew_safe_join
 
 _LEVEL_NUMBER = {label: number for number, label in schemas.LEVEL_LABELS.items()}
 
@@ -26,31 +26,38 @@ def level_nodes(nodes: DataFrame, level: str, prefix: str) -> DataFrame:
     )
 
 
-def _climb(child: DataFrame, nodes: DataFrame, level: str, code_col: str) -> DataFrame:
+def _climb(child: DataFrame, nodes: DataFrame, level: str, code_col: str, small: bool) -> DataFrame:
     """Left-join the ``level`` node whose code is ``code_col`` of ``child``."""
     parent = level_nodes(nodes, level, level)
-    return skew_safe_join(child, parent, code_col, f"{level}_key", "left").drop(f"{level}_key")
+    if small:
+        joined = child.join(F.broadcast(parent), child[code_col] == parent[f"{level}_key"], "left")
+    else:
+        joined = skew_safe_join(child, parent, code_col, f"{level}_key", "left")
+    return joined.drop(f"{level}_key")
 
 
-def flatten_hierarchy(nodes: DataFrame) -> DataFrame:
+def flatten_hierarchy(nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row per municipality node with its district, province and region.
 
     ``nodes`` is the staged code list. A repeated ancestor node repeats the row,
     as a chain of left joins does. The dimension is small relative to the facts
-    and is flattened once, before the facts are joined to it.
+    and is flattened once, before the facts are joined to it. One bounded count
+    of the code list decides whether the ancestor levels are broadcast; a code
+    list beyond that bound takes shuffle joins with hot-key handling.
     """
+    small = fits_broadcast(nodes, max_broadcast_rows)
     municipalities = level_nodes(nodes, "municipality", "municipality").select(
         F.col("municipality_key").alias("municipality_code"),
         *[F.col(f"municipality_name_{lang}") for lang in schemas.LANGS],
         F.col("municipality_sup").alias("district_code"),
     )
-    with_district = _climb(municipalities, nodes, "district", "district_code").withColumnRenamed(
+    with_district = _climb(municipalities, nodes, "district", "district_code", small).withColumnRenamed(
         "district_sup", "province_code"
     )
-    with_province = _climb(with_district, nodes, "province", "province_code").withColumnRenamed(
+    with_province = _climb(with_district, nodes, "province", "province_code", small).withColumnRenamed(
         "province_sup", "region_code"
     )
-    with_region = _climb(with_province, nodes, "region", "region_code").drop("region_sup")
+    with_region = _climb(with_province, nodes, "region", "region_code", small).drop("region_sup")
     return with_region.select(*schemas.HIERARCHY_COLUMNS)
 
 

@@ -9,12 +9,11 @@ windows and joins only ever see the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immostat import schemas
 from immostat.functions.exprs import label_with_context, percentage, round_half_away
-from immostat.operators.joins import skew_safe_join
 from immostat.operators.ranking import (
     asc_nulls_last,
     desc_nulls_first,
@@ -91,17 +90,18 @@ def largest_district_gap(facts: DataFrame, min_n: int = MIN_SALES) -> DataFrame:
     muni = reliable.groupBy(F.col("district_name_fr").alias("district"), "municipality_name_fr").agg(
         F.sum("median_price").alias("_sum"), F.count("median_price").alias("_cnt")
     )
-    district = muni.groupBy(F.col("district").alias("_d")).agg(
-        F.try_divide(F.sum("_sum"), F.sum("_cnt").cast("double")).alias("district_median")
-    )
-    gaps = skew_safe_join(muni, district, "district", "_d", "inner").select(
+    # District figures come from the municipal aggregate through windows: the
+    # window input is one row per municipality, already reduced map-side.
+    in_district = Window.partitionBy("district")
+    gaps = muni.select(
         "district",
         "municipality_name_fr",
         F.try_divide(F.col("_sum"), F.col("_cnt").cast("double")).alias("muni_median"),
-        "district_median",
+        F.try_divide(F.sum("_sum").over(in_district), F.sum("_cnt").over(in_district).cast("double")).alias(
+            "district_median"
+        ),
     ).withColumn("diff_abs", F.abs(F.col("muni_median") - F.col("district_median")))
-    widest = gaps.groupBy(F.col("district").alias("_d")).agg(F.max("diff_abs").alias("_max"))
-    best = skew_safe_join(gaps, widest, "district", "_d", "inner").where(F.col("diff_abs") == F.col("_max"))
+    best = gaps.withColumn("_max", F.max("diff_abs").over(in_district)).where(F.col("diff_abs") == F.col("_max"))
     return best.select(
         "district",
         "municipality_name_fr",
@@ -133,8 +133,8 @@ def sales_share(facts: DataFrame, n: int = 3) -> DataFrame:
     muni = houses.groupBy(F.col("district_name_fr").alias("district"), "municipality_name_fr").agg(
         F.sum("n_transactions").alias("muni_sales")
     )
-    totals = muni.groupBy(F.col("district").alias("_d")).agg(F.sum("muni_sales").alias("district_total_sales"))
-    shares = skew_safe_join(muni, totals, "district", "_d", "inner").withColumn(
+    totals = muni.withColumn("district_total_sales", F.sum("muni_sales").over(Window.partitionBy("district")))
+    shares = totals.withColumn(
         "sales_pct", round_half_away(percentage("muni_sales", "district_total_sales"), 2)
     )
     ranked = top_n_per_group(shares, ["district"], "muni_sales", ["municipality_name_fr"], n)
