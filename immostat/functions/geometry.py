@@ -1,9 +1,8 @@
 """GeoJSON properties and planar polygon centroids as built-in column expressions.
 
 Geometries stay as JSON text until needed, are parsed into Spark's variant type,
-and are reduced with higher-order functions (``transform``/``aggregate``) that
-run inside the JVM, one feature per row, so the work spreads over any number of
-executors with no shuffle and no Python worker.
+and are cut into rings and edges with built-in generators, so the work stays
+inside the JVM, spreads over any number of executors and needs no Python worker.
 """
 
 from __future__ import annotations
@@ -70,84 +69,42 @@ def polygon_parts(geometry: Column) -> Column:
     )
 
 
-def _ring_moments(ring: Column, x0: Column, y0: Column) -> Column:
-    """Shoelace sums of a closed ring, shifted by (x0, y0) to limit cancellation.
-
-    Returns ``struct(a, x, y, abs_a)`` with a = sum(c), x = sum((xi+xj) c),
-    y = sum((yi+yj) c), c = xi*yj - xj*yi over consecutive vertex pairs.
-    """
-    zero = F.struct(
-        F.lit(0.0).alias("a"), F.lit(0.0).alias("x"), F.lit(0.0).alias("y"), F.lit(0.0).alias("abs_a")
-    )
-
-    def step(acc: Column, i: Column) -> Column:
-        p, q = ring[i], ring[i + 1]
-        xi, yi = p[0] - x0, p[1] - y0
-        xj, yj = q[0] - x0, q[1] - y0
-        c = xi * yj - xj * yi
-        return F.struct(
-            (acc["a"] + c).alias("a"),
-            (acc["x"] + (xi + xj) * c).alias("x"),
-            (acc["y"] + (yi + yj) * c).alias("y"),
-            (acc["abs_a"] + F.abs(c)).alias("abs_a"),
-        )
-
-    n = F.size(ring)
-    return F.when(n >= 2, F.aggregate(F.sequence(F.lit(0), n - 2), zero, step)).otherwise(zero)
-
-
 def first_vertex(parts: Column) -> tuple[Column, Column]:
     """(x, y) of the first vertex of a list of polygons; NULL when there is none."""
     point = F.try_element_at(F.try_element_at(F.try_element_at(parts, F.lit(1)), F.lit(1)), F.lit(1))
     return F.try_element_at(point, F.lit(1)), F.try_element_at(point, F.lit(2))
 
 
-def ring_moments(parts: Column, x0: Column, y0: Column) -> Column:
-    """Per polygon and ring, the shoelace sums shifted by ``(x0, y0)``.
+def ring_edges(ring: Column) -> Column:
+    """Consecutive vertex pairs of a closed ring as ``array<struct<x1, y1, x2, y2>>``.
 
-    Pass plain column references: the expression is evaluated per vertex.
+    A ring with fewer than two vertices has no edges. Pass a column reference.
     """
-    return F.transform(parts, lambda polygon: F.transform(polygon, lambda ring: _ring_moments(ring, x0, y0)))
-
-
-def signed_area_moments(moments: Column) -> Column:
-    """Sum of ring moments with outer rings counted positive and holes negative.
-
-    ``moments`` must be a column reference to the result of ``ring_moments``.
-    """
-
-    def oriented(m: Column, j: Column) -> Column:
-        sign = F.signum(m["a"]) * F.when(j == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.struct(
-            (m["a"] * sign).alias("a"),
-            (m["x"] * sign).alias("x"),
-            (m["y"] * sign).alias("y"),
-            m["abs_a"].alias("abs_a"),
-        )
-
-    terms = F.flatten(F.transform(moments, lambda polygon: F.transform(polygon, oriented)))
-    zero = F.struct(
-        F.lit(0.0).alias("a"), F.lit(0.0).alias("x"), F.lit(0.0).alias("y"), F.lit(0.0).alias("abs_a")
-    )
-    return F.aggregate(
-        terms,
-        zero,
-        lambda acc, t: F.struct(
-            (acc["a"] + t["a"]).alias("a"),
-            (acc["x"] + t["x"]).alias("x"),
-            (acc["y"] + t["y"]).alias("y"),
-            (acc["abs_a"] + t["abs_a"]).alias("abs_a"),
+    n = F.size(ring)
+    heads = F.slice(ring, 1, F.greatest(n - 1, F.lit(0)))
+    return F.transform(
+        heads,
+        lambda p, i: F.struct(
+            p[0].alias("x1"), p[1].alias("y1"), ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2")
         ),
     )
 
 
-def centroid_from_moments(total: Column, x0: Column, y0: Column) -> tuple[Column, Column]:
-    """(lon, lat) from summed moments; NULL for zero area or missing coordinates.
+def edge_cross(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Shoelace term x1*y2 - x2*y1 of one edge."""
+    return x1 * y2 - x2 * y1
+
+
+def centroid_from_moments(
+    area: Column, mx: Column, my: Column, abs_area: Column, x0: Column, y0: Column
+) -> tuple[Column, Column]:
+    """(lon, lat) from summed shoelace moments of vertices shifted by ``(x0, y0)``.
 
-    ``total`` must be a column reference to the result of ``signed_area_moments``.
+    ``area`` is the signed sum of cross terms (twice the area), ``mx``/``my``
+    the sums of (xi + xj) and (yi + yj) times each term, and ``abs_area`` the
+    sum of absolute terms. NULL for a zero area or missing coordinates.
     """
-    area = total["a"]
-    valid = x0.isNotNull() & y0.isNotNull() & (F.abs(area) > F.lit(_ZERO_AREA) * total["abs_a"])
-    lon = F.when(valid, total["x"] / (F.lit(3.0) * area) + x0)
-    lat = F.when(valid, total["y"] / (F.lit(3.0) * area) + y0)
+    valid = x0.isNotNull() & y0.isNotNull() & (F.abs(area) > F.lit(_ZERO_AREA) * abs_area)
+    lon = F.when(valid, mx / (F.lit(3.0) * area) + x0)
+    lat = F.when(valid, my / (F.lit(3.0) * area) + y0)
     return lon, lat

@@ -1,8 +1,9 @@
 """Municipal boundaries, their centroids, and the map-ready metrics table.
 
 Boundary features arrive one GeoJSON feature per row. Properties and
-geometries are parsed per row with built-in expressions; the only shuffle is
-the join of the (already aggregated) map metrics to the centroids.
+geometries are parsed per row with built-in expressions; centroids are
+aggregates over exploded edges, and the map layer joins the (already
+aggregated) map metrics to them.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immostat.functions.geometry import (
+    centroid_from_moments,
     code_text,
+    edge_cross,
     first_or_scalar,
     first_vertex,
     geometry_type,
-    centroid_from_moments,
     parse_json_text,
     polygon_parts,
-    ring_moments,
-    signed_area_moments,
+    ring_edges,
     variant_text,
 )
 from immostat.operators.joins import skew_safe_join
@@ -48,6 +49,15 @@ def boundary_centroids(features: DataFrame) -> DataFrame:
 
     Coordinates are used as given (``lon`` is x, ``lat`` is y), without any
     projection. Non-polygon or zero-area geometries give NULL coordinates.
+
+    Polygons, rings and edges are exploded into rows (outer explodes, so a
+    feature without rings keeps one row of NULLs) and the shoelace sums are
+    plain aggregates: first per ring, to orient it (outer rings add, holes
+    subtract, whatever their winding), then per feature. All edges of a
+    feature come from one input row, so the map-side partial aggregation
+    leaves one row per ring before the first shuffle and the shuffles stay
+    as small as the number of rings. Vertices are shifted by the feature's
+    first vertex to limit cancellation.
     """
     props = parse_json_text(F.col("properties"))
     parsed = features.select(
@@ -56,26 +66,35 @@ def boundary_centroids(features: DataFrame) -> DataFrame:
         variant_text(first_or_scalar(props, "mun_name_fr")).alias("municipality_name_fr_geo"),
         polygon_parts(parse_json_text(F.col("geometry"))).alias("_parts"),
     )
-    # Each stage is its own projection so that every nested loop runs once per feature.
+    keys = ["feature_id", "municipality_code", "municipality_name_fr_geo"]
     x0, y0 = first_vertex(F.col("_parts"))
-    shifted = parsed.select("*", x0.alias("_x0"), y0.alias("_y0"))
-    moments = shifted.select(
-        "feature_id",
-        "municipality_code",
-        "municipality_name_fr_geo",
-        "_x0",
-        "_y0",
-        ring_moments(F.col("_parts"), F.col("_x0"), F.col("_y0")).alias("_m"),
+    shifted = parsed.select(*keys, x0.alias("_x0"), y0.alias("_y0"), "_parts")
+    polygons = shifted.select(*keys, "_x0", "_y0", F.posexplode_outer("_parts").alias("_pi", "_polygon"))
+    rings = polygons.select(*keys, "_x0", "_y0", "_pi", F.posexplode_outer("_polygon").alias("_ri", "_ring"))
+    edges = rings.select(*keys, "_x0", "_y0", "_pi", "_ri", F.inline_outer(ring_edges(F.col("_ring"))))
+    xi, yi = F.col("x1") - F.col("_x0"), F.col("y1") - F.col("_y0")
+    xj, yj = F.col("x2") - F.col("_x0"), F.col("y2") - F.col("_y0")
+    terms = edges.select(
+        *keys, "_x0", "_y0", "_pi", "_ri",
+        xi.alias("_xi"), yi.alias("_yi"), xj.alias("_xj"), yj.alias("_yj"),
+    ).withColumn("_c", edge_cross(F.col("_xi"), F.col("_yi"), F.col("_xj"), F.col("_yj")))
+    per_ring = terms.groupBy(*keys, "_x0", "_y0", "_pi", "_ri").agg(
+        F.sum("_c").alias("_a"),
+        F.sum((F.col("_xi") + F.col("_xj")) * F.col("_c")).alias("_mx"),
+        F.sum((F.col("_yi") + F.col("_yj")) * F.col("_c")).alias("_my"),
+        F.sum(F.abs("_c")).alias("_abs"),
     )
-    totals = moments.select("*", signed_area_moments(F.col("_m")).alias("_t"))
-    lon, lat = centroid_from_moments(F.col("_t"), F.col("_x0"), F.col("_y0"))
-    return totals.select(
-        "feature_id",
-        "municipality_code",
-        "municipality_name_fr_geo",
-        lat.alias("lat"),
-        lon.alias("lon"),
+    sign = F.signum("_a") * F.when(F.col("_ri") == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+    per_feature = per_ring.groupBy(*keys, "_x0", "_y0").agg(
+        F.sum(F.col("_a") * sign).alias("_a"),
+        F.sum(F.col("_mx") * sign).alias("_mx"),
+        F.sum(F.col("_my") * sign).alias("_my"),
+        F.sum("_abs").alias("_abs"),
+    )
+    lon, lat = centroid_from_moments(
+        F.col("_a"), F.col("_mx"), F.col("_my"), F.col("_abs"), F.col("_x0"), F.col("_y0")
     )
+    return per_feature.select(*keys, lat.alias("lat"), lon.alias("lon"))
 
 
 def map_layer(metrics: DataFrame, centroids: DataFrame) -> DataFrame:
