@@ -75,3 +75,27 @@ def enrich_facts(facts: DataFrame, flat: DataFrame) -> DataFrame:
     joined = skew_safe_join(renamed, flat.withColumnRenamed("municipality_code", "_node_code"),
                             "municipality_code", "_node_code", "left")
     return joined.select(*schemas.INT_TRANSACTION_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): the flattened hierarchy and the enriched
+# facts over the staged tables, as CTEs that follow the staging CTEs.
+_LANG_COLS = "{a}.name_fr AS {p}_name_fr, {a}.name_nl AS {p}_name_nl, {a}.name_de AS {p}_name_de"
+
+FLAT_HIERARCHY_CTE = f"""flat_hierarchy AS (
+  SELECT m.refnis AS municipality_code, {_LANG_COLS.format(a='m', p='municipality')},
+         m.sup_refnis AS district_code, {_LANG_COLS.format(a='d', p='district')},
+         d.sup_refnis AS province_code, {_LANG_COLS.format(a='p', p='province')},
+         p.sup_refnis AS region_code, {_LANG_COLS.format(a='r', p='region')}
+  FROM stg_refnis m
+  LEFT JOIN stg_refnis d ON d.refnis = m.sup_refnis AND d.lvl_refnis = 3
+  LEFT JOIN stg_refnis p ON p.refnis = d.sup_refnis AND p.lvl_refnis = 2
+  LEFT JOIN stg_refnis r ON r.refnis = p.sup_refnis AND r.lvl_refnis = 1
+  WHERE m.lvl_refnis = 4
+)"""
+
+ENRICHED_FACTS_CTE = f"""int_transaction AS (
+  SELECT s.refnis AS municipality_code, s.municipality AS municipality_name_local,
+         s.year, s.quarter, s.property_type, s.n_transactions, s.median_price, s.price_q1, s.price_q3,
+         {', '.join('f.' + c for c in schemas.HIERARCHY_COLUMNS[1:])}
+  FROM stg_transaction s LEFT JOIN flat_hierarchy f ON f.municipality_code = s.refnis
+)"""

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immostat import schemas
 from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from immostat.operators.stats import column_completeness, nullity_patterns, value_counts
+from immostat.plans.staging import STAGED_CODES_CTE, STAGED_SALES_CTE
 
 MUNICIPALITY_LEVEL = 4
 
@@ -77,3 +79,41 @@ def duplicate_area_codes(nodes: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each profile
+# returns; tests compare the Spark plans with it.
+
+
+def _completeness_sql(table: str, columns: tuple[str, ...]) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) AS total_rows, count({c}) AS non_null FROM {table}" for c in columns
+    )
+    return (
+        "SELECT column_name, total_rows, non_null, "
+        "CASE WHEN total_rows > 0 THEN non_null / total_rows END AS fraction "
+        f"FROM ({parts})"
+    )
+
+
+COLUMN_COMPLETENESS_SQL = (
+    f"WITH {STAGED_SALES_CTE} {_completeness_sql('stg_transaction', schemas.STG_TRANSACTION_COLUMNS)}"
+)
+NULLITY_PATTERNS_SQL = f"""WITH {STAGED_SALES_CTE}
+SELECT {', '.join(f'{c} IS NULL AS {c}_null' for c in PATTERN_COLUMNS)}, count(*) AS row_count
+FROM stg_transaction GROUP BY ALL"""
+CODE_LIST_COMPLETENESS_SQL = (
+    f"WITH {STAGED_CODES_CTE} {_completeness_sql('stg_refnis', schemas.STG_REFNIS_COLUMNS)}"
+)
+LEVEL_VALUE_COUNTS_SQL = f"""WITH {STAGED_CODES_CTE}
+SELECT lvl_type, count(*) AS n_nodes FROM stg_refnis WHERE lvl_type IS NOT NULL GROUP BY lvl_type"""
+UNMATCHED_FACT_CODES_SQL = f"""WITH {STAGED_SALES_CTE}, {STAGED_CODES_CTE}
+SELECT refnis, count(*) AS n_facts, coalesce(sum(n_transactions), 0) AS total_transactions,
+       min(year) AS first_year, max(year) AS last_year
+FROM stg_transaction s
+WHERE NOT EXISTS (SELECT 1 FROM stg_refnis r WHERE r.refnis = s.refnis AND r.lvl_refnis = {MUNICIPALITY_LEVEL})
+GROUP BY refnis"""
+DUPLICATE_AREA_CODES_SQL = f"""WITH {STAGED_CODES_CTE}
+SELECT refnis, lvl_refnis, count(*) AS n_rows,
+       count(DISTINCT (name_fr, name_nl, name_de, sup_refnis)) AS n_variants
+FROM stg_refnis GROUP BY refnis, lvl_refnis HAVING count(*) >= 2"""

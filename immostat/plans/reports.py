@@ -21,7 +21,9 @@ from immostat.operators.ranking import (
     top_k,
     top_n_per_group,
 )
+from immostat.operators.hierarchy import ENRICHED_FACTS_CTE, FLAT_HIERARCHY_CTE
 from immostat.operators.stats import box_stats, coefficient_of_variation, filter_reliable
+from immostat.plans.staging import STAGED_CODES_CTE, STAGED_SALES_CTE, STAGED_SALES_STRICT_CTE
 
 MIN_SALES = 50
 HOUSES = "house_all"
@@ -235,3 +237,144 @@ def missing_pct_box_stats(missing: DataFrame) -> DataFrame:
     return box_stats(missing, "property_type", "missing_percentage").select(
         "property_type", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers", "n_values"
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each report
+# returns; tests compare the Spark plans with it.
+
+
+def _sql_round(x: str, scale: int) -> str:
+    """Half away from zero after taking the value to 15 significant digits."""
+    return f"CAST(round(TRY_CAST(printf('%.14e', {x}) AS DECIMAL(38,12)), {scale}) AS DOUBLE)"
+
+
+_ENRICHED = f"WITH {STAGED_SALES_CTE}, {STAGED_CODES_CTE}, {FLAT_HIERARCHY_CTE}, {ENRICHED_FACTS_CTE}"
+_RELIABLE = f"property_type = '{HOUSES}' AND n_transactions >= {MIN_SALES}"
+
+_MISSING_DATA_PCT_CTE = f"""missing_data_pct AS (
+  SELECT property_type, district, total_periods, no_data, insufficient_data,
+         no_data + insufficient_data AS missing_count,
+         {_sql_round('100.0 * (no_data + insufficient_data) / total_periods', 2)} AS missing_percentage
+  FROM (SELECT property_type, district_name_fr AS district, count(*) AS total_periods,
+               count(*) FILTER (WHERE n_transactions IS NULL) AS no_data,
+               count(*) FILTER (WHERE n_transactions < {MIN_SALES}) AS insufficient_data
+        FROM int_transaction GROUP BY ALL)
+)"""
+MISSING_DATA_PCT_SQL = f"{_ENRICHED}, {_MISSING_DATA_PCT_CTE} SELECT * FROM missing_data_pct"
+
+_TOP_PRICE_PER_DISTRICT_CTE = f"""top_price_per_district AS (
+  SELECT district, municipality_name_fr, {_sql_round('avg_median_price', 0)} AS avg_median_price, rank
+  FROM (SELECT *, row_number() OVER (PARTITION BY district ORDER BY avg_median_price DESC NULLS FIRST,
+                                     municipality_name_fr ASC NULLS LAST, district ASC NULLS LAST) AS rank
+        FROM (SELECT district_name_fr AS district, municipality_name_fr, avg(median_price) AS avg_median_price
+              FROM int_transaction WHERE {_RELIABLE} GROUP BY ALL))
+  WHERE rank <= 3
+)"""
+TOP_PRICE_PER_DISTRICT_SQL = f"{_ENRICHED}, {_TOP_PRICE_PER_DISTRICT_CTE} SELECT * FROM top_price_per_district"
+
+_INTRA_YEAR_VARIATION_CTE = f"""intra_year_variation AS (
+  SELECT municipality_name_fr, district_name_fr, {_sql_round('100.0 * avg(cv)', 2)} AS avg_cv_pct
+  FROM (SELECT municipality_name_fr, district_name_fr, year, count(*) AS n,
+               CASE WHEN avg(median_price) <> 0 THEN stddev_samp(median_price) / avg(median_price) END AS cv
+        FROM int_transaction WHERE {_RELIABLE} GROUP BY ALL)
+  WHERE n >= 2 AND cv IS NOT NULL
+  GROUP BY ALL
+)"""
+INTRA_YEAR_VARIATION_SQL = f"{_ENRICHED}, {_INTRA_YEAR_VARIATION_CTE} SELECT * FROM intra_year_variation"
+
+_LARGEST_DISTRICT_GAP_CTE = f"""largest_district_gap AS (
+  SELECT district, municipality_name_fr, {_sql_round('muni_median', 0)} AS muni_median,
+         {_sql_round('district_median', 0)} AS district_median, {_sql_round('diff_abs', 0)} AS diff_abs
+  FROM (SELECT *, max(diff_abs) OVER (PARTITION BY district) AS top
+        FROM (SELECT m.district, m.municipality_name_fr, m.muni_median, d.district_median,
+                     abs(m.muni_median - d.district_median) AS diff_abs
+              FROM (SELECT district_name_fr AS district, municipality_name_fr, avg(median_price) AS muni_median
+                    FROM int_transaction WHERE {_RELIABLE} AND district_name_fr IS NOT NULL GROUP BY ALL) m
+              JOIN (SELECT district_name_fr AS district, avg(median_price) AS district_median
+                    FROM int_transaction WHERE {_RELIABLE} AND district_name_fr IS NOT NULL GROUP BY ALL) d
+              USING (district)))
+  WHERE diff_abs = top
+)"""
+LARGEST_DISTRICT_GAP_SQL = f"{_ENRICHED}, {_LARGEST_DISTRICT_GAP_CTE} SELECT * FROM largest_district_gap"
+
+WIDEST_IQR_SQL = f"""{_ENRICHED}
+SELECT municipality_name_fr, district_name_fr, {_sql_round('avg(price_q3 - price_q1)', 0)} AS avg_iqr
+FROM int_transaction WHERE {_RELIABLE} GROUP BY ALL
+ORDER BY avg_iqr DESC NULLS FIRST, municipality_name_fr ASC NULLS LAST, district_name_fr ASC NULLS LAST
+LIMIT 10"""
+
+_SALES_SHARE_CTE = f"""sales_share AS (
+  SELECT district, municipality_name_fr, muni_sales, district_total_sales,
+         {_sql_round('CASE WHEN district_total_sales <> 0 THEN 100.0 * muni_sales / district_total_sales END', 2)}
+           AS sales_pct, rank
+  FROM (SELECT *, sum(muni_sales) OVER (PARTITION BY district) AS district_total_sales,
+               row_number() OVER (PARTITION BY district ORDER BY muni_sales DESC NULLS FIRST,
+                                  municipality_name_fr ASC NULLS LAST) AS rank
+        FROM (SELECT district_name_fr AS district, municipality_name_fr, sum(n_transactions) AS muni_sales
+              FROM int_transaction
+              WHERE property_type = '{HOUSES}' AND district_name_fr IS NOT NULL GROUP BY ALL))
+  WHERE rank <= 3
+)"""
+SALES_SHARE_SQL = f"{_ENRICHED}, {_SALES_SHARE_CTE} SELECT * FROM sales_share"
+
+TOP_PRICE_OVERALL_SQL = f"""{_ENRICHED}
+SELECT district_name_fr, municipality_name_fr, {_sql_round('avg(median_price)', 0)} AS avg_median_price
+FROM int_transaction WHERE {_RELIABLE} GROUP BY ALL
+ORDER BY avg_median_price DESC NULLS FIRST, municipality_name_fr ASC NULLS LAST, district_name_fr ASC NULLS LAST
+LIMIT 10"""
+
+YEARLY_TREND_SQL = f"""WITH {STAGED_SALES_STRICT_CTE}
+SELECT year, coalesce(sum(n_transactions), 0) AS total_transactions, avg(median_price) AS avg_median_price
+FROM stg_transaction_strict WHERE property_type = '{HOUSES}' GROUP BY year"""
+
+MISSING_DATA_MATRIX_SQL = f"""{_ENRICHED}, {_MISSING_DATA_PCT_CTE}
+SELECT district,
+       {', '.join(f"max(missing_percentage) FILTER (WHERE property_type = '{t}') AS {t}" for t in sorted(schemas.PROPERTY_TYPES))}
+FROM missing_data_pct GROUP BY district"""
+
+DISTRICT_PRICE_ORDER_SQL = f"""{_ENRICHED}, {_TOP_PRICE_PER_DISTRICT_CTE}
+SELECT district, top_price_sum, row_number() OVER (ORDER BY top_price_sum DESC, district ASC) AS position
+FROM (SELECT district, coalesce(sum(avg_median_price), 0.0) AS top_price_sum
+      FROM top_price_per_district WHERE district IS NOT NULL GROUP BY district)"""
+
+VARIATION_LEADERS_SQL = f"""{_ENRICHED}, {_INTRA_YEAR_VARIATION_CTE}
+SELECT *, municipality_name_fr || ' (' || district_name_fr || ')' AS label
+FROM intra_year_variation
+ORDER BY avg_cv_pct DESC NULLS FIRST, municipality_name_fr ASC NULLS LAST, district_name_fr ASC NULLS LAST
+LIMIT 20"""
+
+DISTRICT_GAP_EXTREMES_SQL = f"""{_ENRICHED}, {_LARGEST_DISTRICT_GAP_CTE}
+SELECT * FROM (
+  SELECT *, municipality_name_fr || ' (' || district || ')' AS label, 'largest' AS side
+  FROM largest_district_gap
+  ORDER BY diff_abs DESC NULLS FIRST, district ASC NULLS LAST, municipality_name_fr ASC NULLS LAST LIMIT 15)
+UNION ALL
+SELECT * FROM (
+  SELECT *, municipality_name_fr || ' (' || district || ')' AS label, 'smallest' AS side
+  FROM largest_district_gap
+  ORDER BY diff_abs ASC NULLS LAST, district DESC NULLS FIRST, municipality_name_fr DESC NULLS FIRST LIMIT 20)"""
+
+DISTRICT_CONCENTRATION_SQL = f"""{_ENRICHED}, {_SALES_SHARE_CTE}
+SELECT district, sales_pct, row_number() OVER (ORDER BY sales_pct DESC NULLS LAST, district ASC) AS position
+FROM sales_share WHERE rank = 1"""
+
+MAP_METRICS_SQL = f"""{_ENRICHED}
+SELECT municipality_name_fr, municipality_code, district_name_fr AS district,
+       avg(median_price) AS avg_median_price, sum(n_transactions) AS n_transactions, property_type
+FROM int_transaction WHERE n_transactions >= {MIN_SALES}
+GROUP BY municipality_name_fr, municipality_code, district_name_fr, property_type"""
+
+MISSING_PCT_BOX_STATS_SQL = f"""{_ENRICHED}, {_MISSING_DATA_PCT_CTE},
+box AS (
+  SELECT property_type, quantile_cont(missing_percentage, 0.25) AS q1,
+         quantile_cont(missing_percentage, 0.5) AS median, quantile_cont(missing_percentage, 0.75) AS q3
+  FROM missing_data_pct WHERE missing_percentage IS NOT NULL GROUP BY property_type
+)
+SELECT b.property_type, q1, median, q3,
+       min(v.missing_percentage) FILTER (WHERE v.missing_percentage >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(v.missing_percentage) FILTER (WHERE v.missing_percentage <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE v.missing_percentage < q1 - 1.5 * (q3 - q1)
+                           OR v.missing_percentage > q3 + 1.5 * (q3 - q1)) AS n_outliers,
+       count(*) AS n_values
+FROM box b JOIN missing_data_pct v ON v.property_type = b.property_type AND v.missing_percentage IS NOT NULL
+GROUP BY ALL"""

@@ -90,3 +90,73 @@ def stage_area_codes(raw: DataFrame) -> DataFrame:
         .alias("lvl_refnis"),
         F.try_element_at(level_label, F.col("lvl_refnis").cast("int")).alias("lvl_type"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what the staging
+# steps return; tests compare the Spark plans with it.
+
+# Surrounding white space as Python's str.strip() sees it, in RE2 syntax.
+_SQL_EDGE_SPACE = r"^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$"
+_SQL_PLAIN_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def sql_strip(x: str) -> str:
+    """SQL text removing surrounding white space from ``x``."""
+    return f"regexp_replace({x}, '{_SQL_EDGE_SPACE}', '', 'g')"
+
+
+def sql_double(x: str) -> str:
+    """SQL text parsing ``x`` as a double when it is a plain decimal number."""
+    s = sql_strip(x)
+    return f"(CASE WHEN regexp_full_match({s}, '{_SQL_PLAIN_NUMBER}') THEN TRY_CAST({s} AS DOUBLE) END)"
+
+
+def sql_long(x: str) -> str:
+    """SQL text parsing ``x`` as a whole number, truncating any fraction."""
+    return f"TRY_CAST(trunc({sql_double(x)}) AS BIGINT)"
+
+
+def _sql_block(label: str, start: int) -> str:
+    return (
+        f"SELECT refnis, municipality, year, quarter, '{label}' AS property_type, "
+        f"{sql_long(f'c{start:02d}')} AS n_transactions, {sql_double(f'c{start + 1:02d}')} AS median_price, "
+        f"{sql_double(f'c{start + 2:02d}')} AS price_q1, {sql_double(f'c{start + 3:02d}')} AS price_q3 FROM _body"
+    )
+
+
+def _staged_sales_cte(name: str, strict: bool) -> str:
+    quarter = f"NULLIF({sql_strip('c03')}, '')" if strict else "c03"
+    keep = " AND year IS NOT NULL AND quarter IS NOT NULL" if strict else ""
+    blocks = " UNION ALL ".join(_sql_block(label, start) for label, start in schemas.PROPERTY_BLOCKS)
+    return f"""_body AS (
+  SELECT * FROM (
+    SELECT {sql_long('c00')} AS refnis, NULLIF({sql_strip('c01')}, '') AS municipality,
+           {sql_long('c02')} AS year, {quarter} AS quarter, *
+    FROM sales_sheet
+    WHERE sheet_name = '{schemas.DATA_SHEET}' AND row_index >= {schemas.HEADER_ROWS}
+  ) WHERE refnis IS NOT NULL{keep}
+),
+{name} AS ({blocks})"""
+
+
+# CTE chains defining ``stg_transaction`` (and its strict variant) and ``stg_refnis``.
+STAGED_SALES_CTE = _staged_sales_cte("stg_transaction", strict=False)
+STAGED_SALES_STRICT_CTE = _staged_sales_cte("stg_transaction_strict", strict=True)
+STAGED_CODES_CTE = f"""stg_refnis AS (
+  SELECT CAST(cd_refnis AS BIGINT) AS refnis,
+         {sql_strip('tx_refnis_fr')} AS name_fr,
+         {sql_strip('tx_refnis_nl')} AS name_nl,
+         {sql_strip('tx_refnis_de')} AS name_de,
+         CASE WHEN cd_sup_refnis = '-' THEN NULL ELSE {sql_long('cd_sup_refnis')} END AS sup_refnis,
+         CAST(lvl_refnis AS BIGINT) AS lvl_refnis,
+         CASE CAST(lvl_refnis AS BIGINT)
+           {' '.join(f"WHEN {k} THEN '{v}'" for k, v in schemas.LEVEL_LABELS.items())}
+         END AS lvl_type
+  FROM area_codes
+)"""
+
+STG_TRANSACTION_SQL = f"WITH {STAGED_SALES_CTE} SELECT {', '.join(schemas.STG_TRANSACTION_COLUMNS)} FROM stg_transaction"
+STG_TRANSACTION_STRICT_SQL = (
+    f"WITH {STAGED_SALES_STRICT_CTE} SELECT {', '.join(schemas.STG_TRANSACTION_COLUMNS)} FROM stg_transaction_strict"
+)
+STG_REFNIS_SQL = f"WITH {STAGED_CODES_CTE} SELECT * FROM stg_refnis"
