@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding whitespace as Python's str.strip() sees it: Unicode white space
-# (tabs, no-break spaces, ideographic space...) plus the ASCII separators 0x1C-0x1F.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The 29 characters Python's str.isspace() accepts, which str.strip() removes:
+# tab, line feed, vertical tab, form feed, carriage return, the separators
+# 0x1C-0x1F, space, next line, no-break space, ogham space mark, the spaces
+# U+2000-U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -22,8 +29,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_text(c: str | Column) -> Column:
-    """Remove surrounding Unicode whitespace; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding Unicode whitespace; NULL stays NULL.
+
+    A character-set trim, not a regular expression: it runs on every cell of
+    every sheet row, so it has to be cheap.
+    """
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def strip_blank_to_null(c: str | Column) -> Column:
@@ -38,6 +49,8 @@ def parse_double(c: str | Column) -> Column:
     ``'inf'``, ``'245 000'`` and ``'1,5'`` give NULL.
     """
     s = strip_text(c)
+    # The cast runs only on text that passed the pattern: a failed cast is far
+    # more expensive than the pattern test.
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
 
 

@@ -14,15 +14,15 @@ from immostat.functions.exprs import parse_double, parse_long, strip_blank_to_nu
 from immostat.sources.sheets import cell, sheet_body
 
 
-def _block(label: str, start: int):
-    """One property-type block of a sheet row as a struct of its four measures."""
-    return F.struct(
-        F.lit(label).alias("property_type"),
-        parse_long(cell(start)).alias("n_transactions"),
-        parse_double(cell(start + 1)).alias("median_price"),
-        parse_double(cell(start + 2)).alias("price_q1"),
-        parse_double(cell(start + 3)).alias("price_q3"),
-    )
+def _block_cells(label: str, start: int) -> list:
+    """One property-type block of a sheet row: its label and four parsed measures."""
+    return [
+        F.lit(label),
+        parse_long(cell(start)),
+        parse_double(cell(start + 1)),
+        parse_double(cell(start + 2)),
+        parse_double(cell(start + 3)),
+    ]
 
 
 def stage_sales(
@@ -36,10 +36,11 @@ def stage_sales(
     """Unpivot the wide sales sheet into one row per municipality, quarter and property type.
 
     Every data row yields exactly one row per block, empty blocks included, in
-    one pass (``inline`` of an array of structs) rather than a union of one scan
-    per block. Rows whose code does not parse are dropped: that removes header
-    and footnote rows. With ``strict`` the quarter is stripped and rows without
-    a year or quarter are dropped too. ``keep_source`` appends ``source_file``.
+    one pass (a ``stack`` generator inside the scan's code-generated stage)
+    rather than a union of one scan per block. Rows whose code does not parse
+    are dropped: that removes header and footnote rows. With ``strict`` the
+    quarter is stripped and rows without a year or quarter are dropped too.
+    ``keep_source`` appends ``source_file``.
     """
     body = sheet_body(cells, sheet, skip_rows)
     keyed = body.select(
@@ -47,8 +48,12 @@ def stage_sales(
         strip_blank_to_null(cell(1)).alias("municipality"),
         parse_long(cell(2)).alias("year"),
         (strip_blank_to_null(cell(3)) if strict else cell(3)).alias("quarter"),
-        F.array(*[_block(label, start) for label, start in blocks]).alias("_blocks"),
+        *[c for label, start in blocks for c in _block_cells(label, start)],
         *([F.col("source_file")] if keep_source else []),
+    ).toDF(
+        "refnis", "municipality", "year", "quarter",
+        *[f"_b{i}_{j}" for i in range(len(blocks)) for j in range(5)],
+        *(["source_file"] if keep_source else []),
     ).where(F.col("refnis").isNotNull())
     if strict:
         keyed = keyed.where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
@@ -57,7 +62,9 @@ def stage_sales(
         "municipality",
         "year",
         "quarter",
-        F.inline("_blocks"),
+        F.stack(
+            F.lit(len(blocks)), *[F.col(f"_b{i}_{j}") for i in range(len(blocks)) for j in range(5)]
+        ).alias(*schemas.STG_TRANSACTION_COLUMNS[4:]),
         *(["source_file"] if keep_source else []),
     )
     return long.select(*schemas.STG_TRANSACTION_COLUMNS, *(["source_file"] if keep_source else []))

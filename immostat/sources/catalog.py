@@ -67,12 +67,19 @@ def materialize_query(spark: SparkSession, text: str, name: str, root: str | Non
 def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Run a stored or ad hoc query in Spark SQL.
 
-    ``tables`` names DataFrames to expose as temporary views first; catalog
-    tables are visible as they are.
+    ``tables`` names DataFrames to expose to the query; catalog tables are
+    visible as they are. The names exist only while the query is analysed
+    (the returned plan keeps what they stood for), so they never shadow
+    stored tables of the same name afterwards.
     """
-    for view, df in (tables or {}).items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(text)
+    views = dict(tables or {})
+    try:
+        for view, df in views.items():
+            df.createOrReplaceTempView(view)
+        return spark.sql(text)
+    finally:
+        for view in views:
+            spark.catalog.dropTempView(view)
 
 
 def publish_jdbc(
