@@ -1,10 +1,11 @@
 """Merge restated quarters: per fact key, keep only the latest delivered file's rows.
 
 Revision workbooks arrive weeks after the originals and restate recent
-quarters. The winner per key is found from the distinct (key, file) pairs,
-which partial aggregation shrinks map-side; rows are then kept by joining on
-(key, winning file), with hot keys matched through a broadcast of their few
-winners so no reducer receives a hot key's rows.
+quarters. The winner per key is an aggregate (the greatest delivery time and file name),
+which partial aggregation shrinks map-side however many rows a key holds; rows
+are then kept by joining back on (key, winning file). The join and the final
+duplicate removal share one partitioning, and a key holding a large share of
+the rows is split across tasks by adaptive execution's skew-join handling.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, skew_safe_join
+from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 # Delivery time given to files missing from the delivery list: older than any listed file.
 _NEVER_DELIVERED = "0001-01-01 00:00:00"
@@ -41,14 +42,17 @@ def latest_revision(
         delivered = F.broadcast(delivered)
 
     keyed = facts.withColumn("_key", F.struct(*key))
-    pairs = keyed.select("_key", F.col(file_col).alias("_file")).distinct()
-    dated = pairs.join(delivered, "_file", "left").withColumn(
-        "_at", F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp"))
+    dated = keyed.join(delivered, keyed[file_col] == delivered["_file"], "left").select(
+        *facts.columns,
+        "_key",
+        F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp")).alias("_at"),
     )
     winners = dated.groupBy(F.col("_key").alias("_wkey")).agg(
-        F.max(F.struct("_at", "_file"))["_file"].alias("_wfile")
-    ).withColumn("_win", F.struct("_wkey", "_wfile"))
-
-    tagged = keyed.withColumn("_pair", F.struct(F.col("_key").alias("_wkey"), F.col(file_col).alias("_wfile")))
-    kept = skew_safe_join(tagged, winners.select("_win"), "_pair", "_win", "inner")
-    return kept.select(*facts.columns).distinct()
+        F.max(F.struct("_at", F.col(file_col).alias("_f")))["_f"].alias("_wfile")
+    )
+    kept = dated.join(
+        winners, (dated["_key"] == winners["_wkey"]) & (dated[file_col] == winners["_wfile"]), "inner"
+    )
+    # Duplicates are removed with the key among the columns, so the partitioning
+    # of the join already satisfies the aggregation: no further shuffle.
+    return kept.select(*facts.columns, "_key").dropDuplicates().drop("_key")
