@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from immostat.sources.catalog import replace_table
 
 # Delivery time given to files missing from the delivery list: older than any listed file.
 _NEVER_DELIVERED = "0001-01-01 00:00:00"
@@ -56,3 +57,26 @@ def latest_revision(
     # Duplicates are removed with the key among the columns, so the partitioning
     # of the join already satisfies the aggregation: no further shuffle.
     return kept.select(*facts.columns, "_key").dropDuplicates().drop("_key")
+
+
+def upsert_current_facts(
+    staged: DataFrame,
+    deliveries: DataFrame,
+    key: list[str],
+    name: str = "current_facts",
+    root: str | None = None,
+) -> DataFrame:
+    """Merge newly staged rows into the stored table of current facts and return it.
+
+    The stored rows keep their ``source_file``, so they compete with the new
+    rows by the same rule: per key the latest delivered file wins and restated
+    keys are replaced. Merging the same input again changes nothing. The new
+    version is written beside the old one and the table is switched to it in
+    one step, so readers never see a partial merge.
+    """
+    spark = staged.sparkSession
+    combined = staged
+    if spark.catalog.tableExists(name):
+        combined = spark.table(name).select(*staged.columns).unionByName(staged)
+    replace_table(latest_revision(combined, deliveries, key), name, root)
+    return spark.table(name)

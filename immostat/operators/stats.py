@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from immostat.operators.joins import fits_broadcast
 
 
 def filter_reliable(df: DataFrame, min_n: int = 50, property_type: str | None = "house_all",
@@ -66,26 +65,26 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
     Quartiles interpolate linearly between order statistics; whiskers are the
     most extreme values within 1.5 IQR of the box; outliers lie beyond them.
-    The input is a summary (one value per district), so the exact percentile's
-    per-group buffer stays small.
+    The quartiles are window aggregates over each group, so every value meets
+    its group's box in one pass, without a join back. The input is a summary
+    (one value per district), so each group's percentile buffer stays small.
     """
-    vals = df.where(F.col(value).isNotNull()).select(group, value)
-    quart = vals.groupBy(group).agg(
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    ).select(
+    v = F.col(value)
+    in_group = Window.partitionBy(group)
+    quart = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(in_group)
+    boxed = df.where(v.isNotNull()).select(group, value, quart.alias("_q")).select(
         group,
+        value,
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
-    ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    joined = vals.join(F.broadcast(quart), group) if fits_broadcast(quart, 100_000) else vals.join(quart, group)
-    v = F.col(value)
-    return joined.groupBy(group, "q1", "median", "q3").agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).cast("bigint").alias("n_outliers"),
+    lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
+    hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
+    return boxed.groupBy(group, "q1", "median", "q3").agg(
+        F.min(F.when(v >= lo, v)).alias("whisker_low"),
+        F.max(F.when(v <= hi, v)).alias("whisker_high"),
+        F.count_if((v < lo) | (v > hi)).cast("bigint").alias("n_outliers"),
         F.count(v).cast("bigint").alias("n_values"),
     )
 

@@ -23,7 +23,6 @@ from immostat.functions.geometry import (
     ring_edges,
     variant_text,
 )
-from immostat.operators.joins import skew_safe_join
 
 MARKER_SIZE = 25.0
 MARKER_FLOOR = 5.0
@@ -101,28 +100,34 @@ def map_layer(metrics: DataFrame, centroids: DataFrame) -> DataFrame:
     """Map metrics with coordinates, a marker size and the shared price range.
 
     Metrics join centroids on the code as text; a code with two features gives
-    two rows, and rows without coordinates are dropped. The price range and the
-    largest sales figure are taken over all remaining rows of every property
-    type: a single global aggregate, reduced to one row before it reaches the
-    driver, whose three numbers then scale every row.
+    two rows, and rows without coordinates are dropped. Both sides are already
+    one row per municipality or feature, so adaptive execution broadcasts
+    whichever is small at run time. The price range and the largest sales
+    figure are taken over all remaining rows of every property type: a global
+    aggregate reduced to one row, attached to every row through a broadcast of
+    that single row, so the whole layer is one job in which the joined rows are
+    computed once and feed both the aggregate and the output.
     """
     located = centroids.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         F.col("municipality_code").alias("_geo_code"), "municipality_name_fr_geo", "lat", "lon"
     )
     keyed = metrics.withColumn("municipality_code", F.col("municipality_code").cast("string"))
-    joined = skew_safe_join(keyed, located, "municipality_code", "_geo_code", "inner").drop("_geo_code")
+    joined = keyed.join(located, keyed["municipality_code"] == located["_geo_code"], "inner").drop("_geo_code")
     extent = joined.agg(
-        F.min("avg_median_price").alias("price_min"),
-        F.max("avg_median_price").alias("price_max"),
-        F.max("n_transactions").alias("n_max"),
-    ).first()
-    price_min, price_max, n_max = extent["price_min"], extent["price_max"], extent["n_max"]
+        F.min("avg_median_price").cast("double").alias("price_min"),
+        F.max("avg_median_price").cast("double").alias("price_max"),
+        F.max("n_transactions").alias("_n_max"),
+    ).withColumn("_one", F.lit(1))
+    scaled = joined.withColumn("_one", F.lit(1)).join(F.broadcast(extent), "_one")
     n = F.col("n_transactions")
     marker = F.when(
         n.isNotNull(),
-        F.greatest(F.try_divide(n.cast("double") * F.lit(MARKER_SIZE), F.lit(n_max).cast("double")), F.lit(MARKER_FLOOR)),
+        F.greatest(
+            F.try_divide(n.cast("double") * F.lit(MARKER_SIZE), F.col("_n_max").cast("double")),
+            F.lit(MARKER_FLOOR),
+        ),
     )
-    return joined.select(
+    return scaled.select(
         "municipality_name_fr",
         "municipality_code",
         "district",
@@ -133,6 +138,6 @@ def map_layer(metrics: DataFrame, centroids: DataFrame) -> DataFrame:
         "lat",
         "lon",
         marker.alias("marker_size"),
-        F.lit(price_min).cast("double").alias("price_min"),
-        F.lit(price_max).cast("double").alias("price_max"),
+        "price_min",
+        "price_max",
     )

@@ -29,9 +29,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    A few large row groups give a few scan tasks while the parsing after them
+    is CPU-bound; a round-robin repartition then puts every core to work. A
+    large input already has more splits than slots and is left as it is, so no
+    shuffle is added where the scan parallelises by itself. Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def sales_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worksheet cells of the sales workbooks: one row per sheet row, cells as text."""
-    return read_table(spark, base_dir, "sales_sheet")
+    return spread_thin_scan(read_table(spark, base_dir, "sales_sheet"))
 
 
 def area_codes(spark: SparkSession, base_dir: str) -> DataFrame:

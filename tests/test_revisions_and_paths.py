@@ -8,6 +8,9 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from immostat import jobs
+from immostat.operators.revisions import latest_revision, upsert_current_facts
+from immostat.plans.staging import stage_sales
+from immostat.sources import tables
 from immostat.plans import staging
 
 NEVER = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
@@ -31,8 +34,24 @@ def test_latest_revision_keeps_rows_of_latest_file(spark, data_root, dataset):
         if key not in best or rank > best[key]:
             best[key] = rank
     expected = sorted({r for r in staged if best[r[:5]][1] == r[-1]}, key=repr)
-    got = [tuple(x) for x in jobs.latest_revision_facts(spark, base).collect()]
-    assert_same_rows(got, expected)
+    staged_df = stage_sales(tables.sales_sheet(spark, base), keep_source=True)
+    merged = latest_revision(staged_df, tables.publications(spark, base), jobs.FACT_KEY)
+    assert_same_rows([tuple(x) for x in merged.collect()], expected)
+
+
+def test_upsert_replaces_restated_keys_and_is_repeatable(spark, data_root):
+    base = f"{data_root}/odd"
+    staged = stage_sales(tables.sales_sheet(spark, base), keep_source=True)
+    deliveries = tables.publications(spark, base)
+    files = sorted(r[0] for r in staged.select("source_file").distinct().collect())
+    early = staged.where(staged["source_file"].isin(files[: len(files) // 2]))
+    name = "current_facts_upsert_test"
+    upsert_current_facts(early, deliveries, jobs.FACT_KEY, name=name)
+    upsert_current_facts(staged, deliveries, jobs.FACT_KEY, name=name)
+    expected = [tuple(r) for r in latest_revision(staged, deliveries, jobs.FACT_KEY).collect()]
+    assert_same_rows([tuple(r) for r in spark.table(name).collect()], expected)
+    upsert_current_facts(staged, deliveries, jobs.FACT_KEY, name=name)
+    assert_same_rows([tuple(r) for r in spark.table(name).collect()], expected)
 
 
 def _paths(nodes):
