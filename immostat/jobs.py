@@ -156,6 +156,10 @@ def code_list_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.code_list_completeness(stg_refnis(spark, base_dir))
 
 
+def quarter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.quarter_coverage(stg_transaction_strict(spark, base_dir))
+
+
 def level_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.level_value_counts(stg_refnis(spark, base_dir))
 

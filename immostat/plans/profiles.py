@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from immostat import schemas
 from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from immostat.operators.stats import column_completeness, nullity_patterns, value_counts
-from immostat.plans.staging import STAGED_CODES_CTE, STAGED_SALES_CTE
+from immostat.functions.exprs import percentage, round_half_away
+from immostat.plans.staging import STAGED_CODES_CTE, STAGED_SALES_CTE, STAGED_SALES_STRICT_CTE
 
 MUNICIPALITY_LEVEL = 4
 
@@ -81,6 +82,35 @@ def duplicate_area_codes(nodes: DataFrame) -> DataFrame:
     )
 
 
+def quarter_coverage(strict_staged: DataFrame) -> DataFrame:
+    """Per municipality code and property type: year span and quarters carrying a sales count.
+
+    ``quarters_expected`` is four per year from the first to the last year with
+    a row; ``quarters_with_sales`` counts distinct (year, quarter) pairs whose
+    sales count is not NULL. Absent quarters have no row at all, so this shows
+    gaps that a share of rows cannot. Distinct pairs are found by grouping on
+    them first, so a code holding many rows reduces map-side before the shuffle.
+    """
+    pairs = strict_staged.groupBy("refnis", "property_type", "year", "quarter").agg(
+        F.max(F.col("n_transactions").isNotNull()).alias("_has_sales")
+    )
+    span = pairs.groupBy("refnis", "property_type").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_if("_has_sales").cast("bigint").alias("quarters_with_sales"),
+    )
+    expected = (F.lit(4) * (F.col("last_year") - F.col("first_year") + 1)).cast("bigint")
+    return span.select(
+        "refnis",
+        "property_type",
+        "first_year",
+        "last_year",
+        expected.alias("quarters_expected"),
+        "quarters_with_sales",
+        round_half_away(percentage("quarters_with_sales", expected), 2).alias("coverage_pct"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating what each profile
 # returns; tests compare the Spark plans with it.
 
@@ -117,3 +147,12 @@ DUPLICATE_AREA_CODES_SQL = f"""WITH {STAGED_CODES_CTE}
 SELECT refnis, lvl_refnis, count(*) AS n_rows,
        count(DISTINCT (name_fr, name_nl, name_de, sup_refnis)) AS n_variants
 FROM stg_refnis GROUP BY refnis, lvl_refnis HAVING count(*) >= 2"""
+QUARTER_COVERAGE_SQL = f"""WITH {STAGED_SALES_STRICT_CTE}
+SELECT refnis, property_type, min(year) AS first_year, max(year) AS last_year,
+       4 * (max(year) - min(year) + 1) AS quarters_expected,
+       count(DISTINCT CASE WHEN n_transactions IS NOT NULL THEN (year, quarter) END) AS quarters_with_sales,
+       CAST(round(TRY_CAST(printf('%.14e', 100.0 * count(DISTINCT CASE WHEN n_transactions IS NOT NULL
+                                                   THEN (year, quarter) END)
+                                     / (4 * (max(year) - min(year) + 1))) AS DECIMAL(38,12)), 2) AS DOUBLE)
+         AS coverage_pct
+FROM stg_transaction_strict GROUP BY refnis, property_type"""

@@ -45,6 +45,7 @@ CASES = {
     "level_value_counts": (jobs.level_value_counts, profiles.LEVEL_VALUE_COUNTS_SQL),
     "unmatched_fact_codes": (jobs.unmatched_fact_codes, profiles.UNMATCHED_FACT_CODES_SQL),
     "duplicate_area_codes": (jobs.duplicate_area_codes, profiles.DUPLICATE_AREA_CODES_SQL),
+    "quarter_coverage": (jobs.quarter_coverage, profiles.QUARTER_COVERAGE_SQL),
 }
 
 
