@@ -160,6 +160,10 @@ def quarter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.quarter_coverage(stg_transaction_strict(spark, base_dir))
 
 
+def area_level_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.area_level_gaps(stg_refnis(spark, base_dir))
+
+
 def level_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.level_value_counts(stg_refnis(spark, base_dir))
 

@@ -111,6 +111,37 @@ def quarter_coverage(strict_staged: DataFrame) -> DataFrame:
     )
 
 
+def area_level_gaps(nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Code-list nodes below the top level whose parent is not a node one level up.
+
+    Enrichment follows parents one level at a time, so such a node leaves
+    NULL ancestors on every fact below it. One row per distinct (code, level,
+    parent) with ``n_rows`` listings, the sorted distinct levels listed under
+    the parent code, and ``issue``: ``no_parent_code`` (no parent given),
+    ``parent_not_listed`` (the parent code is no node) or ``level_skip``.
+    Parents reduce to one row per code before the join, and that side is
+    broadcast only after a bounded count proves it small.
+    """
+    parents = nodes.groupBy(F.col("refnis").alias("_parent")).agg(
+        F.sort_array(F.collect_set("lvl_refnis")).alias("parent_levels")
+    )
+    if fits_broadcast(parents, max_broadcast_rows):
+        parents = F.broadcast(parents)
+    children = nodes.where(F.col("lvl_refnis") > F.lit(1)).groupBy("refnis", "lvl_refnis", "sup_refnis").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows")
+    )
+    joined = children.join(parents, children["sup_refnis"] == parents["_parent"], "left")
+    levels = F.coalesce(F.col("parent_levels"), F.array().cast("array<bigint>"))
+    issue = (
+        F.when(F.col("sup_refnis").isNull(), F.lit("no_parent_code"))
+        .when(F.col("_parent").isNull(), F.lit("parent_not_listed"))
+        .otherwise(F.lit("level_skip"))
+    )
+    return joined.where(~F.array_contains(levels, F.col("lvl_refnis") - 1)).select(
+        "refnis", "lvl_refnis", "sup_refnis", levels.alias("parent_levels"), issue.alias("issue"), "n_rows"
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating what each profile
 # returns; tests compare the Spark plans with it.
 
@@ -156,3 +187,18 @@ SELECT refnis, property_type, min(year) AS first_year, max(year) AS last_year,
                                      / (4 * (max(year) - min(year) + 1))) AS DECIMAL(38,12)), 2) AS DOUBLE)
          AS coverage_pct
 FROM stg_transaction_strict GROUP BY refnis, property_type"""
+AREA_LEVEL_GAPS_SQL = f"""WITH {STAGED_CODES_CTE},
+parents AS (
+  SELECT refnis AS parent, list_sort(list_distinct(list(lvl_refnis))) AS parent_levels
+  FROM stg_refnis GROUP BY refnis
+),
+children AS (
+  SELECT refnis, lvl_refnis, sup_refnis, count(*) AS n_rows FROM stg_refnis WHERE lvl_refnis > 1 GROUP BY ALL
+)
+SELECT c.refnis, c.lvl_refnis, c.sup_refnis, coalesce(p.parent_levels, []::BIGINT[]) AS parent_levels,
+       CASE WHEN c.sup_refnis IS NULL THEN 'no_parent_code'
+            WHEN p.parent IS NULL THEN 'parent_not_listed'
+            ELSE 'level_skip' END AS issue,
+       c.n_rows
+FROM children c LEFT JOIN parents p ON p.parent = c.sup_refnis
+WHERE NOT list_contains(coalesce(p.parent_levels, []::BIGINT[]), c.lvl_refnis - 1)"""

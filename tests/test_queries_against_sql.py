@@ -46,6 +46,7 @@ CASES = {
     "unmatched_fact_codes": (jobs.unmatched_fact_codes, profiles.UNMATCHED_FACT_CODES_SQL),
     "duplicate_area_codes": (jobs.duplicate_area_codes, profiles.DUPLICATE_AREA_CODES_SQL),
     "quarter_coverage": (jobs.quarter_coverage, profiles.QUARTER_COVERAGE_SQL),
+    "area_level_gaps": (jobs.area_level_gaps, profiles.AREA_LEVEL_GAPS_SQL),
 }
 
 
