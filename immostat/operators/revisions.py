@@ -1,16 +1,16 @@
 """Merge restated quarters: per fact key, keep only the latest delivered file's rows.
 
 Revision workbooks arrive weeks after the originals and restate recent
-quarters. The winner per key is an aggregate (the greatest delivery time and file name),
-which partial aggregation shrinks map-side however many rows a key holds; rows
-are then kept by joining back on (key, winning file). The join and the final
-duplicate removal share one partitioning, and a key holding a large share of
-the rows is split across tasks by adaptive execution's skew-join handling.
+quarters. The winner per key is an aggregate (the latest file in delivery order), which
+partial aggregation shrinks map-side however many rows a key holds; rows are
+then kept by joining back on (key, winning file). The join and the final
+duplicate removal share one partitioning on the key, so the facts are shuffled
+once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
@@ -20,6 +20,20 @@ from immostat.sources.catalog import replace_table
 _NEVER_DELIVERED = "0001-01-01 00:00:00"
 
 
+def _file_order(facts: DataFrame, delivered: DataFrame, file_col: str) -> DataFrame:
+    """Each file holding facts with its position (1, 2, 3...) in delivery order, latest last.
+
+    Order is by delivery time, then file name; files absent from the delivery
+    list come first. One row per file, so the numbering sees only the file list.
+    """
+    files = facts.select(F.col(file_col).alias("_f")).distinct()
+    dated = files.join(delivered, files["_f"] == delivered["_file"], "left").select(
+        "_f", F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp")).alias("_at")
+    )
+    order = Window.orderBy(F.col("_at").asc(), F.col("_f").asc_nulls_first())
+    return dated.select("_f", F.row_number().over(order).cast("bigint").alias("_rank"))
+
+
 def latest_revision(
     facts: DataFrame,
     deliveries: DataFrame,
@@ -35,28 +49,35 @@ def latest_revision(
     Files not in ``deliveries`` rank below every listed file; equal delivery
     times are decided by the greater file name. Rows equal in every column
     collapse into one; distinct rows of the winning file for one key are all kept.
+
+    Files are numbered once in delivery order, so the winner per key is the
+    maximum of a number: a hash aggregate that combines map-side. The winners
+    (one row per key, as many as the facts) are joined back by a shuffle join
+    that reuses the aggregate's partitioning on the key, never by a broadcast.
     """
     delivered = deliveries.select(
         F.col(delivered_file_col).alias("_file"), F.col(delivered_at_col).cast("timestamp").alias("_at")
     ).groupBy("_file").agg(F.max("_at").alias("_at"))
     if fits_broadcast(delivered, max_broadcast_rows):
         delivered = F.broadcast(delivered)
+    ranks = _file_order(facts, delivered, file_col)
+    if fits_broadcast(ranks, max_broadcast_rows):
+        ranks = F.broadcast(ranks)
 
     keyed = facts.withColumn("_key", F.struct(*key))
-    dated = keyed.join(delivered, keyed[file_col] == delivered["_file"], "left").select(
-        *facts.columns,
-        "_key",
-        F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp")).alias("_at"),
-    )
-    winners = dated.groupBy(F.col("_key").alias("_wkey")).agg(
-        F.max(F.struct("_at", F.col(file_col).alias("_f")))["_f"].alias("_wfile")
+    dated = keyed.join(ranks, keyed[file_col].eqNullSafe(ranks["_f"]), "left").select(
+        *facts.columns, "_key", "_rank"
     )
+    winners = dated.groupBy(F.col("_key").alias("_wkey")).agg(F.max("_rank").alias("_wrank"))
     kept = dated.join(
-        winners, (dated["_key"] == winners["_wkey"]) & (dated[file_col] == winners["_wfile"]), "inner"
+        winners.hint("merge"),
+        (dated["_key"] == winners["_wkey"]) & (dated["_rank"] == winners["_wrank"]),
+        "inner",
     )
-    # Duplicates are removed with the key among the columns, so the partitioning
-    # of the join already satisfies the aggregation: no further shuffle.
-    return kept.select(*facts.columns, "_key").dropDuplicates().drop("_key")
+    # The key and the file's number (one per file, so it changes no comparison)
+    # are among the columns compared: the join's partitioning already satisfies
+    # the duplicate removal, so it adds no shuffle.
+    return kept.select(*facts.columns, "_key", "_rank").dropDuplicates().drop("_key", "_rank")
 
 
 def upsert_current_facts(

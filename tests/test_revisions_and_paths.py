@@ -54,6 +54,47 @@ def test_upsert_replaces_restated_keys_and_is_repeatable(spark, data_root):
     assert_same_rows([tuple(r) for r in spark.table(name).collect()], expected)
 
 
+def test_latest_revision_ties_undelivered_files_and_repeats(spark):
+    # Rows made up for the test: a key restated by a later file, a key whose
+    # files share one delivery time, a key held only by undelivered files,
+    # a NULL key part, and rows repeated within a file.
+    facts = spark.createDataFrame(
+        [
+            (1, "a", 2020, "Q1", "x", 1, "f1.xlsx"),
+            (1, "a", 2020, "Q1", "x", 2, "f2.xlsx"),
+            (1, "a", 2020, "Q1", "x", 2, "f2.xlsx"),
+            (1, "a", 2020, "Q1", "x", 3, "f2.xlsx"),
+            (2, "b", 2020, "Q1", "x", 4, "f1.xlsx"),
+            (2, "b", 2020, "Q1", "x", 5, "f3.xlsx"),
+            (3, None, 2020, "Q2", "x", 6, "u1.xlsx"),
+            (3, None, 2020, "Q2", "x", 7, "u2.xlsx"),
+            (3, None, 2020, "Q2", "x", 8, "f1.xlsx"),
+            (4, "d", 2021, "Q1", "x", 9, "u1.xlsx"),
+            (4, "d", 2021, "Q1", "x", 10, "u2.xlsx"),
+        ],
+        "refnis bigint, municipality string, year bigint, quarter string, property_type string, "
+        "n bigint, source_file string",
+    )
+    deliveries = spark.createDataFrame(
+        [
+            ("f1.xlsx", dt.datetime(2024, 1, 1)),
+            ("f2.xlsx", dt.datetime(2024, 2, 1)),
+            ("f3.xlsx", dt.datetime(2024, 1, 1)),
+            ("f1.xlsx", dt.datetime(2023, 6, 1)),
+        ],
+        "file_path string, modified_at timestamp",
+    )
+    merged = latest_revision(facts, deliveries, jobs.FACT_KEY)
+    expected = [
+        (1, "a", 2020, "Q1", "x", 2, "f2.xlsx"),
+        (1, "a", 2020, "Q1", "x", 3, "f2.xlsx"),
+        (2, "b", 2020, "Q1", "x", 5, "f3.xlsx"),
+        (3, None, 2020, "Q2", "x", 8, "f1.xlsx"),
+        (4, "d", 2021, "Q1", "x", 10, "u2.xlsx"),
+    ]
+    assert_same_rows([tuple(r) for r in merged.collect()], expected)
+
+
 def _paths(nodes):
     parent = {}
     for code, up in nodes:
