@@ -47,8 +47,10 @@ def skew_safe_join(
 
     * small dimension (bounded count): broadcast hash join, no shuffle of facts;
     * otherwise: hot fact keys are found with a partially aggregated count, their
-      dimension rows are broadcast (their number is bounded by MAX_HOT_KEYS times
-      the rows per key), and the remaining facts take a shuffle join.
+      dimension rows are broadcast after the same bounded count, and the
+      remaining facts take a shuffle join; if even the hot keys' rows are too
+      many, everything takes the shuffle join and adaptive execution splits
+      skewed partitions.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
@@ -69,10 +71,14 @@ def skew_safe_join(
     if not hot_keys:
         return facts.join(dim, facts[fact_key] == dim[dim_key], how)
 
+    hot_dim = dim.where(F.col(dim_key).isin(hot_keys))
+    if not fits_broadcast(hot_dim, max_broadcast_rows):
+        # The hot keys' dimension rows are too many to copy to every task: a
+        # plain shuffle join, whose skewed partitions adaptive execution splits.
+        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
     is_hot = F.col(fact_key).isin(hot_keys)
     hot_facts = facts.where(is_hot)
     cold_facts = facts.where(~F.coalesce(is_hot, F.lit(False)))
-    hot_dim = dim.where(F.col(dim_key).isin(hot_keys))
     hot_part = hot_facts.join(F.broadcast(hot_dim), hot_facts[fact_key] == hot_dim[dim_key], how)
     cold_part = cold_facts.join(dim, cold_facts[fact_key] == dim[dim_key], how)
     return hot_part.unionByName(cold_part)
