@@ -192,7 +192,10 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_revision_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the staged facts into table ``current_facts``: restated quarters replace older ones."""
     staged = stage_sales(tables.sales_sheet(spark, base_dir), keep_source=True)
-    return revisions.upsert_current_facts(staged, tables.publications(spark, base_dir), FACT_KEY)
+    # The file list comes from a one-column scan of the sheet, not a second staging pass.
+    return revisions.upsert_current_facts(
+        staged, tables.publications(spark, base_dir), FACT_KEY, files=tables.sales_sheet_files(spark, base_dir)
+    )
 
 
 def sql_query(spark: SparkSession, base_dir: str, text: str = DEFAULT_QUERY) -> DataFrame:

@@ -20,13 +20,13 @@ from immostat.sources.catalog import replace_table
 _NEVER_DELIVERED = "0001-01-01 00:00:00"
 
 
-def _file_order(facts: DataFrame, delivered: DataFrame, file_col: str) -> DataFrame:
-    """Each file holding facts with its position (1, 2, 3...) in delivery order, latest last.
+def _file_order(files: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each file in ``files`` (column ``_f``) with its position (1, 2, 3...) in delivery order, latest last.
 
     Order is by delivery time, then file name; files absent from the delivery
     list come first. One row per file, so the numbering sees only the file list.
     """
-    files = facts.select(F.col(file_col).alias("_f")).distinct()
+    files = files.distinct()
     dated = files.join(delivered, files["_f"] == delivered["_file"], "left").select(
         "_f", F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp")).alias("_at")
     )
@@ -42,6 +42,7 @@ def latest_revision(
     delivered_file_col: str = "file_path",
     delivered_at_col: str = "modified_at",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``facts`` from the latest delivered file among those holding each key.
 
@@ -54,13 +55,20 @@ def latest_revision(
     maximum of a number: a hash aggregate that combines map-side. The winners
     (one row per key, as many as the facts) are joined back by a shuffle join
     that reuses the aggregate's partitioning on the key, never by a broadcast.
+
+    ``files`` (one column of file names) may list the candidate files when a
+    cheaper source than ``facts`` holds them, such as the raw sheet's file
+    column; it must include every file holding facts. Extra files change no
+    outcome, since only the order among the files holding a key matters.
+    Without it the file list is taken from ``facts``.
     """
     delivered = deliveries.select(
         F.col(delivered_file_col).alias("_file"), F.col(delivered_at_col).cast("timestamp").alias("_at")
     ).groupBy("_file").agg(F.max("_at").alias("_at"))
     if fits_broadcast(delivered, max_broadcast_rows):
         delivered = F.broadcast(delivered)
-    ranks = _file_order(facts, delivered, file_col)
+    candidates = facts.select(file_col) if files is None else files
+    ranks = _file_order(candidates.select(F.col(candidates.columns[0]).alias("_f")), delivered)
     if fits_broadcast(ranks, max_broadcast_rows):
         ranks = F.broadcast(ranks)
 
@@ -86,6 +94,7 @@ def upsert_current_facts(
     key: list[str],
     name: str = "current_facts",
     root: str | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Merge newly staged rows into the stored table of current facts and return it.
 
@@ -94,10 +103,18 @@ def upsert_current_facts(
     keys are replaced. Merging the same input again changes nothing. The new
     version is written beside the old one and the table is switched to it in
     one step, so readers never see a partial merge.
+
+    ``files`` optionally lists the files behind ``staged`` (see
+    ``latest_revision``); the stored table's files are added to it.
     """
     spark = staged.sparkSession
     combined = staged
     if spark.catalog.tableExists(name):
-        combined = spark.table(name).select(*staged.columns).unionByName(staged)
-    replace_table(latest_revision(combined, deliveries, key), name, root)
+        stored = spark.table(name)
+        combined = stored.select(*staged.columns).unionByName(staged)
+        if files is not None:
+            files = files.select(F.col(files.columns[0]).alias("source_file")).unionByName(
+                stored.select("source_file")
+            )
+    replace_table(latest_revision(combined, deliveries, key, files=files), name, root)
     return spark.table(name)

@@ -49,6 +49,11 @@ def sales_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_thin_scan(read_table(spark, base_dir, "sales_sheet"))
 
 
+def sales_sheet_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File name of every sales sheet row (column ``source_file``): a one-column scan."""
+    return read_table(spark, base_dir, "sales_sheet").select("source_file")
+
+
 def area_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Administrative code list as read with its header row."""
     return read_table(spark, base_dir, "area_codes")
