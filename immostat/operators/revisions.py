@@ -1,11 +1,12 @@
 """Merge restated quarters: per fact key, keep only the latest delivered file's rows.
 
 Revision workbooks arrive weeks after the originals and restate recent
-quarters. The winner per key is an aggregate (the latest file in delivery order), which
-partial aggregation shrinks map-side however many rows a key holds; rows are
-then kept by joining back on (key, winning file). The join and the final
-duplicate removal share one partitioning on the key, so the facts are shuffled
-once.
+quarters. Files are numbered in delivery order; the winner per key is the
+maximum of that number over a window partitioned by the key, and only rows of
+the winning file are kept. The window and the final duplicate removal share one
+partitioning on the key, so the facts are read once and shuffled once; the
+window's row buffer spills to disk, so a key holding many rows does not have
+to fit in memory.
 """
 
 from __future__ import annotations
@@ -52,9 +53,9 @@ def latest_revision(
     collapse into one; distinct rows of the winning file for one key are all kept.
 
     Files are numbered once in delivery order, so the winner per key is the
-    maximum of a number: a hash aggregate that combines map-side. The winners
-    (one row per key, as many as the facts) are joined back by a shuffle join
-    that reuses the aggregate's partitioning on the key, never by a broadcast.
+    maximum of a number over a window partitioned by the key. Unlike an
+    aggregate joined back to the facts, this reads and stages the input once,
+    and the winners (as many as the keys) are never broadcast.
 
     ``files`` (one column of file names) may list the candidate files when a
     cheaper source than ``facts`` holds them, such as the raw sheet's file
@@ -76,14 +77,10 @@ def latest_revision(
     dated = keyed.join(ranks, keyed[file_col].eqNullSafe(ranks["_f"]), "left").select(
         *facts.columns, "_key", "_rank"
     )
-    winners = dated.groupBy(F.col("_key").alias("_wkey")).agg(F.max("_rank").alias("_wrank"))
-    kept = dated.join(
-        winners.hint("merge"),
-        (dated["_key"] == winners["_wkey"]) & (dated["_rank"] == winners["_wrank"]),
-        "inner",
-    )
+    winning = F.max("_rank").over(Window.partitionBy("_key"))
+    kept = dated.withColumn("_wrank", winning).where(F.col("_rank") == F.col("_wrank"))
     # The key and the file's number (one per file, so it changes no comparison)
-    # are among the columns compared: the join's partitioning already satisfies
+    # are among the columns compared: the window's partitioning already satisfies
     # the duplicate removal, so it adds no shuffle.
     return kept.select(*facts.columns, "_key", "_rank").dropDuplicates().drop("_key", "_rank")
 
