@@ -4,7 +4,7 @@ A document is the set of its five-word shingles. Each of several independent tre
 a document to the child that its minwise shingle under the node's hash function chooses,
 so similar documents tend to stay together and others part. Nodes that are still large
 branch again; small nodes are compared exhaustively, first by minwise sketches and then,
-once for each group that the sketches suggest, by the full shingle sets.
+once for each different group that the sketches suggest, by the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 SKETCH = 64
 TREES = 12
-SMALL_NODE = 1000
-LARGEST_CHECK = 5000
+SMALL_NODE = 4000
 MAX_DEPTH = 12
 
 
@@ -80,32 +79,36 @@ def _branch(tree, depth: int):
 
 
 def _small_nodes(sets: DataFrame) -> DataFrame:
-    """Rows (node, id): the members of every node of two documents or more, after large nodes have branched."""
+    """Rows (node, id): the members of every small node of two documents or more.
+
+    Large nodes are dealt into blocks, and branch as well, so that documents which their
+    block has parted meet again further down.
+    """
     spark = sets.sparkSession
     tree = F.col("tree")
     members = sets.select("id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     members = members.select("id", "tree", F.xxhash64("tree", _branch(tree, 0)).alias("node"))
     nodes = None
     for depth in range(1, MAX_DEPTH + 1):
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first")).where("size > 1")
         members = stored(spark, members.join(sizes, "node"), "nodes")
         small = members.where(F.col("size") <= SMALL_NODE).select("node", "id")
         nodes = small if nodes is None else nodes.union(small)
         large = members.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
-            return nodes
+            break
+        nodes = nodes.union(_blocks(large))
         deeper = F.xxhash64("node", _branch(tree, depth)).alias("node")
         members = large.join(sets.select("id", "sketch"), "id").select("id", "tree", deeper)
-    return nodes.union(_blocks(members.select("node", "id")))
+    return nodes
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Deal the members of groups that no longer branch into blocks; each group's first document is in all of its blocks."""
-    sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"))
+    """Deal the members of large nodes into small blocks; a node's first document is in all of its blocks."""
     n_blocks = F.ceil(F.col("size") / SMALL_NODE).cast("int")
-    firsts = sizes.select("node", "first", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
-    dealt = members.join(sizes, "node").select("node", "id", F.pmod(F.xxhash64("id", "node"), n_blocks).cast("int").alias("block"))
-    return dealt.union(firsts.select("node", F.col("first").alias("id"), "block")).select(F.xxhash64("node", "block").alias("node"), "id").distinct()
+    firsts = members.where("id = first").select("node", "id", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
+    dealt = members.where("id <> first").select("node", "id", F.pmod(F.xxhash64("id", "node"), n_blocks).cast("int").alias("block"))
+    return dealt.union(firsts).select(F.xxhash64("node", "block").alias("node"), "id")
 
 
 def _linked(rows: np.ndarray, compare) -> Iterator[tuple[int, int]]:
@@ -123,18 +126,26 @@ def _linked(rows: np.ndarray, compare) -> Iterator[tuple[int, int]]:
 
 
 def _links(rows: DataFrame, id_type: T.DataType, payload: str, comparer) -> DataFrame:
-    """Rows (left, right) that hold each group of ``rows`` (node, id, payload) together, as its comparer sees it."""
+    """Rows (node, root, id): the members of each group of ``rows`` (node, id, payload) that its comparer links to a root.
+
+    ``node`` tells groups apart by their members, so the same group found twice looks the same.
+    """
 
     def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in groups(batches, "node"):
             data, ends = utf8(table.column(payload).chunk(0))
             pairs = [p for a, b in zip(starts[:-1], starts[1:]) if b - a > 1 for p in _linked(np.arange(a, b), comparer(data, ends, a, b))]
             if pairs:
-                ids, ends = table.column("id").combine_chunks(), np.array(pairs)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(ends[:, 0])), ids.take(pa.array(ends[:, 1]))], ["left", "right"])
-
-    schema = T.StructType([T.StructField("left", id_type), T.StructField("right", id_type)])
-    sorted_rows = rows.select("node", "id", payload).repartition("node").sortWithinPartitions("node", "id")
+                root, member = np.array(sorted(pairs)).T
+                first = np.flatnonzero(np.diff(root, prepend=-1))
+                keys = mix(table.column("key").to_numpy().view(np.uint64))
+                group = mix(np.add.reduceat(keys[member], first) + keys[root[first]])
+                group = np.repeat(group, np.diff(np.append(first, len(root)))).view(np.int64)
+                ids = table.column("id").combine_chunks()
+                yield pa.RecordBatch.from_arrays([pa.array(group), ids.take(pa.array(root)), ids.take(pa.array(member))], ["node", "root", "id"])
+
+    schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("root", id_type), T.StructField("id", id_type)])
+    sorted_rows = rows.select("node", "id", payload, F.xxhash64("id").alias("key")).repartition("node").sortWithinPartitions("node", "id")
     return sorted_rows.mapInArrow(link_batches, schema)
 
 
@@ -192,17 +203,11 @@ def near_duplicates(
     classes = stored(spark, classes, "classes")
     sets = classes.select(F.col("first").alias("id"), "sketch")
 
-    nodes = _small_nodes(sets)
-    suggested = _links(nodes.join(sets, "id"), id_type, "sketch", _sketch_comparer(similarity))
-    suggested = stored(spark, connected_components(suggested), "suggested")
-    sizes = suggested.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    sized = suggested.join(sizes, "component")
-    checks = sized.where(F.col("size") <= LARGEST_CHECK).select(F.xxhash64("component").alias("node"), "id").union(
-        nodes.join(sized.where(F.col("size") > LARGEST_CHECK).select("id"), "id", "left_semi").select("node", "id")
-    )
+    suggested = _links(_small_nodes(sets).join(sets, "id"), id_type, "sketch", _sketch_comparer(similarity)).distinct()
+    suggested = stored(spark, suggested.select("node", "id").union(suggested.select("node", "root").distinct()), "suggested")
     full = _full_sets(docs, suggested, id_column, text_column, shingle_words)
-    links = _links(checks.join(full, "id"), id_type, "shingles", _set_comparer(round(100 * similarity)))
-    found = connected_components(links).withColumnRenamed("id", "first")
+    links = _links(suggested.join(full, "id"), id_type, "shingles", _set_comparer(round(100 * similarity)))
+    found = connected_components(links, "root", "id").withColumnRenamed("id", "first")
 
     merged = classes.drop("sketch").join(found, "first", "left").select(*content, F.coalesce("component", "first").alias("component_id"))
     return sketches.select("id", *content).join(merged, content, "left").select(

@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
     while True:
         both = edges.union(edges.select("high", "low")).toDF("node", "other")
         lowest = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-        edges = both.join(lowest, "node").where("other > node").select(F.col("least").alias("low"), F.col("other").alias("high")).distinct()
+        edges = both.join(lowest, "node").where("other > node").select(F.col("least").alias("low"), F.col("other").alias("high"))
         lowest = edges.groupBy("high").agg(F.min("low").alias("least"))
         tied = edges.join(lowest, "high")
         edges = tied.select("least", "high").union(tied.where("low <> least").select("least", "low")).toDF("low", "high").distinct()
