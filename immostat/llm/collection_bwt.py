@@ -8,12 +8,15 @@ suffix of every piece and inserts it into the collection's Burrows-Wheeler trans
 whose symbols say where. Neighbours in the final order that agree in ``length`` bytes are
 copies of one string, and the smallest document among them keeps it.
 
-Pieces travel in compressed blocks, which are the sequential files of the construction: a
+Most anchors stand in one document only. A first pass over the anchors alone marks the
+others in a table of bits of fixed size, and only pieces with a marked anchor travel.
+They do so in compressed blocks, which are the sequential files of the construction: a
 task reads one bucket of them, of bounded size, and nothing but Spark's own files.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,7 @@ from immostat.llm.text import mix, ranges, seeded, slices, utf8
 LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 4 << 20
+MARK_BITS = 27
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -41,14 +45,14 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Cut texts into pieces: anchor hash, text, first byte, and how many strings of ``length`` bytes begin in it.
+    """Cut texts into pieces: anchor hash, text, first byte, how many strings of ``length`` bytes begin in it, and the anchor's place.
 
     A string's anchor is the first of its 16-byte grams with the smallest hash. The
     strings that share one, next to each other, make a piece.
     """
     data = np.ascontiguousarray(data)
     if len(data) < length:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(4))
     hashes, window = _gram_hashes(data), length - GRAM + 1
     lowest = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
@@ -68,7 +72,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple
     starts = np.flatnonzero(begins)
     totals = np.concatenate([[0], np.cumsum(valid)])
     counts = totals[np.append(starts[1:], len(anchor))] - totals[starts]
-    return hashes[anchor[starts]], np.searchsorted(offsets, starts, side="right") - 1, starts, counts
+    return hashes[anchor[starts]], np.searchsorted(offsets, starts, side="right") - 1, starts, counts, anchor[starts] - starts
 
 
 def sorted_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -88,6 +92,23 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return order
 
 
+def _alike(texts: np.ndarray, anchor: np.ndarray, begins: np.ndarray, ends: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
+    """Which of some different pieces may share a string with another.
+
+    A string reaches beyond its anchor gram by half of the rest at least on one side, so
+    pieces that agree with no other on either side have nothing in common.
+    """
+    half, found = (length - GRAM) // 2, np.zeros(len(anchor), bool)
+    for side in (grams - half, grams + GRAM):
+        inside = np.flatnonzero((side >= begins) & (side + half <= ends))
+        around = np.zeros(len(inside), np.uint64)
+        for k, factor in enumerate(seeded(half, 29)):
+            around += texts[side[inside] + k] * factor
+        _, which, counts = np.unique(mix(around) ^ anchor[inside], return_inverse=True, return_counts=True)
+        found[inside] |= counts[which] > 1
+    return found
+
+
 def _covered(texts: np.ndarray, starts: np.ndarray, counts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes, piece by piece, whether a piece of a smaller document has it too."""
     if not len(starts):
@@ -120,10 +141,52 @@ def _runs(flags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return piece, start - begins[piece], end - start
 
 
+def _shared_anchors(docs: DataFrame, text_column: str, length: int, total: int) -> np.ndarray:
+    """A table of 2**MARK_BITS bits, set for the anchors of more than one document, and by chance for a few others."""
+    n_buckets = 1 + total // (16 * BUCKET_BYTES)
+
+    def anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            anchor, text, *_ = pieces(*utf8(batch.column(text_column)), length)
+            order = np.lexsort((text, anchor))
+            anchor, text = anchor[order], text[order]
+            same = np.concatenate([[False], anchor[1:] == anchor[:-1]])
+            again = same & np.concatenate([[False], text[1:] != text[:-1]])
+            anchor = anchor[~same | again]
+            bucket = (mix(anchor) % np.uint64(n_buckets)).astype(np.int64)
+            anchor, counts = anchor[np.argsort(bucket, kind="stable")], np.bincount(bucket, minlength=n_buckets)
+            parts = [part.tobytes() for part in np.split(anchor, np.cumsum(counts)[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_buckets)), pa.array(parts, pa.binary())], ["bucket", "anchors"])
+
+    def mark(parts: list[bytes]) -> pa.RecordBatch:
+        found, counts = np.unique(np.frombuffer(b"".join(parts), np.uint64), return_counts=True)
+        places = found[counts > 1] & np.uint64((1 << MARK_BITS) - 1)
+        return pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64) + 1)], ["place"])
+
+    def mark_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("bucket").to_pylist(), batch.column("anchors").to_pylist()))
+        for _, own in itertools.groupby(rows, key=lambda row: row[0]):
+            yield mark([part for _, part in own])
+
+    anchors = docs.select(text_column).mapInArrow(anchor_batches, "bucket long, anchors binary").repartition("bucket").sortWithinPartitions("bucket")
+    places = anchors.mapInArrow(mark_batches, "place long")
+    part = F.bitmap_bucket_number("place").alias("part")
+    rows = places.groupBy(part).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toPandas()
+    marks = np.zeros((max(1, (1 << MARK_BITS) // 32768), 4096), np.uint8)
+    for number, bits in zip(rows["part"], rows["bits"]):
+        marks[number - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _marked(marks: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    place = (anchor & np.uint64((1 << MARK_BITS) - 1)).astype(np.int64)
+    return (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 class _Bucket:
     """Pieces on their way to one bucket."""
 
-    FIELDS = (("anchor", np.uint64), ("id", np.int64), ("start", np.int64), ("count", np.uint8))
+    FIELDS = (("anchor", np.uint64), ("id", np.int64), ("start", np.int64), ("count", np.uint8), ("place", np.uint8))
 
     def __init__(self):
         self.parts: list[tuple[bytes, ...]] = []
@@ -138,6 +201,7 @@ def _bucketed(docs: DataFrame, id_column: str, text_column: str, length: int) ->
     total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     n_buckets = 1 + total // BUCKET_BYTES
     names = [name for name, _ in _Bucket.FIELDS] + ["text"]
+    marks = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, text_column, length, total))
 
     def send(held: dict[int, _Bucket]) -> pa.RecordBatch:
         columns = zip(*(held[b].row() for b in held))
@@ -147,15 +211,17 @@ def _bucketed(docs: DataFrame, id_column: str, text_column: str, length: int) ->
         held, size = {}, 0
         for batch in slices(batches, text_column):
             data, offsets = utf8(batch.column(text_column))
-            anchor, text, start, count = pieces(data, offsets, length)
-            if not len(anchor):
+            found = pieces(data, offsets, length)
+            shared = _marked(marks.value, found[0])
+            if not shared.any():
                 continue
+            anchor, text, start, count, place = (v[shared] for v in found)
             bucket = (mix(anchor) % np.uint64(n_buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             sizes = count[order] + length - 1
             texts, ends = data[ranges(start[order], sizes)].tobytes(), np.cumsum(sizes)
             ids = batch.column(0).cast(pa.int64()).to_numpy()[text]
-            fields = [v[order].astype(kind) for v, (_, kind) in zip((anchor, ids, start - offsets[text], count), _Bucket.FIELDS)]
+            fields = [v[order].astype(kind) for v, (_, kind) in zip((anchor, ids, start - offsets[text], count, place), _Bucket.FIELDS)]
             cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own = texts[ends[a] - sizes[a] : ends[b - 1]]
@@ -175,7 +241,7 @@ def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """Rows (id, start, n): ``n`` strings from byte ``start`` on that also begin in a document with a smaller id."""
 
     def compare(rows: list[dict]) -> pa.RecordBatch:
-        anchor, ids, start, count = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in _Bucket.FIELDS)
+        anchor, ids, start, count, place = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in _Bucket.FIELDS)
         count = count.astype(np.int64)
         order = np.lexsort((ids, anchor))
         group = np.concatenate([[0], np.cumsum(np.diff(anchor[order]) != 0)])
@@ -190,7 +256,7 @@ def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: st
             mine = shared[at : at + n]
             kept.append(own[ranges(begins[mine], sizes[at : at + n][mine])])
             at += n
-        anchor, ids, start, count, sizes = (v[shared] for v in (anchor, ids, start, count, sizes))
+        anchor, ids, start, count, place, sizes = (v[shared] for v in (anchor, ids, start, count, place.astype(np.int64), sizes))
         texts, begins = np.concatenate(kept), np.cumsum(sizes) - sizes
 
         whole = [texts[a : a + n].tobytes() for a, n in zip(begins, sizes)]
@@ -200,8 +266,7 @@ def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: st
         copy_of = np.array([smallest[text] for text in whole], np.int64)
         full = ids > ids[copy_of]
         distinct = np.unique(copy_of)
-        several = np.unique(anchor[distinct], return_inverse=True, return_counts=True)
-        distinct = distinct[several[2][several[1]] > 1]
+        distinct = distinct[_alike(texts, anchor[distinct], begins[distinct], begins[distinct] + sizes[distinct], begins[distinct] + place[distinct], length)]
 
         spaced = np.cumsum(sizes[distinct] + 1) - sizes[distinct] - 1
         collection = np.zeros(int((sizes[distinct] + 1).sum()), np.uint8)
@@ -217,16 +282,9 @@ def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: st
         )
 
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, rows = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if rows and row["bucket"] != bucket:
-                    yield compare(rows)
-                    rows = []
-                bucket = row["bucket"]
-                rows.append(row)
-        if rows:
-            yield compare(rows)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, own in itertools.groupby(rows, key=lambda row: row["bucket"]):
+            yield compare(list(own))
 
     blocks = _bucketed(docs, id_column, text_column, length).repartition("bucket").sortWithinPartitions("bucket")
     return blocks.mapInArrow(compare_batches, "id long, start long, n long")
