@@ -19,6 +19,8 @@ from immostat.sources import catalog, tables
 from immostat.streaming import incremental
 
 FACT_KEY = ["refnis", "municipality", "year", "quarter", "property_type"]
+# The block that the house price reports read.
+HOUSES = tuple(block for block in schemas.PROPERTY_BLOCKS if block[0] == "house_all")
 PREVIEW_ROWS = 5
 RANDOM_ROWS = 5
 RANDOM_SEED = 20240101
@@ -38,9 +40,24 @@ GROUP BY region_name_fr, year
 # Staging and enrichment
 
 
+def staged_facts(spark: SparkSession, base_dir: str, blocks=schemas.PROPERTY_BLOCKS) -> DataFrame:
+    """Long fact rows of the given property-type blocks, straight from the sheet."""
+    return stage_sales(tables.sales_sheet(spark, base_dir), blocks=blocks)
+
+
+def staged_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed code-list nodes of every level, straight from the code list."""
+    return stage_area_codes(tables.area_codes(spark, base_dir))
+
+
+def enriched_facts(spark: SparkSession, base_dir: str, blocks=schemas.PROPERTY_BLOCKS) -> DataFrame:
+    """Staged facts with the four hierarchy levels in three languages."""
+    return hierarchy.enrich_facts(staged_facts(spark, base_dir, blocks), flatten_hierarchy(spark, base_dir))
+
+
 def stg_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Long fact table: one row per sheet data row and property type."""
-    return stage_sales(tables.sales_sheet(spark, base_dir))
+    """Store the long fact table, one row per sheet data row and property type, and return it."""
+    return refresh.store(staged_facts(spark, base_dir), "stg_transaction")
 
 
 def stg_transaction_strict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,49 +66,49 @@ def stg_transaction_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stg_refnis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed code-list nodes of every level."""
-    return stage_area_codes(tables.area_codes(spark, base_dir))
+    """Store the typed code-list nodes of every level and return them."""
+    return refresh.store(staged_nodes(spark, base_dir), "stg_refnis")
 
 
 def flatten_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per municipality node with its district, province and region."""
-    return hierarchy.flatten_hierarchy(stg_refnis(spark, base_dir))
+    return hierarchy.flatten_hierarchy(staged_nodes(spark, base_dir))
 
 
 def int_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged facts enriched with the four hierarchy levels in three languages."""
-    return hierarchy.enrich_facts(stg_transaction(spark, base_dir), flatten_hierarchy(spark, base_dir))
+    """Store the staged facts enriched with the four hierarchy levels and return them."""
+    return refresh.store(enriched_facts(spark, base_dir), "int_transaction")
 
 
 # Reports over the enriched facts
 
 
 def missing_data_pct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.missing_data_pct(int_transaction(spark, base_dir))
+    return reports.missing_data_pct(enriched_facts(spark, base_dir))
 
 
 def top_price_per_district(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_price_per_district(int_transaction(spark, base_dir))
+    return reports.top_price_per_district(enriched_facts(spark, base_dir, HOUSES))
 
 
 def intra_year_variation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.intra_year_variation(int_transaction(spark, base_dir))
+    return reports.intra_year_variation(enriched_facts(spark, base_dir, HOUSES))
 
 
 def largest_district_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.largest_district_gap(int_transaction(spark, base_dir))
+    return reports.largest_district_gap(enriched_facts(spark, base_dir, HOUSES))
 
 
 def widest_iqr(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.widest_iqr(int_transaction(spark, base_dir))
+    return reports.widest_iqr(enriched_facts(spark, base_dir, HOUSES))
 
 
 def sales_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.sales_share(int_transaction(spark, base_dir))
+    return reports.sales_share(enriched_facts(spark, base_dir, HOUSES))
 
 
 def top_price_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_price_overall(int_transaction(spark, base_dir))
+    return reports.top_price_overall(enriched_facts(spark, base_dir, HOUSES))
 
 
 def yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,7 +140,7 @@ def missing_pct_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def map_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.map_metrics(int_transaction(spark, base_dir))
+    return reports.map_metrics(enriched_facts(spark, base_dir))
 
 
 # Geography
@@ -145,15 +162,15 @@ def map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def column_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.fact_completeness(stg_transaction(spark, base_dir))
+    return profiles.fact_completeness(staged_facts(spark, base_dir))
 
 
 def nullity_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.fact_nullity_patterns(stg_transaction(spark, base_dir))
+    return profiles.fact_nullity_patterns(staged_facts(spark, base_dir))
 
 
 def code_list_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.code_list_completeness(stg_refnis(spark, base_dir))
+    return profiles.code_list_completeness(staged_nodes(spark, base_dir))
 
 
 def quarter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,27 +178,29 @@ def quarter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_level_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.area_level_gaps(stg_refnis(spark, base_dir))
+    return profiles.area_level_gaps(staged_nodes(spark, base_dir))
 
 
 def level_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.level_value_counts(stg_refnis(spark, base_dir))
+    return profiles.level_value_counts(staged_nodes(spark, base_dir))
 
 
 def unmatched_fact_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.unmatched_fact_codes(stg_transaction(spark, base_dir), stg_refnis(spark, base_dir))
+    return profiles.unmatched_fact_codes(staged_facts(spark, base_dir), staged_nodes(spark, base_dir))
 
 
 def duplicate_area_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.duplicate_area_codes(stg_refnis(spark, base_dir))
+    return profiles.duplicate_area_codes(staged_nodes(spark, base_dir))
 
 
 def area_ancestor_paths(spark: SparkSession, base_dir: str) -> DataFrame:
-    return paths.ancestor_paths(stg_refnis(spark, base_dir))
+    return paths.ancestor_paths(staged_nodes(spark, base_dir))
 
 
 def random_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranking.random_rows(int_transaction(spark, base_dir), RANDOM_ROWS, RANDOM_SEED)
+    """Draw staged rows first and enrich only those; a code listed twice may double them, so draw again."""
+    drawn = ranking.random_rows(staged_facts(spark, base_dir), RANDOM_ROWS, RANDOM_SEED)
+    return ranking.random_rows(hierarchy.enrich_facts(drawn, flatten_hierarchy(spark, base_dir)), RANDOM_ROWS, RANDOM_SEED)
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,25 +209,30 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_revision_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the staged facts into table ``current_facts``: restated quarters replace older ones."""
+    """Upsert the staged facts into the source's table of current facts: restated quarters replace older ones."""
     staged = stage_sales(tables.sales_sheet(spark, base_dir), keep_source=True)
-    # The file list comes from a one-column scan of the sheet, not a second staging pass.
     return revisions.upsert_current_facts(
-        staged, tables.publications(spark, base_dir), FACT_KEY, files=tables.sales_sheet_files(spark, base_dir)
+        staged, tables.publications(spark, base_dir), FACT_KEY, name=f"current_facts_{catalog.source_tag(base_dir)}"
     )
 
 
 def sql_query(spark: SparkSession, base_dir: str, text: str = DEFAULT_QUERY) -> DataFrame:
-    """Run ``text`` over views of the base tables derived from ``base_dir``."""
-    facts = int_transaction(spark, base_dir)
+    """Run ``text``, or the stored query in a file if it ends in ``.sql``, over the base tables and marts.
+
+    Stored tables are read as they are; those not stored yet are derived from ``base_dir``.
+    """
+    if text.endswith(".sql"):
+        text = spark.read.text(text, wholetext=True).first()[0]
+    facts = enriched_facts(spark, base_dir)
     views = {
-        "stg_transaction": stg_transaction(spark, base_dir),
-        "stg_refnis": stg_refnis(spark, base_dir),
+        "stg_transaction": staged_facts(spark, base_dir),
+        "stg_refnis": staged_nodes(spark, base_dir),
         "int_transaction": facts,
         "boundary_centroids": boundary_centroids(spark, base_dir),
         **refresh.mart_frames(facts),
     }
-    return catalog.sql_query(spark, text, views)
+    stored = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+    return catalog.sql_query(spark, text, {name: df for name, df in views.items() if name not in stored})
 
 
 # Stored tables and streams
@@ -223,24 +247,17 @@ def quarterly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def marts_missing_pct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_missing_pct", int_transaction(spark, base_dir))
+    return refresh.build_mart(spark, "marts_missing_pct", enriched_facts(spark, base_dir))
 
 
 def marts_house_avg(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_house_avg", int_transaction(spark, base_dir))
+    return refresh.build_mart(spark, "marts_house_avg", enriched_facts(spark, base_dir))
 
 
 def marts_house_var(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_house_var", int_transaction(spark, base_dir))
+    return refresh.build_mart(spark, "marts_house_var", enriched_facts(spark, base_dir))
 
 
 def incremental_stage_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the sales sheet into the staged table and return the table's rows.
-
-    The sheet may be a folder of Parquet files (streamed as files arrive in it)
-    or a single file (streamed from its folder through a name filter).
-    """
-    path = tables.table_path(base_dir, "sales_sheet")
-    if tables.is_folder(spark, path):
-        return incremental.incremental_stage_sales(spark, path, "*")
-    return incremental.incremental_stage_sales(spark, base_dir.rstrip("/"), "sales_sheet.parquet")
+    """Append the sheet rows that are new since the last run to table ``stg_transaction`` and return it."""
+    return incremental.append_new_rows(tables.sales_sheet(spark, base_dir), catalog.source_tag(base_dir))

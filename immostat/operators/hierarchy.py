@@ -43,7 +43,7 @@ def flatten_hierarchy(nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADC
     as a chain of left joins does. The dimension is small relative to the facts
     and is flattened once, before the facts are joined to it. One bounded count
     of the code list decides whether the ancestor levels are broadcast; a code
-    list beyond that bound takes shuffle joins with hot-key handling.
+    list beyond that bound takes shuffle joins.
     """
     small = fits_broadcast(nodes, max_broadcast_rows)
     municipalities = level_nodes(nodes, "municipality", "municipality").select(

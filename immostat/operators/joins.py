@@ -1,25 +1,16 @@
-"""Join strategies with explicit size checks and skew handling.
+"""Joins that broadcast a dimension only after a bounded count proves it small.
 
-A dimension is broadcast only after a bounded count proves it small. Larger
-dimensions go through a shuffle join, except for the rows of "hot" keys (keys
-holding a large share of the fact rows, such as a capital published per
-sector): those are matched through a broadcast of just their dimension rows, so
-no single reducer receives a hot key's facts.
+A larger dimension takes a plain shuffle join, whose skewed partitions adaptive
+execution splits, so the facts are read once at any size.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimension rows we accept to broadcast whole (a few tens of MB for narrow rows).
 DEFAULT_BROADCAST_ROWS = 200_000
-# A key with at least this many fact rows is matched through the broadcast path.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-# Hot keys collected to the driver at most; more would mean the threshold is too low.
-MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -27,58 +18,14 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in keys])
-
-
 def skew_safe_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``.
+    """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``, fact columns first.
 
-    The result has every fact column followed by every dimension column, as a
-    plain join would. ``how`` is ``"left"`` or ``"inner"``.
-
-    * small dimension (bounded count): broadcast hash join, no shuffle of facts;
-    * otherwise: hot fact keys are found with a partially aggregated count, their
-      dimension rows are broadcast after the same bounded count, and the
-      remaining facts take a shuffle join; if even the hot keys' rows are too
-      many, everything takes the shuffle join and adaptive execution splits
-      skewed partitions.
+    ``how`` is ``"left"`` or ``"inner"``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
-    if fits_broadcast(dim, max_broadcast_rows):
-        return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
-
-    hot = (
-        facts.groupBy(F.col(fact_key).alias("_hot_key"))
-        .count()
-        .where(F.col("count") >= hot_key_rows)
-        .select("_hot_key")
-        .limit(MAX_HOT_KEYS + 1)
-        .collect()
-    )
-    if len(hot) > MAX_HOT_KEYS:
-        raise ValueError("too many hot join keys; raise hot_key_rows")
-    hot_keys = [r["_hot_key"] for r in hot]
-    if not hot_keys:
-        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
-
-    hot_dim = dim.where(F.col(dim_key).isin(hot_keys))
-    if not fits_broadcast(hot_dim, max_broadcast_rows):
-        # The hot keys' dimension rows are too many to copy to every task: a
-        # plain shuffle join, whose skewed partitions adaptive execution splits.
-        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
-    is_hot = F.col(fact_key).isin(hot_keys)
-    hot_facts = facts.where(is_hot)
-    cold_facts = facts.where(~F.coalesce(is_hot, F.lit(False)))
-    hot_part = hot_facts.join(F.broadcast(hot_dim), hot_facts[fact_key] == hot_dim[dim_key], how)
-    cold_part = cold_facts.join(dim, cold_facts[fact_key] == dim[dim_key], how)
-    return hot_part.unionByName(cold_part)
+    right = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
+    return facts.join(right, facts[fact_key] == dim[dim_key], how)

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 # Rounds between lineage cuts.
 CHECKPOINT_EVERY = 4
-# A chain longer than this many hops means the input is not a hierarchy.
-MAX_ROUNDS = 10_000
 
 
 def _cut_lineage(df: DataFrame, rounds: int) -> DataFrame:
@@ -48,7 +46,7 @@ def ancestor_paths(nodes: DataFrame, code: str = "refnis", parent: str = "sup_re
     open_ = state.where(F.col("_next").isNotNull())
 
     rounds = 0
-    while rounds < MAX_ROUNDS:
+    while True:  # a path never repeats a code, so every chain ends
         rounds += 1
         step = open_.join(links, open_["_next"] == links["_node"], "left")
         # Parent is a node not yet on the path: extend the path and go on.
@@ -64,8 +62,6 @@ def ancestor_paths(nodes: DataFrame, code: str = "refnis", parent: str = "sup_re
         open_ = advanced.where(F.col("_next").isNotNull())
         if open_.isEmpty():
             break
-    else:
-        raise ValueError(f"parent chains longer than {MAX_ROUNDS} hops")
 
     return done.select(
         F.col("refnis").cast("bigint").alias("refnis"),

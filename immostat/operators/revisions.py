@@ -21,20 +21,6 @@ from immostat.sources.catalog import replace_table
 _NEVER_DELIVERED = "0001-01-01 00:00:00"
 
 
-def _file_order(files: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each file in ``files`` (column ``_f``) with its position (1, 2, 3...) in delivery order, latest last.
-
-    Order is by delivery time, then file name; files absent from the delivery
-    list come first. One row per file, so the numbering sees only the file list.
-    """
-    files = files.distinct()
-    dated = files.join(delivered, files["_f"] == delivered["_file"], "left").select(
-        "_f", F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp")).alias("_at")
-    )
-    order = Window.orderBy(F.col("_at").asc(), F.col("_f").asc_nulls_first())
-    return dated.select("_f", F.row_number().over(order).cast("bigint").alias("_rank"))
-
-
 def latest_revision(
     facts: DataFrame,
     deliveries: DataFrame,
@@ -43,7 +29,6 @@ def latest_revision(
     delivered_file_col: str = "file_path",
     delivered_at_col: str = "modified_at",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    files: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``facts`` from the latest delivered file among those holding each key.
 
@@ -52,66 +37,38 @@ def latest_revision(
     times are decided by the greater file name. Rows equal in every column
     collapse into one; distinct rows of the winning file for one key are all kept.
 
-    Files are numbered once in delivery order, so the winner per key is the
-    maximum of a number over a window partitioned by the key. Unlike an
-    aggregate joined back to the facts, this reads and stages the input once,
-    and the winners (as many as the keys) are never broadcast.
-
-    ``files`` (one column of file names) may list the candidate files when a
-    cheaper source than ``facts`` holds them, such as the raw sheet's file
-    column; it must include every file holding facts. Extra files change no
-    outcome, since only the order among the files holding a key matters.
-    Without it the file list is taken from ``facts``.
+    The winner is a maximum over a window partitioned by the key, so the input
+    is read and staged once and nothing that grows with it is broadcast.
     """
-    delivered = deliveries.select(
-        F.col(delivered_file_col).alias("_file"), F.col(delivered_at_col).cast("timestamp").alias("_at")
-    ).groupBy("_file").agg(F.max("_at").alias("_at"))
+    delivered = deliveries.groupBy(F.col(delivered_file_col).alias("_file")).agg(
+        F.max(F.col(delivered_at_col).cast("timestamp")).alias("_at")
+    )
     if fits_broadcast(delivered, max_broadcast_rows):
         delivered = F.broadcast(delivered)
-    candidates = facts.select(file_col) if files is None else files
-    ranks = _file_order(candidates.select(F.col(candidates.columns[0]).alias("_f")), delivered)
-    if fits_broadcast(ranks, max_broadcast_rows):
-        ranks = F.broadcast(ranks)
-
-    keyed = facts.withColumn("_key", F.struct(*key))
-    dated = keyed.join(ranks, keyed[file_col].eqNullSafe(ranks["_f"]), "left").select(
-        *facts.columns, "_key", "_rank"
+    at = F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp"))
+    dated = facts.join(delivered, facts[file_col] == delivered["_file"], "left").select(
+        *facts.columns, F.struct(*key).alias("_key"), F.struct(at.alias("at"), F.col(file_col).alias("file")).alias("_revision")
     )
-    winning = F.max("_rank").over(Window.partitionBy("_key"))
-    kept = dated.withColumn("_wrank", winning).where(F.col("_rank") == F.col("_wrank"))
-    # The key and the file's number (one per file, so it changes no comparison)
-    # are among the columns compared: the window's partitioning already satisfies
-    # the duplicate removal, so it adds no shuffle.
-    return kept.select(*facts.columns, "_key", "_rank").dropDuplicates().drop("_key", "_rank")
+    kept = dated.withColumn("_latest", F.max("_revision").over(Window.partitionBy("_key"))).where("_revision = _latest")
+    # With the key among the columns compared, the window's partitioning serves the duplicate removal too.
+    return kept.select(*facts.columns, "_key").dropDuplicates().drop("_key")
 
 
 def upsert_current_facts(
-    staged: DataFrame,
-    deliveries: DataFrame,
-    key: list[str],
-    name: str = "current_facts",
-    root: str | None = None,
-    files: DataFrame | None = None,
+    staged: DataFrame, deliveries: DataFrame, key: list[str], name: str = "current_facts", root: str | None = None
 ) -> DataFrame:
     """Merge newly staged rows into the stored table of current facts and return it.
 
     The stored rows keep their ``source_file``, so they compete with the new
     rows by the same rule: per key the latest delivered file wins and restated
-    keys are replaced. Merging the same input again changes nothing. The new
-    version is written beside the old one and the table is switched to it in
-    one step, so readers never see a partial merge.
-
-    ``files`` optionally lists the files behind ``staged`` (see
-    ``latest_revision``); the stored table's files are added to it.
+    keys are replaced. A file that is staged again replaces what the table has
+    of it. The new version is written beside the old one and the table is
+    switched to it in one step, so readers never see a partial merge.
     """
     spark = staged.sparkSession
     combined = staged
     if spark.catalog.tableExists(name):
-        stored = spark.table(name)
-        combined = stored.select(*staged.columns).unionByName(staged)
-        if files is not None:
-            files = files.select(F.col(files.columns[0]).alias("source_file")).unionByName(
-                stored.select("source_file")
-            )
-    replace_table(latest_revision(combined, deliveries, key, files=files), name, root)
+        stored = spark.table(name).select(*staged.columns)
+        combined = stored.join(staged.select("source_file").distinct(), "source_file", "left_anti").select(*staged.columns).unionByName(staged)
+    replace_table(latest_revision(combined, deliveries, key), name, root)
     return spark.table(name)

@@ -82,11 +82,14 @@ def duplicate_area_codes(nodes: DataFrame) -> DataFrame:
     )
 
 
+# Quarters numbered through the years.
+QUARTER_NUMBER = "4 * year + try_cast(substr(quarter, 2) AS bigint)"
+
+
 def quarter_coverage(strict_staged: DataFrame) -> DataFrame:
     """Per municipality code and property type: year span and quarters carrying a sales count.
 
-    ``quarters_expected`` is four per year from the first to the last year with
-    a row; ``quarters_with_sales`` counts distinct (year, quarter) pairs whose
+    ``quarters_expected`` counts from the first to the last quarter with a row; ``quarters_with_sales`` counts distinct (year, quarter) pairs whose
     sales count is not NULL. Absent quarters have no row at all, so this shows
     gaps that a share of rows cannot. Distinct pairs are found by grouping on
     them first, so a code holding many rows reduces map-side before the shuffle.
@@ -97,22 +100,23 @@ def quarter_coverage(strict_staged: DataFrame) -> DataFrame:
     span = pairs.groupBy("refnis", "property_type").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
+        (F.max(F.expr(QUARTER_NUMBER)) - F.min(F.expr(QUARTER_NUMBER)) + 1).cast("bigint").alias("quarters_expected"),
         F.count_if("_has_sales").cast("bigint").alias("quarters_with_sales"),
     )
-    expected = (F.lit(4) * (F.col("last_year") - F.col("first_year") + 1)).cast("bigint")
+    expected = F.col("quarters_expected")
     return span.select(
         "refnis",
         "property_type",
         "first_year",
         "last_year",
-        expected.alias("quarters_expected"),
+        "quarters_expected",
         "quarters_with_sales",
         round_half_away(percentage("quarters_with_sales", expected), 2).alias("coverage_pct"),
     )
 
 
 def area_level_gaps(nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Code-list nodes below the top level whose parent is not a node one level up.
+    """District, province and municipality nodes whose parent is not a node one level up.
 
     Enrichment follows parents one level at a time, so such a node leaves
     NULL ancestors on every fact below it. One row per distinct (code, level,
@@ -127,7 +131,7 @@ def area_level_gaps(nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAS
     )
     if fits_broadcast(parents, max_broadcast_rows):
         parents = F.broadcast(parents)
-    children = nodes.where(F.col("lvl_refnis") > F.lit(1)).groupBy("refnis", "lvl_refnis", "sup_refnis").agg(
+    children = nodes.where(F.col("lvl_refnis").between(2, MUNICIPALITY_LEVEL)).groupBy("refnis", "lvl_refnis", "sup_refnis").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows")
     )
     joined = children.join(parents, children["sup_refnis"] == parents["_parent"], "left")
@@ -180,11 +184,11 @@ SELECT refnis, lvl_refnis, count(*) AS n_rows,
 FROM stg_refnis GROUP BY refnis, lvl_refnis HAVING count(*) >= 2"""
 QUARTER_COVERAGE_SQL = f"""WITH {STAGED_SALES_STRICT_CTE}
 SELECT refnis, property_type, min(year) AS first_year, max(year) AS last_year,
-       4 * (max(year) - min(year) + 1) AS quarters_expected,
+       (max(4 * year + TRY_CAST(substr(quarter, 2) AS BIGINT)) - min(4 * year + TRY_CAST(substr(quarter, 2) AS BIGINT)) + 1) AS quarters_expected,
        count(DISTINCT CASE WHEN n_transactions IS NOT NULL THEN (year, quarter) END) AS quarters_with_sales,
        CAST(round(TRY_CAST(printf('%.14e', 100.0 * count(DISTINCT CASE WHEN n_transactions IS NOT NULL
                                                    THEN (year, quarter) END)
-                                     / (4 * (max(year) - min(year) + 1))) AS DECIMAL(38,12)), 2) AS DOUBLE)
+                                     / (max(4 * year + TRY_CAST(substr(quarter, 2) AS BIGINT)) - min(4 * year + TRY_CAST(substr(quarter, 2) AS BIGINT)) + 1)) AS DECIMAL(38,12)), 2) AS DOUBLE)
          AS coverage_pct
 FROM stg_transaction_strict GROUP BY refnis, property_type"""
 AREA_LEVEL_GAPS_SQL = f"""WITH {STAGED_CODES_CTE},
@@ -193,7 +197,7 @@ parents AS (
   FROM stg_refnis GROUP BY refnis
 ),
 children AS (
-  SELECT refnis, lvl_refnis, sup_refnis, count(*) AS n_rows FROM stg_refnis WHERE lvl_refnis > 1 GROUP BY ALL
+  SELECT refnis, lvl_refnis, sup_refnis, count(*) AS n_rows FROM stg_refnis WHERE lvl_refnis BETWEEN 2 AND 4 GROUP BY ALL
 )
 SELECT c.refnis, c.lvl_refnis, c.sup_refnis, coalesce(p.parent_levels, []::BIGINT[]) AS parent_levels,
        CASE WHEN c.sup_refnis IS NULL THEN 'no_parent_code'

@@ -29,6 +29,7 @@ def stage_sales(
     cells: DataFrame,
     strict: bool = False,
     keep_source: bool = False,
+    keep: str | None = None,
     sheet: str = schemas.DATA_SHEET,
     skip_rows: int = schemas.HEADER_ROWS,
     blocks=schemas.PROPERTY_BLOCKS,
@@ -40,8 +41,9 @@ def stage_sales(
     rather than a union of one scan per block. Rows whose code does not parse
     are dropped: that removes header and footnote rows. With ``strict`` the
     quarter is stripped and rows without a year or quarter are dropped too.
-    ``keep_source`` appends ``source_file``.
+    ``keep_source`` appends ``source_file``, ``keep`` any other column of the sheet.
     """
+    kept = ["source_file"] if keep_source else [keep] if keep else []
     body = sheet_body(cells, sheet, skip_rows)
     keyed = body.select(
         parse_long(cell(0)).alias("refnis"),
@@ -49,14 +51,18 @@ def stage_sales(
         parse_long(cell(2)).alias("year"),
         (strip_blank_to_null(cell(3)) if strict else cell(3)).alias("quarter"),
         *[c for label, start in blocks for c in _block_cells(label, start)],
-        *([F.col("source_file")] if keep_source else []),
+        *kept,
     ).toDF(
         "refnis", "municipality", "year", "quarter",
         *[f"_b{i}_{j}" for i in range(len(blocks)) for j in range(5)],
-        *(["source_file"] if keep_source else []),
+        *kept,
     ).where(F.col("refnis").isNotNull())
     if strict:
         keyed = keyed.where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
+    if len(blocks) == 1:
+        # One block gives one row per sheet row, so only the cells that are used are read.
+        names = [*schemas.STG_TRANSACTION_COLUMNS, *kept]
+        return keyed.toDF(*names)
     long = keyed.select(
         "refnis",
         "municipality",
@@ -65,9 +71,9 @@ def stage_sales(
         F.stack(
             F.lit(len(blocks)), *[F.col(f"_b{i}_{j}") for i in range(len(blocks)) for j in range(5)]
         ).alias(*schemas.STG_TRANSACTION_COLUMNS[4:]),
-        *(["source_file"] if keep_source else []),
+        *kept,
     )
-    return long.select(*schemas.STG_TRANSACTION_COLUMNS, *(["source_file"] if keep_source else []))
+    return long.select(*schemas.STG_TRANSACTION_COLUMNS, *kept)
 
 
 def stage_area_codes(raw: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ formats with time travel do.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -31,6 +33,11 @@ def state_root(spark: SparkSession) -> str:
     return (configured or f"{storage_root(spark)}/_state").rstrip("/")
 
 
+def source_tag(source: str) -> str:
+    """A short name for a source location, so that what is stored for one source never mixes with another's."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -50,15 +57,32 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, partition_b
     writer.parquet(location)
     rows = int(counter.get["rows"])
 
-    quoted = _quote(name)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{location}'")
+    point_table(spark, name, location, df.schema, partition_by)
     return rows
 
 
+def point_table(
+    spark: SparkSession, name: str, location: str, schema: T.StructType, partition_by: list[str] | None = None
+) -> None:
+    """Let table ``name`` read the Parquet files in ``location``.
+
+    With the same columns as before this is one metadata change. Other columns
+    or partitions need a new catalog entry; the old version's files stay.
+    """
+    quoted, types = _quote(name), [(f.name, f.dataType) for f in schema.fields]
+    if spark.catalog.tableExists(name):
+        if not partition_by and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == types:
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {quoted}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {quoted} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
 def materialize_query(spark: SparkSession, text: str, name: str, root: str | None = None) -> int:
     """Run a query and store its result as table ``name``, replacing any earlier version."""
     return replace_table(spark.sql(text), name, root)
@@ -70,9 +94,12 @@ def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame] |
     ``tables`` names DataFrames to expose to the query; catalog tables are
     visible as they are. The names exist only while the query is analysed
     (the returned plan keeps what they stood for), so they never shadow
-    stored tables of the same name afterwards.
+    stored tables of the same name afterwards; temporary views that the caller
+    has under such a name are put back.
     """
     views = dict(tables or {})
+    taken = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    own = {view: spark.table(view) for view in views if view in taken}
     try:
         for view, df in views.items():
             df.createOrReplaceTempView(view)
@@ -80,6 +107,8 @@ def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame] |
     finally:
         for view in views:
             spark.catalog.dropTempView(view)
+        for view, df in own.items():
+            df.createOrReplaceTempView(view)
 
 
 def publish_jdbc(

@@ -16,23 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from immostat.plans.staging import stage_sales
-from immostat.sources.catalog import state_root
+from immostat.sources.catalog import point_table, state_root
 
 # Input files taken per micro-batch; bounds the size of one batch.
 FILES_PER_BATCH = 64
 
 
-def stream_location(spark: SparkSession, source: str, name: str = "stg_transaction") -> tuple[str, str]:
-    """Sink and progress folders of the incremental job over ``source``.
-
-    Both are derived from the source location, so one source always resumes
-    its own progress and two sources never mix their rows.
-    """
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    base = f"{state_root(spark)}/incremental/{name}/{tag}"
-    return f"{base}/table", f"{base}/progress"
-
-
 def start_incremental_staging(
     spark: SparkSession,
     source_dir: str,
@@ -65,9 +54,19 @@ def start_incremental_staging(
     return writer.start(sink)
 
 
-def incremental_stage_sales(spark: SparkSession, source_dir: str, file_glob: str) -> DataFrame:
-    """Bring the incrementally staged table up to date with the input and return its rows."""
-    sink, progress = stream_location(spark, f"{source_dir.rstrip('/')}/{file_glob}")
-    query = start_incremental_staging(spark, source_dir, file_glob, sink, progress, available_now=True)
-    query.awaitTermination()
-    return spark.read.parquet(sink)
+def append_new_rows(cells: DataFrame, source: str, name: str = "stg_transaction") -> DataFrame:
+    """Stage the sheet rows whose id is not staged yet, append them, and let table ``name`` read all of them.
+
+    The stored rows carry their ``sheet_row_id``, which is the job's progress: a
+    file may grow, arrive in parts or be read again, and a stopped run is resumed
+    by the next, since what it wrote counts as staged. The facts of one sheet row
+    are written by one task to one file, so they are stored together or not at all.
+    """
+    spark = cells.sparkSession
+    location = f"{state_root(spark)}/incremental/{name}/{source}/rows"
+    empty = stage_sales(cells.limit(0), keep="sheet_row_id")
+    empty.write.mode("append").parquet(location)
+    done = spark.read.schema(empty.schema).parquet(location).select("sheet_row_id").distinct()
+    stage_sales(cells.join(done, "sheet_row_id", "left_anti"), keep="sheet_row_id").write.mode("append").parquet(location)
+    point_table(spark, name, location, empty.drop("sheet_row_id").schema)
+    return spark.table(name)

@@ -23,14 +23,10 @@ def _frames(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize(
-    "max_rows,hot_rows",
-    [(100, 10), (2, 10), (0, 10), (2, 1000)],
-    ids=["broadcast", "hot-broadcast", "shuffle-fallback", "no-hot-keys"],
-)
-def test_skew_safe_join_matches_plain_join(spark, how, max_rows, hot_rows):
+@pytest.mark.parametrize("max_rows", [100, 0], ids=["broadcast", "shuffle"])
+def test_skew_safe_join_matches_plain_join(spark, how, max_rows):
     facts, dim = _frames(spark)
-    got = skew_safe_join(facts, dim, "k", "dk", how, max_broadcast_rows=max_rows, hot_key_rows=hot_rows)
+    got = skew_safe_join(facts, dim, "k", "dk", how, max_broadcast_rows=max_rows)
     want = facts.join(dim, facts["k"] == dim["dk"], how)
     assert got.columns == want.columns
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

@@ -37,10 +37,6 @@ def test_latest_revision_keeps_rows_of_latest_file(spark, data_root, dataset):
     staged_df = stage_sales(tables.sales_sheet(spark, base), keep_source=True)
     merged = latest_revision(staged_df, tables.publications(spark, base), jobs.FACT_KEY)
     assert_same_rows([tuple(x) for x in merged.collect()], expected)
-    from_sheet = latest_revision(
-        staged_df, tables.publications(spark, base), jobs.FACT_KEY, files=tables.sales_sheet_files(spark, base)
-    )
-    assert_same_rows([tuple(x) for x in from_sheet.collect()], expected)
 
 
 def test_upsert_replaces_restated_keys_and_is_repeatable(spark, data_root):
@@ -56,8 +52,6 @@ def test_upsert_replaces_restated_keys_and_is_repeatable(spark, data_root):
     assert_same_rows([tuple(r) for r in spark.table(name).collect()], expected)
     upsert_current_facts(staged, deliveries, jobs.FACT_KEY, name=name)
     assert_same_rows([tuple(r) for r in spark.table(name).collect()], expected)
-    upsert_current_facts(staged, deliveries, jobs.FACT_KEY, name=name, files=tables.sales_sheet_files(spark, base))
-    assert_same_rows([tuple(r) for r in spark.table(name).collect()], expected)
 
 
 def test_latest_revision_ties_undelivered_files_and_repeats(spark):
@@ -99,13 +93,17 @@ def test_latest_revision_ties_undelivered_files_and_repeats(spark):
         (4, "d", 2021, "Q1", "x", 10, "u2.xlsx"),
     ]
     assert_same_rows([tuple(r) for r in merged.collect()], expected)
-    # A file list with extra files, delivered or not, and repeated names gives the same rows.
-    files = spark.createDataFrame(
-        [(f,) for f in ["f1.xlsx", "f2.xlsx", "f3.xlsx", "u1.xlsx", "u2.xlsx", "u2.xlsx", "a0.xlsx", "zz.xlsx"]],
-        "name string",
-    )
-    listed = latest_revision(facts, deliveries, jobs.FACT_KEY, files=files)
-    assert_same_rows([tuple(r) for r in listed.collect()], expected)
+
+
+def test_file_delivered_again_replaces_its_rows(spark):
+    # Rows made up for the test: the file comes again under its name with one value changed.
+    columns = "refnis bigint, municipality string, year bigint, quarter string, property_type string, n bigint, source_file string"
+    deliveries = spark.createDataFrame([("f.xlsx", dt.datetime(2024, 1, 1))], "file_path string, modified_at timestamp")
+    first = spark.createDataFrame([(1, "a", 2020, "Q1", "x", 1, "f.xlsx"), (2, "b", 2020, "Q1", "x", 2, "f.xlsx")], columns)
+    again = spark.createDataFrame([(1, "a", 2020, "Q1", "x", 5, "f.xlsx")], columns)
+    upsert_current_facts(first, deliveries, jobs.FACT_KEY, name="current_facts_again")
+    merged = upsert_current_facts(again, deliveries, jobs.FACT_KEY, name="current_facts_again")
+    assert [tuple(r) for r in merged.collect()] == [(1, "a", 2020, "Q1", "x", 5, "f.xlsx")]
 
 
 def _paths(nodes):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,10 @@ from immostat import jobs
 from immostat.operators import hierarchy
 from immostat.plans import reports, staging
 from immostat.plans.refresh import quarterly_refresh
+from immostat.operators.stats import present_categories
 from immostat.sources import tables
-from immostat.streaming.incremental import start_incremental_staging
+from immostat.sources.catalog import replace_table
+from immostat.streaming.incremental import append_new_rows, start_incremental_staging
 
 
 def test_quarterly_refresh_writes_six_tables_and_reruns_the_same(spark, data_root):
@@ -42,13 +45,59 @@ def test_quarterly_refresh_writes_six_tables_and_reruns_the_same(spark, data_roo
 
 def test_sql_query_reads_views_without_shadowing_tables(spark, data_root):
     base = f"{data_root}/sf0.001"
+    jobs.run_etl(spark, base)
+    spark.range(3).createOrReplaceTempView("map_rows")
+    spark.range(3).createOrReplaceTempView("boundary_centroids")
     rows = jobs.sql_query(spark, base, "SELECT count(*) AS n FROM int_transaction").collect()
     expected = duck(base).sql(
         f"WITH {staging.STAGED_SALES_CTE}, {staging.STAGED_CODES_CTE}, {hierarchy.FLAT_HIERARCHY_CTE}, "
         f"{hierarchy.ENRICHED_FACTS_CTE} SELECT count(*) FROM int_transaction"
     ).fetchall()[0][0]
     assert rows[0]["n"] == expected
-    assert not [t.name for t in spark.catalog.listTables() if t.isTemporary]
+    assert {t.name for t in spark.catalog.listTables() if t.isTemporary} == {"map_rows", "boundary_centroids"}
+    assert spark.table("boundary_centroids").count() == 3
+    spark.catalog.dropTempView("map_rows")
+    spark.catalog.dropTempView("boundary_centroids")
+    with open(path := f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/count.sql", "w") as stored:
+        stored.write("SELECT count(*) AS n\nFROM int_transaction")
+    assert jobs.sql_query(spark, base, path).first()["n"] == expected
+
+
+def test_new_rows_of_a_growing_sheet_are_appended_once(spark, data_root):
+    base = f"{data_root}/odd"
+    sheet, tag = tables.sales_sheet(spark, base), f"grows-{uuid.uuid4().hex}"
+    append_new_rows(sheet.where("sheet_row_id % 3 = 0"), tag, "staged_growing")
+    append_new_rows(sheet.where("sheet_row_id % 3 < 2"), tag, "staged_growing")
+    append_new_rows(sheet, tag, "staged_growing")
+    append_new_rows(sheet, tag, "staged_growing")
+    expected = duck(base).sql(staging.STG_TRANSACTION_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in spark.table("staged_growing").collect()], expected)
+
+
+def test_replaced_table_takes_new_columns_and_partitions(spark):
+    replace_table(spark.createDataFrame([(1, 2)], "a int, b int"), "replaced")
+    replace_table(spark.createDataFrame([(3, "x"), (4, "y")], "c int, b string"), "replaced")
+    assert sorted(tuple(r) for r in spark.table("replaced").collect()) == [(3, "x"), (4, "y")]
+    for rows in ([(1, "x"), (2, "y")], [(5, "z")]):
+        replace_table(spark.createDataFrame(rows, "c int, b string"), "replaced", partition_by=["b"])
+        assert sorted((r.c, r.b) for r in spark.table("replaced").collect()) == rows
+
+
+def test_base_table_jobs_store_what_they_return(spark, data_root):
+    for name in ("stg_transaction", "stg_refnis", "int_transaction"):
+        returned = getattr(jobs, name)(spark, f"{data_root}/odd")
+        assert returned.count() == spark.table(name).count() > 0
+
+
+def test_house_reports_read_only_their_cells(spark, data_root):
+    plan = jobs.top_price_per_district(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    sheet = next(line for line in plan.splitlines() if "c00#" in line and "Project" in line)
+    assert "c06#" in plan and "c10#" not in sheet and "c07#" not in sheet
+
+
+def test_present_categories_keep_the_preferred_order(spark):
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("other",), ("b",)], "kind string")
+    assert present_categories(df, "kind", ["c", "b", "a"]) == ["b", "a"]
 
 
 def test_incremental_staging_survives_restarts_and_split_files(spark, data_root):
