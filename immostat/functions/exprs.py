@@ -68,7 +68,8 @@ def round_half_away(c: str | Column, scale: int) -> Column:
     """
     x = _col(c)
     fifteen = F.when(x.isNotNull() & ~F.isnan(x), F.format_string("%.14e", x))
-    return F.round(fifteen.try_cast("decimal(38,12)"), scale).cast("double")
+    # From 1e26 on a double has no fraction to round and no place in the decimal.
+    return F.coalesce(F.round(fifteen.try_cast("decimal(38,12)"), scale).cast("double"), F.when(~F.isnan(x), x.cast("double")))
 
 
 def percentage(part: str | Column, whole: str | Column) -> Column:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from immostat import schemas
 from immostat.operators import hierarchy, paths, ranking, revisions
-from immostat.plans import geo, profiles, refresh, reports
+from immostat.plans import areas, deliveries, geo, profiles, refresh, reports
 from immostat.plans.staging import stage_area_codes, stage_sales
+from immostat.queries import REPORTS, stored_query
 from immostat.sources import catalog, tables
 from immostat.streaming import incremental
 
@@ -158,6 +159,37 @@ def map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.map_layer(map_metrics(spark, base_dir), boundary_centroids(spark, base_dir))
 
 
+def publish_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the municipal price map as GeoJSON, one folder per property type, and return its menu."""
+    return geo.publish_map(map_metrics(spark, base_dir), boundary_centroids(spark, base_dir), tables.boundary_features(spark, base_dir))
+
+
+# Figures per area and over deliveries
+
+
+def area_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly sales and prices of every area, from the latest revision of each figure."""
+    staged = stage_sales(tables.sales_sheet(spark, base_dir), keep_source=True)
+    facts = revisions.latest_revision(staged, tables.publications(spark, base_dir), FACT_KEY)
+    return areas.area_totals(facts, staged_nodes(spark, base_dir), area_ancestor_paths(spark, base_dir))
+
+
+def price_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return areas.price_evolution(area_totals(spark, base_dir))
+
+
+def check_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report on every delivered workbook, and store the cells that staging would lose as table ``lost_cells``."""
+    cells = tables.sales_sheet(spark, base_dir)
+    catalog.replace_table(deliveries.lost_cells(cells), "lost_cells")
+    return deliveries.check_deliveries(cells, tables.publications(spark, base_dir))
+
+
+def revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    staged = stage_sales(tables.sales_sheet(spark, base_dir), strict=True, keep_source=True)
+    return deliveries.revision_impact(staged, tables.publications(spark, base_dir))
+
+
 # Profiles and spot checks
 
 
@@ -217,11 +249,13 @@ def latest_revision_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, base_dir: str, text: str = DEFAULT_QUERY) -> DataFrame:
-    """Run ``text``, or the stored query in a file if it ends in ``.sql``, over the base tables and marts.
+    """Run ``text`` over the base tables and marts; it may also name a stored report or a file ending in ``.sql``.
 
     Stored tables are read as they are; those not stored yet are derived from ``base_dir``.
     """
-    if text.endswith(".sql"):
+    if text in REPORTS:
+        text = stored_query(text)
+    elif text.endswith(".sql"):
         text = spark.read.text(text, wholetext=True).first()[0]
     facts = enriched_facts(spark, base_dir)
     views = {
@@ -246,16 +280,21 @@ def quarterly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.quarterly_refresh(spark, tables.sales_sheet(spark, base_dir), tables.area_codes(spark, base_dir))
 
 
+def run_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the six numbered reports from their stored queries and keep each as a table."""
+    return refresh.run_analysis(enriched_facts(spark, base_dir))
+
+
 def marts_missing_pct(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.build_mart(spark, "marts_missing_pct", enriched_facts(spark, base_dir))
 
 
 def marts_house_avg(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_house_avg", enriched_facts(spark, base_dir))
+    return refresh.build_mart(spark, "marts_house_avg", enriched_facts(spark, base_dir, HOUSES))
 
 
 def marts_house_var(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_house_var", enriched_facts(spark, base_dir))
+    return refresh.build_mart(spark, "marts_house_var", enriched_facts(spark, base_dir, HOUSES))
 
 
 def incremental_stage_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Paths grow one hop per round: every still-open path looks up the parent of
 its last code with one join against the node table, and closes when the chain
 reaches a root, a code that is no node, or a code already on the path (a
 cycle). Only open paths take part in the next round, so the work shrinks as
-chains end; the number of rounds is the longest chain. Long loops cut their
-lineage through the session's checkpoint directory.
+chains end; the number of rounds is the longest chain. Every round is kept in the
+shared folder, so none is computed twice.
 """
 
 from __future__ import annotations
@@ -13,15 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rounds between lineage cuts.
-CHECKPOINT_EVERY = 4
-
-
-def _cut_lineage(df: DataFrame, rounds: int) -> DataFrame:
-    spark = df.sparkSession
-    if rounds % CHECKPOINT_EVERY == 0 and spark.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df
+from immostat.sources.catalog import kept
 
 
 def ancestor_paths(nodes: DataFrame, code: str = "refnis", parent: str = "sup_refnis") -> DataFrame:
@@ -33,7 +25,7 @@ def ancestor_paths(nodes: DataFrame, code: str = "refnis", parent: str = "sup_re
     when the path is empty); ``dangling`` is true when the chain stops at a
     parent code that is no node.
     """
-    links = nodes.groupBy(F.col(code).alias("_node")).agg(F.min(parent).alias("_up")).cache()
+    links = kept(nodes.groupBy(F.col(code).alias("_node")).agg(F.min(parent).alias("_up")), "links")
 
     # State per code: the path so far and the next parent to look at (NULL: stop).
     state = links.select(
@@ -45,19 +37,16 @@ def ancestor_paths(nodes: DataFrame, code: str = "refnis", parent: str = "sup_re
     done = state.where(F.col("_next").isNull()).select("refnis", "path", "dangling")
     open_ = state.where(F.col("_next").isNotNull())
 
-    rounds = 0
     while True:  # a path never repeats a code, so every chain ends
-        rounds += 1
         step = open_.join(links, open_["_next"] == links["_node"], "left")
         # Parent is a node not yet on the path: extend the path and go on.
         extend = F.col("_node").isNotNull() & ~F.array_contains("path", F.col("_next"))
-        advanced = step.select(
+        advanced = kept(step.select(
             "refnis",
             F.when(extend, F.array_append("path", F.col("_next"))).otherwise(F.col("path")).alias("path"),
             F.when(extend, F.col("_up")).alias("_next"),
             F.col("_node").isNull().alias("dangling"),
-        )
-        advanced = _cut_lineage(advanced, rounds)
+        ), "paths")
         done = done.unionByName(advanced.where(F.col("_next").isNull()).select("refnis", "path", "dangling"))
         open_ = advanced.where(F.col("_next").isNotNull())
         if open_.isEmpty():

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immostat.sources.catalog import kept
+
 
 def desc_nulls_first(c: str) -> Column:
     return F.col(c).desc_nulls_first()
@@ -44,22 +46,18 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def bottom_k(df: DataFrame, order: list[Column], reversed_order: list[Column], k: int) -> DataFrame:
-    """Last ``k`` rows of the sort ``order``: the first ``k`` of its reverse.
-
-    ``reversed_order`` must be the exact reverse of ``order`` (direction and
-    NULL placement flipped); the caller restores the original order if needed.
-    """
-    return df.orderBy(*reversed_order).limit(k)
-
-
 def position_in_order(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Number rows 1, 2, 3... in a total order over the whole (already aggregated) frame.
+    """Number rows 1, 2, 3... in a total order over the whole frame.
 
-    Used only on small summary frames (one row per district); the window has no
-    partition key, so all rows meet in one task.
+    Rows are dealt to ranges of the order and numbered within each range; a range
+    starts where the counts of those before it end, so only one row per range ever
+    meets in one task.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    ranged = kept(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    numbered = ranged.withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return numbered.join(starts, "_range").select(*df.columns, (F.col("_start") + F.col("_place")).alias(name))
 
 
 def random_rows(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def filter_reliable(df: DataFrame, min_n: int = 50, property_type: str | None = "house_all",
                     count_col: str = "n_transactions", type_col: str = "property_type") -> DataFrame:
     """Rows with at least ``min_n`` sales (a NULL count fails), optionally of one property type."""
@@ -65,16 +64,17 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
     Quartiles interpolate linearly between order statistics; whiskers are the
     most extreme values within 1.5 IQR of the box; outliers lie beyond them.
-    The quartiles are window aggregates over each group, so every value meets
-    its group's box in one pass, without a join back. The input is a summary
-    (one value per district), so each group's percentile buffer stays small.
+    Equal values are counted first, so a group's window holds each value once,
+    however many rows share it.
     """
     v = F.col(value)
     in_group = Window.partitionBy(group)
-    quart = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(in_group)
-    boxed = df.where(v.isNotNull()).select(group, value, quart.alias("_q")).select(
+    quart = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n")).over(in_group)
+    counted = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    boxed = counted.select(group, value, "_n", quart.alias("_q")).select(
         group,
         value,
+        "_n",
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
@@ -84,8 +84,8 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     return boxed.groupBy(group, "q1", "median", "q3").agg(
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
-        F.count_if((v < lo) | (v > hi)).cast("bigint").alias("n_outliers"),
-        F.count(v).cast("bigint").alias("n_values"),
+        F.sum(F.when((v < lo) | (v > hi), F.col("_n")).otherwise(0)).alias("n_outliers"),
+        F.sum("_n").alias("n_values"),
     )
 
 

@@ -23,9 +23,13 @@ from immostat.functions.geometry import (
     ring_edges,
     variant_text,
 )
+from immostat.operators.stats import present_categories
+from immostat.sources.catalog import kept, replace_table
 
 MARKER_SIZE = 25.0
 MARKER_FLOOR = 5.0
+# Property types that the map can show, in the order of its menu.
+MAP_TYPES = ["apartment", "house_all", "house_open", "house_closed"]
 
 
 def boundary_properties(features: DataFrame) -> DataFrame:
@@ -141,3 +145,52 @@ def map_layer(metrics: DataFrame, centroids: DataFrame) -> DataFrame:
         "price_min",
         "price_max",
     )
+
+
+def map_areas(layer: DataFrame, features: DataFrame) -> DataFrame:
+    """The boundary features of each property type's municipalities, as GeoJSON text with price and sales.
+
+    Every feature of a code on the map is an area, whatever its geometry, which stays
+    as it came.
+    """
+    figures = layer.groupBy("property_type", "municipality_code").agg(
+        F.max("avg_median_price").alias("avg_median_price"), F.max("n_transactions").alias("n_transactions")
+    )
+    code = code_text(first_or_scalar(parse_json_text(F.col("properties")), "mun_code"))
+    areas = features.select(code.alias("municipality_code"), F.translate("geometry", "\r\n", "  ").alias("geometry")).join(figures, "municipality_code")
+    head = F.to_json(
+        F.struct(F.lit("Feature").alias("type"), F.col("municipality_code").alias("id"), F.struct("avg_median_price", "n_transactions").alias("properties")),
+        {"ignoreNullFields": "false"},
+    )
+    feature = F.concat(F.expr("left(head, length(head) - 1)"), F.lit(',"geometry":'), "geometry", F.lit("}"))
+    return areas.withColumn("head", head).select(feature.alias("feature"), "property_type")
+
+
+def publish_map(metrics: DataFrame, centroids: DataFrame, features: DataFrame, name: str = "map_areas", root: str | None = None) -> DataFrame:
+    """Write the map's areas and return its menu: one row per property type that the map offers.
+
+    Table ``name`` holds a folder per property type with one GeoJSON feature a line.
+    The menu counts markers, areas, and the municipalities that have no place on the map.
+    """
+    metrics, centroids = kept(metrics, "metrics"), kept(centroids, "centroids")
+    layer = kept(map_layer(metrics, centroids), "layer")
+    offered = present_categories(layer, "property_type", MAP_TYPES)
+    shown = layer.where(F.col("property_type").isin(offered))
+    replace_table(map_areas(shown, features), name, root, partition_by=["property_type"], file_format="text")
+
+    located = centroids.where("lat IS NOT NULL AND lon IS NOT NULL").select("municipality_code").distinct()
+    unmapped = metrics.withColumn("municipality_code", F.col("municipality_code").cast("string")).join(located, "municipality_code", "left_anti")
+    count = F.count(F.lit(1))
+    menu = shown.groupBy("property_type").agg(count.alias("n_markers"), F.first("price_min").alias("price_min"), F.first("price_max").alias("price_max"))
+    menu = menu.join(unmapped.groupBy("property_type").agg(count.alias("n_unmapped")), "property_type", "left")
+    menu = menu.join(metrics.sparkSession.table(name).groupBy("property_type").agg(count.alias("n_areas")), "property_type", "left")
+    position = F.array_position(F.lit(offered) if offered else F.array().cast("array<string>"), F.col("property_type"))
+    return menu.select(
+        "property_type",
+        position.alias("position"),
+        (position == 1).alias("shown_first"),
+        "n_markers",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_unmapped", "n_areas")],
+        "price_min",
+        "price_max",
+    )

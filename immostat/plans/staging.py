@@ -129,18 +129,18 @@ def sql_long(x: str) -> str:
     return f"TRY_CAST(trunc({sql_double(x)}) AS BIGINT)"
 
 
-def _sql_block(label: str, start: int) -> str:
+def _sql_block(label: str, start: int, more: str = "") -> str:
     return (
         f"SELECT refnis, municipality, year, quarter, '{label}' AS property_type, "
         f"{sql_long(f'c{start:02d}')} AS n_transactions, {sql_double(f'c{start + 1:02d}')} AS median_price, "
-        f"{sql_double(f'c{start + 2:02d}')} AS price_q1, {sql_double(f'c{start + 3:02d}')} AS price_q3 FROM _body"
+        f"{sql_double(f'c{start + 2:02d}')} AS price_q1, {sql_double(f'c{start + 3:02d}')} AS price_q3{more} FROM _body"
     )
 
 
-def _staged_sales_cte(name: str, strict: bool) -> str:
+def _staged_sales_cte(name: str, strict: bool, more: str = "") -> str:
     quarter = f"NULLIF({sql_strip('c03')}, '')" if strict else "c03"
     keep = " AND year IS NOT NULL AND quarter IS NOT NULL" if strict else ""
-    blocks = " UNION ALL ".join(_sql_block(label, start) for label, start in schemas.PROPERTY_BLOCKS)
+    blocks = " UNION ALL ".join(_sql_block(label, start, more) for label, start in schemas.PROPERTY_BLOCKS)
     return f"""_body AS (
   SELECT * FROM (
     SELECT {sql_long('c00')} AS refnis, NULLIF({sql_strip('c01')}, '') AS municipality,
@@ -155,6 +155,8 @@ def _staged_sales_cte(name: str, strict: bool) -> str:
 # CTE chains defining ``stg_transaction`` (and its strict variant) and ``stg_refnis``.
 STAGED_SALES_CTE = _staged_sales_cte("stg_transaction", strict=False)
 STAGED_SALES_STRICT_CTE = _staged_sales_cte("stg_transaction_strict", strict=True)
+STAGED_SALES_SOURCE_CTE = _staged_sales_cte("staged_with_source", strict=False, more=", source_file")
+STAGED_SALES_STRICT_SOURCE_CTE = _staged_sales_cte("staged_strict_with_source", strict=True, more=", source_file")
 STAGED_CODES_CTE = f"""stg_refnis AS (
   SELECT CAST(cd_refnis AS BIGINT) AS refnis,
          {sql_strip('tx_refnis_fr')} AS name_fr,

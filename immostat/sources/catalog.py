@@ -38,11 +38,24 @@ def source_tag(source: str) -> str:
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
 
 
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    What reads it several times then does not compute it again, and a lost
+    executor costs the tasks it ran and no more.
+    """
+    path = f"{state_root(df.sparkSession)}/steps/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def replace_table(df: DataFrame, name: str, root: str | None = None, partition_by: list[str] | None = None) -> int:
+def replace_table(
+    df: DataFrame, name: str, root: str | None = None, partition_by: list[str] | None = None, file_format: str = "parquet"
+) -> int:
     """Write ``df`` as a new version of table ``name`` and switch the table to it in one step.
 
     Rows are counted while they are written (no second pass). Returns the count.
@@ -54,17 +67,17 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, partition_b
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+    writer.format(file_format).save(location)
     rows = int(counter.get["rows"])
 
-    point_table(spark, name, location, df.schema, partition_by)
+    point_table(spark, name, location, df.schema, partition_by, file_format)
     return rows
 
 
 def point_table(
-    spark: SparkSession, name: str, location: str, schema: T.StructType, partition_by: list[str] | None = None
+    spark: SparkSession, name: str, location: str, schema: T.StructType, partition_by: list[str] | None = None, file_format: str = "parquet"
 ) -> None:
-    """Let table ``name`` read the Parquet files in ``location``.
+    """Let table ``name`` read the files in ``location``.
 
     With the same columns as before this is one metadata change. Other columns
     or partitions need a new catalog entry; the old version's files stay.
@@ -78,16 +91,11 @@ def point_table(
         spark.sql(f"DROP TABLE {quoted}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {quoted} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {quoted} ({columns}) USING {file_format} {parts} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
 
 
-def materialize_query(spark: SparkSession, text: str, name: str, root: str | None = None) -> int:
-    """Run a query and store its result as table ``name``, replacing any earlier version."""
-    return replace_table(spark.sql(text), name, root)
-
-
 def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Run a stored or ad hoc query in Spark SQL.
 
@@ -111,6 +119,13 @@ def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame] |
             df.createOrReplaceTempView(view)
 
 
+def materialize_query(
+    spark: SparkSession, text: str, name: str, tables: Mapping[str, DataFrame] | None = None, root: str | None = None
+) -> int:
+    """Run a query as ``sql_query`` does and store its result as table ``name``, replacing any earlier version."""
+    return replace_table(sql_query(spark, text, tables), name, root)
+
+
 def publish_jdbc(
     tables: Mapping[str, DataFrame],
     url: str,

@@ -11,7 +11,7 @@ import pytest
 from conftest import assert_same_rows, duck
 from immostat import jobs
 from immostat.operators import hierarchy
-from immostat.plans import profiles, reports, staging
+from immostat.plans import areas, deliveries, profiles, reports, staging
 
 _ENRICHED = f"WITH {staging.STAGED_SALES_CTE}, {staging.STAGED_CODES_CTE}, {hierarchy.FLAT_HIERARCHY_CTE}"
 
@@ -45,6 +45,10 @@ CASES = {
     "level_value_counts": (jobs.level_value_counts, profiles.LEVEL_VALUE_COUNTS_SQL),
     "unmatched_fact_codes": (jobs.unmatched_fact_codes, profiles.UNMATCHED_FACT_CODES_SQL),
     "duplicate_area_codes": (jobs.duplicate_area_codes, profiles.DUPLICATE_AREA_CODES_SQL),
+    "area_totals": (jobs.area_totals, areas.AREA_TOTALS_SQL),
+    "price_evolution": (jobs.price_evolution, areas.PRICE_EVOLUTION_SQL),
+    "check_deliveries": (jobs.check_deliveries, deliveries.CHECK_DELIVERIES_SQL),
+    "revision_impact": (jobs.revision_impact, deliveries.REVISION_IMPACT_SQL),
     "quarter_coverage": (jobs.quarter_coverage, profiles.QUARTER_COVERAGE_SQL),
     "area_level_gaps": (jobs.area_level_gaps, profiles.AREA_LEVEL_GAPS_SQL),
 }
