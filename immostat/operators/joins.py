@@ -1,4 +1,4 @@
-"""Joins that broadcast a dimension only after a bounded count proves it small.
+"""Joins that broadcast a dimension only after a bounded look at its rows proves it small.
 
 A larger dimension takes a plain shuffle join, whose skewed partitions adaptive
 execution splits, so the facts are read once at any size.
@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimension rows we accept to broadcast whole (a few tens of MB for narrow rows).
+# What we accept to broadcast whole: rows, and bytes of text in them.
 DEFAULT_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; the count stops after max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows with little text; reading stops after max_rows + 1."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType == T.StringType()]
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def skew_safe_join(

@@ -7,8 +7,6 @@ of the rows costs one partial row per input partition, not one huge group.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,11 +87,6 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def present_categories(df: DataFrame, column: str, preferred: list[str]) -> list[str]:
     """The values of ``column`` that are in ``preferred``, in its order: what a menu or a chart axis lists."""
     present = {r[0] for r in df.where(F.col(column).isin(preferred)).select(column).distinct().collect()}

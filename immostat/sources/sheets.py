@@ -23,8 +23,3 @@ def sheet_body(cells: DataFrame, sheet: str, skip_rows: int) -> DataFrame:
     scan as pushed filters.
     """
     return cells.where((F.col("sheet_name") == F.lit(sheet)) & (F.col("row_index") >= F.lit(skip_rows)))
-
-
-def select_positional(cells: DataFrame, names: dict[int, str]) -> DataFrame:
-    """Name cells by position: ``{5: "n_sales"}`` selects ``c05`` as ``n_sales``."""
-    return cells.select(*[cell(i).alias(n) for i, n in names.items()])

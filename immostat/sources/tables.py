@@ -8,22 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("sales_sheet", "area_codes", "boundary_features", "publications")
-
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of input table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder in the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(hadoop_path).isDirectory())
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
