@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from immostat import jobs
-from immostat.operators import hierarchy
+from immostat.operators import hierarchy, joins
 from immostat.plans import reports, staging
 from immostat.plans.refresh import quarterly_refresh
 from immostat.operators.stats import present_categories
@@ -95,6 +95,16 @@ def test_house_reports_read_only_their_cells(spark, data_root):
     assert "c06#" in plan and "c10#" not in sheet and "c07#" not in sheet
 
 
+def test_reports_read_the_sheet_once_beside_a_large_code_list(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    expected = [tuple(r) for r in jobs.top_price_per_district(spark, base).collect()]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)  # no code list is small enough to broadcast
+    report = jobs.top_price_per_district(spark, base)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "sheet_row_id#" in line for line in plan.splitlines()) == 1 and "strategy=broadcast" not in plan
+    assert_same_rows([tuple(r) for r in report.collect()], expected)
+
+
 def test_present_categories_keep_the_preferred_order(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("other",), ("b",)], "kind string")
     assert present_categories(df, "kind", ["c", "b", "a"]) == ["b", "a"]
