@@ -51,7 +51,8 @@ def _seeds(frame: DataFrame, id_column: str, text_column: str, seed_words: int,
         T.StructField("id", frame.schema[id_column].dataType), T.StructField("at", T.IntegerType()),
         T.StructField("seed", T.LongType()), T.StructField("n_words", T.IntegerType()),
     ])
-    return frame.select(id_column, text_column).where(F.col(id_column).isNotNull()).mapInArrow(hash_batches, schema)
+    lower = F.lower(text_column).alias(text_column)
+    return frame.where(F.col(id_column).isNotNull()).select(id_column, lower).mapInArrow(hash_batches, schema)
 
 
 def tiles(doc_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
