@@ -1,7 +1,8 @@
 """A quality classifier from few labels by co-training on two views of a document.
 
 One view is the text's content: how often each kind of three neighbouring characters and
-each (hashed) word occurs. The other is the page's metadata: language, source and length.
+each (hashed) word occurs, and in steps, which tell junk from clean text at any length, how
+many characters of each kind and how many repetitions there are to a word. The other is the page's metadata: language, source and length.
 Each view has a logistic model of its own. Round by round, each model labels the
 unlabelled documents it is surest of for the other to learn from. In the end a held-out
 part of the true labels calibrates both scores and weighs them against each other, so a
@@ -32,11 +33,17 @@ SHARE_PER_ROUND = 0.05
 KINDS = ("\n", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".", ",", "'\"", "!?", "-_=", "|/\\", "#$%&*@^~+", "()[]{}<>", ":;`")
 KIND_BITS, WORD_BITS = 4, 11
 TRIPLES, WORDS = 1 << 3 * KIND_BITS, 1 << WORD_BITS
-#: The text view's features: character triples, words, and whether a word repeats the one before it.
-FEATURES = TRIPLES + WORDS + 2
+#: Steps of a number per word, one number for each kind of character and one for words that repeat the one before them.
+STEPS = (1e-9, 0.02, 0.1, 0.3, 1, 3)
+PER_WORD = (1 << KIND_BITS) + 1
+#: The text view's features: character triples, words, whether a word repeats the one before it, and the steps.
+FIRST_STEP = TRIPLES + WORDS + 2
+FEATURES = FIRST_STEP + PER_WORD * (len(STEPS) + 1)
 #: Counts are divided by this much more than the text has, so that very short texts say little.
 SMOOTHING = 20
 METADATA_SLOTS = 256
+#: Shares are divided by so many times their spread and steps by a constant: steps hold for texts of any length, so they count for more.
+SPREADS, STEP_SCALE = 3, 0.3
 
 
 def _kind_table() -> np.ndarray:
@@ -50,18 +57,26 @@ def _kind_table() -> np.ndarray:
 KIND_OF = _kind_table()
 
 
-def _content(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The text view's features in order, and where each text's begin (total last): triples, words, repetitions."""
+def _content(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The text view's features in order, and where each text's begin (total last): triples, words, repetitions; then each text's steps."""
     kinds = KIND_OF[data]
     triples = (kinds[:-2] << 2 * KIND_BITS | kinds[1:-1] << KIND_BITS | kinds[2:]) if len(data) > 2 else kinds[:0]
     hashes, first, _ = words(data, offsets)
     repeats = np.zeros(len(hashes), np.int32)
     repeats[1:] = hashes[1:] == hashes[:-1]
-    return [
+    repeats[first[:-1][first[:-1] < len(repeats)]] = 0
+    n_texts, n_kinds = len(offsets) - 1, PER_WORD - 1
+    counts = np.zeros((n_texts, PER_WORD))
+    counts[:, :-1] = np.bincount(np.repeat(np.arange(n_texts) * n_kinds, np.diff(offsets)) + kinds, minlength=n_texts * n_kinds).reshape(n_texts, n_kinds)
+    counts[:, -1] = np.diff(np.concatenate([[0], np.cumsum(repeats)])[first])
+    steps = np.digitize(counts / np.maximum(np.diff(first), 1)[:, None], STEPS)
+    steps += FIRST_STEP + np.arange(PER_WORD) * (len(STEPS) + 1)
+    frequencies = [
         (triples, np.minimum(offsets, len(triples))),
         ((hashes >> np.uint64(64 - WORD_BITS)).astype(np.int32) + TRIPLES, first),
         (repeats + TRIPLES + WORDS, first),
     ]
+    return frequencies, steps
 
 
 def _metadata(batch: pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
@@ -118,8 +133,9 @@ class CoTrainedModel:
     def logits(self, batch: pa.RecordBatch, text_column: str) -> tuple[np.ndarray, np.ndarray]:
         """The scores of both views before calibration."""
         data, offsets = utf8(batch.column(text_column))
-        content = np.full(batch.num_rows, self.content_bias)
-        for features, starts in _content(data, offsets):
+        frequencies, steps = _content(data, offsets)
+        content = self.content_bias + self.content[steps].sum(axis=1)
+        for features, starts in frequencies:
             sums = np.concatenate([[0], np.cumsum(self.content[features])])
             content += (sums[starts[1:]] - sums[starts[:-1]]) / (np.diff(starts) + SMOOTHING)
         return content, self.metadata[_metadata(batch, self.metadata_columns)].sum(axis=1) + self.metadata_bias
@@ -135,10 +151,10 @@ def _sample(docs: DataFrame, labels: DataFrame, id_column: str, label_column: st
 
     def feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
-            found = _content(*utf8(batch.column(text_column)))
+            found, steps = _content(*utf8(batch.column(text_column)))
             rows = []
             for row in range(batch.num_rows):
-                used, shares = [], []
+                used, shares = [steps[row].astype(np.uint16)], [np.ones(PER_WORD, np.float32)]
                 for features, starts in found:
                     own = features[starts[row] : starts[row + 1]]
                     ids, counts = np.unique(own, return_counts=True)
@@ -173,8 +189,9 @@ def train(
     if len(set(label[label >= 0])) < 2:
         return CoTrainedModel(np.zeros(FEATURES), 0.0, np.zeros(METADATA_SLOTS), 0.0, np.array([0.0, 0.0, 50.0]), metadata_columns)
     seen = np.flatnonzero((content > 0).sum(axis=0) >= 3)
-    seen = seen[np.argsort(-(content[:, seen] > 0).sum(axis=0), kind="stable")[:2000]]
-    scale = content[:, seen].std(axis=0) + 1e-4
+    often = (content[:, seen] > 0).sum(axis=0) + len(content) * (seen >= FIRST_STEP)
+    seen = seen[np.argsort(-often, kind="stable")[:2000]]
+    scale = np.where(seen < FIRST_STEP, SPREADS * (content[:, seen].std(axis=0) + 1e-4), STEP_SCALE).astype(np.float32)
     views = [content[:, seen] / scale, metadata]
     labelled = np.flatnonzero(label >= 0)
     held_out = np.zeros(len(label), bool)

@@ -26,11 +26,20 @@ def test_leaks_are_found_in_any_order(spark, documents, prose):
     assert tiling.find_leaks(documents([]), items).count() == tiling.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_capitals_with_accents(documents, spark):
+    item = "l'été où naît l'âme ôtée à Çà et là déjà élevé"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.coverage for r in tiling.find_leaks(documents([item.upper(), "ÉTÉ"]), items).collect()] == [1.0]
+
+
 def test_quality_on_held_out_labels(spark, documents, prose):
     choose = random.Random(2)
 
     def text(good: bool) -> str:
-        return prose(80) if good else re.sub(r" ", choose.choice((" | ", "%% ", "!! ")), prose(80))
+        plain = prose(choose.choice((4, 8, 80, 80)))
+        if not good and choose.random() < 0.3:
+            return " ".join(f"{word} " * 12 for word in plain.split())
+        return plain if good else re.sub(r" ", choose.choice((" | ", "%% ", "!! ")), plain)
 
     truth = [choose.random() < 0.7 for _ in range(400)]
     docs = documents([*(text(good) for good in truth), None, ""])
