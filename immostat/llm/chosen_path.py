@@ -5,6 +5,10 @@ a document to the child that its minwise shingle under the node's hash function
 so similar documents tend to stay together and others part. Nodes that are still large
 branch again; small nodes are compared exhaustively, first by minwise sketches and then,
 once for each different group that the sketches suggest, by the full shingle sets.
+
+Where very many documents share a passage, branching parts similar ones too. Documents of
+large nodes therefore also meet at their rarest shingles, of which two similar documents
+always have one in common.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immostat.llm.components import connected_components
-from immostat.llm.text import groups, hash_marks, marked, mix, seeded, shingles, slices, stored, utf8, words
+from immostat.llm.text import FILTER_BITS, groups, hash_marks, marked, mix, seeded, shingles, slices, stored, utf8, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -78,17 +82,17 @@ def _branch(tree, depth: int):
     return F.substr("sketch", place * 4 + 1, F.lit(4))
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """Rows (node, id): the members of every small node of two documents or more.
+def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Rows (node, id): the members of every small node of two documents or more; and the ids in large nodes, if any.
 
-    Large nodes are dealt into blocks, and branch as well, so that documents which their
-    block has parted meet again further down.
+    Large nodes are dealt into blocks, and branch as well, so that most documents which
+    their block has parted meet again further down.
     """
     spark = sets.sparkSession
     tree = F.col("tree")
     members = sets.select("id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     members = members.select("id", "tree", F.xxhash64("tree", _branch(tree, 0)).alias("node"))
-    nodes = None
+    nodes = crowded = None
     for depth in range(1, MAX_DEPTH + 1):
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first")).where("size > 1")
         members = stored(spark, members.join(sizes, "node"), "nodes")
@@ -97,10 +101,11 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         large = members.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
+        crowded = large.select("id").distinct() if crowded is None else crowded
         nodes = nodes.union(_blocks(large))
         deeper = F.xxhash64("node", _branch(tree, depth)).alias("node")
         members = large.join(sets.select("id", "sketch"), "id").select("id", "tree", deeper)
-    return nodes
+    return nodes, crowded
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -111,6 +116,71 @@ def _blocks(members: DataFrame) -> DataFrame:
     return dealt.union(firsts).select(F.xxhash64("node", "block").alias("node"), "id")
 
 
+def _shingle_levels(full: DataFrame) -> np.ndarray:
+    """How common shingles are, in a table of 2**FILTER_BITS bytes: three steps for each doubling, 0 for those that occur once."""
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << FILTER_BITS, np.int64)
+        for batch in batches:
+            counts += np.bincount(_slots(utf8(batch.column("shingles"))[0].view(np.uint64)), minlength=len(counts))
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
+
+    sums = full.select("shingles").mapInArrow(count_batches, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
+    rows = sums.select("slot", (3 * F.log2("n")).cast("byte").alias("level")).toPandas()
+    levels = np.zeros(1 << FILTER_BITS, np.int8)
+    levels[rows["slot"]] = rows["level"]
+    return levels
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+
+
+def _rare_nodes(full: DataFrame, percent: int) -> DataFrame:
+    """Rows (node, id) of small nodes in which any two similar documents of ``full`` (id, component, shingles) meet.
+
+    All documents order their shingles alike, rare ones first. The first one that two
+    similar documents share comes early in both, and earlier still in the smaller one: so
+    many must follow that are shared too. A node is a shingle with the documents that have
+    it early. Those in which all belong to one component already have nothing to add.
+    """
+    levels = full.sparkSession.sparkContext.broadcast(_shingle_levels(full))
+
+    def early_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            data, ends = utf8(batch.column("shingles"))
+            shingle, sizes = data.view(np.uint64), np.diff(ends) // 8
+            owner, level = np.repeat(np.arange(len(sizes)), sizes), levels.value[_slots(shingle)]
+            order = np.lexsort((shingle, level, owner))
+            follow = sizes[owner] - np.arange(len(order)) + ends[owner] // 8
+            early = np.flatnonzero((100 * follow >= percent * sizes[owner]) & (level[order] > 0))
+            earlier = (100 + percent) * follow[early] >= 2 * percent * sizes[owner[early]]
+            rows = pa.array(owner[early])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingle[order[early]].view(np.int64)), batch.column("id").take(rows), batch.column("component").take(rows), pa.array(earlier.astype(np.int64))],
+                ["node", "id", "component", "earlier"],
+            )
+
+    schema = T.StructType([T.StructField("node", T.LongType()), full.schema["id"], full.schema["component"], T.StructField("earlier", T.LongType())])
+    early = stored(full.sparkSession, full.select("id", "component", "shingles").mapInArrow(early_batches, schema), "early")
+    sizes = early.groupBy("node").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("earlier").alias("n_earlier"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    sizes = sizes.where("n_earlier > 0 and least <> most").drop("least", "most")
+    members = stored(full.sparkSession, early.drop("component").join(sizes, "node"), "rare-nodes")
+    return members.where(F.col("size") <= SMALL_NODE).select("node", "id").union(_block_pairs(members.where(F.col("size") > SMALL_NODE)))
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Small nodes for large ones: each block of the members that have the shingle earlier meets each block of all members."""
+    n_all, n_earlier = (F.ceil(2 * F.col(size) / SMALL_NODE).cast("int") for size in ("size", "n_earlier"))
+    own, own_earlier = (F.pmod(F.xxhash64("id", "node"), n).cast("int") for n in (n_all, n_earlier))
+    as_any = F.transform(F.sequence(F.lit(0), n_earlier - 1), lambda block: F.xxhash64("node", block, own))
+    as_earlier = F.transform(F.sequence(F.lit(0), n_all - 1), lambda block: F.xxhash64("node", own_earlier, block))
+    return members.select(F.explode(F.when(F.col("earlier") > 0, F.array_union(as_any, as_earlier)).otherwise(as_any)).alias("node"), "id")
+
+
 def _linked(rows: np.ndarray, compare) -> Iterator[tuple[int, int]]:
     """Search a group breadth first: (root, member) for everything ``compare(row, others)`` links to a root, directly or not."""
     left = rows
@@ -203,11 +273,24 @@ def near_duplicates(
     classes = stored(spark, classes, "classes")
     sets = classes.select(F.col("first").alias("id"), "sketch")
 
-    suggested = _links(_small_nodes(sets).join(sets, "id"), id_type, "sketch", _sketch_comparer(similarity)).distinct()
-    suggested = stored(spark, suggested.select("node", "id").union(suggested.select("node", "root").distinct()), "suggested")
-    full = _full_sets(docs, suggested, id_column, text_column, shingle_words)
-    links = _links(suggested.join(full, "id"), id_type, "shingles", _set_comparer(round(100 * similarity)))
-    found = connected_components(links, "root", "id").withColumnRenamed("id", "first")
+    percent = round(100 * similarity)
+
+    def links_within(nodes: DataFrame) -> DataFrame:
+        suggested = _links(nodes.join(sets, "id"), id_type, "sketch", _sketch_comparer(similarity)).distinct()
+        suggested = stored(spark, suggested.select("node", "id").union(suggested.select("node", "root").distinct()), "suggested")
+        full = _full_sets(docs, suggested, id_column, text_column, shingle_words)
+        links = _links(suggested.join(full, "id"), id_type, "shingles", _set_comparer(percent))
+        return stored(spark, links.select("root", "id").distinct(), "links")
+
+    nodes, crowded = _small_nodes(sets)
+    found = connected_components(links_within(nodes), "root", "id")
+    if crowded is not None:
+        full = _full_sets(docs, crowded, id_column, text_column, shingle_words).join(crowded, "id", "left_semi")
+        full = stored(spark, full.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "crowded")
+        more = links_within(_rare_nodes(full, percent))
+        if not more.isEmpty():
+            found = connected_components(found.select(F.col("component").alias("root"), "id").union(more), "root", "id")
+    found = found.withColumnRenamed("id", "first")
 
     merged = classes.drop("sketch").join(found, "first", "left").select(*content, F.coalesce("component", "first").alias("component_id"))
     return sketches.select("id", *content).join(merged, content, "left").select(

@@ -51,6 +51,18 @@ def test_near_duplicates_equal_brute_force(documents, prose, monkeypatch, small_
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_among_many_that_share_a_passage(documents, prose, monkeypatch):
+    """Pairs are found though all documents have four fifths in common, and no block or branch holds them all."""
+    monkeypatch.setattr(chosen_path, "SMALL_NODE", 6)
+    shared, texts = prose(120), []
+    for _ in range(90):
+        own = prose(30).split()
+        texts += [" ".join([shared, *own]), " ".join([shared, *own[:16], *prose(14).split()])]
+    expected = _components(texts)
+    assert 60 < len(set(expected)) < 120
+    assert {r.doc_id: r.component_id for r in chosen_path.near_duplicates(documents(texts)).collect()} == dict(enumerate(expected))
+
+
 def test_near_duplicates_of_odd_tables(documents, prose):
     assert chosen_path.near_duplicates(documents([])).count() == 0
     text = prose(30)
