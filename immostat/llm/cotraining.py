@@ -7,6 +7,9 @@ Each view has a logistic model of its own. Round by round, each model labels the
 unlabelled documents it is surest of for the other to learn from. In the end a held-out
 part of the true labels calibrates both scores and weighs them against each other, so a
 view that knows nothing counts for nothing.
+
+Toxicity is learned in the same way from labels of its own. A single word can decide it in
+a long text, so there the text view also sees which telling words are present at all.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from immostat.llm.text import slices, utf8, words
+from immostat.llm.text import slices, utf8, word_table, words
 
 METADATA = ("lang", "source", "n_chars")
 MAX_LABELLED = 3000
@@ -42,6 +45,9 @@ FEATURES = FIRST_STEP + PER_WORD * (len(STEPS) + 1)
 #: Counts are divided by this much more than the text has, so that very short texts say little.
 SMOOTHING = 20
 METADATA_SLOTS = 256
+#: Telling words: how many at most, in how many documents at least, and by how many standard deviations their labels differ from the rest.
+TELLING, TELLING_DOCS, TELLING_DEVIATIONS = 500, 5, 7
+PLAIN_WORDS = word_table(bytes(k for k in range(128) if not chr(k).isalnum()))
 #: Shares are divided by so many times their spread and steps by a constant: steps hold for texts of any length, so they count for more.
 SPREADS, STEP_SCALE = 3, 0.3
 
@@ -79,6 +85,36 @@ def _content(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndarr
     return frequencies, steps
 
 
+def _telling_words(texts: DataFrame, text_column: str) -> np.ndarray:
+    """Sorted hashes of the words whose presence goes most clearly with one of the labels in ``_label``."""
+
+    def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            hashes, first, _ = words(*utf8(batch.column(text_column)), PLAIN_WORDS)
+            own = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+            labels = np.repeat(batch.column("_label").to_numpy(), [len(found) for found in own])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64)), pa.array(labels)], ["word", "label"])
+
+    known = texts.where("_label >= 0")
+    share = known.agg(F.avg("_label")).first()[0]
+    if not share or share == 1:
+        return np.zeros(0, np.uint64)
+    counts = known.select(text_column, "_label").mapInArrow(word_batches, "word long, label int").groupBy("word").agg(F.count("label").alias("n"), F.sum("label").alias("good"))
+    deviations = F.abs(F.col("good") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    found = counts.where((F.col("n") >= TELLING_DOCS) & (deviations >= TELLING_DEVIATIONS)).orderBy(deviations.desc(), "word").limit(TELLING)
+    return np.sort(found.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _present(data: np.ndarray, offsets: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts have which telling words: numbers of both, each pair once, in order."""
+    if not len(telling):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes, first, _ = words(data, offsets, PLAIN_WORDS)
+    place = np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)
+    hit = np.flatnonzero(telling[place] == hashes)
+    return np.divmod(np.unique((np.searchsorted(first, hit, side="right") - 1) * len(telling) + place[hit]), len(telling))
+
+
 def _metadata(batch: pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
     """One hashed slot per metadata column: a text by its value, a number by its order of magnitude; NULL has its own."""
     slots = np.zeros((batch.num_rows, len(columns)), np.int64)
@@ -129,6 +165,7 @@ class CoTrainedModel:
     metadata_bias: float
     mixture: np.ndarray
     metadata_columns: tuple[str, ...]
+    telling: np.ndarray
 
     def logits(self, batch: pa.RecordBatch, text_column: str) -> tuple[np.ndarray, np.ndarray]:
         """The scores of both views before calibration."""
@@ -138,23 +175,36 @@ class CoTrainedModel:
         for features, starts in frequencies:
             sums = np.concatenate([[0], np.cumsum(self.content[features])])
             content += (sums[starts[1:]] - sums[starts[:-1]]) / (np.diff(starts) + SMOOTHING)
+        text, word = _present(data, offsets, self.telling)
+        content += np.bincount(text, self.content[FEATURES + word], minlength=batch.num_rows)
         return content, self.metadata[_metadata(batch, self.metadata_columns)].sum(axis=1) + self.metadata_bias
 
+    def probabilities(self, batch: pa.RecordBatch, text_column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The scores of both views and of their combination, between 0 and 1."""
+        content, metadata = self.logits(batch, text_column)
+        both = np.stack([content, metadata], axis=1) @ self.mixture[:2] + self.mixture[2]
+        return _probability(content), _probability(metadata), _probability(both)
+
 
-def _sample(docs: DataFrame, labels: DataFrame, id_column: str, label_column: str, columns: tuple[str, ...], text_column: str, max_labelled: int, max_unlabelled: int) -> tuple:
-    """Bounded samples by hash order: content features, metadata slots and labels (-1: unlabelled)."""
+def _sample(docs: DataFrame, labels: DataFrame, id_column: str, label_column: str, columns: tuple[str, ...], text_column: str, max_labelled: int, max_unlabelled: int, by_word: bool) -> tuple:
+    """Bounded samples by hash order: content features, metadata slots, labels (-1: unlabelled) and the telling words."""
     order = F.xxhash64(id_column, F.lit("sample"))
     known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(id_column, F.col(label_column).cast("int").alias("_label"))
     labelled = docs.select(id_column).join(known, id_column).orderBy(order, id_column).limit(max_labelled)
     free = docs.select(id_column).join(known.select(id_column), id_column, "left_anti").orderBy(order, id_column).limit(max_unlabelled)
     chosen = labelled.union(free.select(id_column, F.lit(-1))).dropDuplicates([id_column])
 
+    texts = docs.select(id_column, text_column, *columns).join(F.broadcast(chosen), id_column).dropDuplicates([id_column])
+    telling = _telling_words(texts, text_column) if by_word else np.zeros(0, np.uint64)
+
     def feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
             found, steps = _content(*utf8(batch.column(text_column)))
+            text, word = _present(*utf8(batch.column(text_column)), telling)
             rows = []
             for row in range(batch.num_rows):
-                used, shares = [steps[row].astype(np.uint16)], [np.ones(PER_WORD, np.float32)]
+                present = np.concatenate([steps[row], FEATURES + word[text == row]])
+                used, shares = [present.astype(np.uint16)], [np.ones(len(present), np.float32)]
                 for features, starts in found:
                     own = features[starts[row] : starts[row + 1]]
                     ids, counts = np.unique(own, return_counts=True)
@@ -166,28 +216,29 @@ def _sample(docs: DataFrame, labels: DataFrame, id_column: str, label_column: st
                 ["used", "shares", "metadata", "label"],
             )
 
-    texts = docs.select(id_column, text_column, *columns).join(F.broadcast(chosen), id_column).dropDuplicates([id_column])
     rows = texts.mapInArrow(feature_batches, "used binary, shares binary, metadata binary, label int").toPandas()
-    content = np.zeros((len(rows), FEATURES), np.float32)
+    content = np.zeros((len(rows), FEATURES + len(telling)), np.float32)
     metadata = np.zeros((len(rows), METADATA_SLOTS), np.float32)
     for k, (used, shares, slots) in enumerate(zip(rows["used"], rows["shares"], rows["metadata"])):
         content[k, np.frombuffer(used, np.uint16)] = np.frombuffer(shares, np.float32)
         np.add.at(metadata[k], np.frombuffer(slots, np.uint16), 1)
-    return content, metadata, rows["label"].to_numpy(np.int64)
+    return content, metadata, rows["label"].to_numpy(np.int64), telling
 
 
 def train(
     docs: DataFrame, labels: DataFrame, label_column: str = "quality", id_column: str = "doc_id", text_column: str = "text",
     metadata_columns: tuple[str, ...] = METADATA, max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED, rounds: int = ROUNDS,
+    by_word: bool = False,
 ) -> CoTrainedModel:
     """Co-train on at most ``max_labelled`` labelled and ``max_unlabelled`` other documents, chosen by a hash of their id.
 
     Labels are 1 (good) or 0; rows with a NULL id or label are passed over. Without labels
-    of both kinds there is nothing to learn: the model then gives every document 1.
+    of both kinds there is nothing to learn: the model then gives every document 1. With
+    ``by_word`` the text view also sees which telling words are present.
     """
-    content, metadata, label = _sample(docs, labels, id_column, label_column, metadata_columns, text_column, max_labelled, max_unlabelled)
+    content, metadata, label, telling = _sample(docs, labels, id_column, label_column, metadata_columns, text_column, max_labelled, max_unlabelled, by_word)
     if len(set(label[label >= 0])) < 2:
-        return CoTrainedModel(np.zeros(FEATURES), 0.0, np.zeros(METADATA_SLOTS), 0.0, np.array([0.0, 0.0, 50.0]), metadata_columns)
+        return CoTrainedModel(np.zeros(FEATURES), 0.0, np.zeros(METADATA_SLOTS), 0.0, np.array([0.0, 0.0, 50.0]), metadata_columns, telling[:0])
     seen = np.flatnonzero((content > 0).sum(axis=0) >= 3)
     often = (content[:, seen] > 0).sum(axis=0) + len(content) * (seen >= FIRST_STEP)
     seen = seen[np.argsort(-often, kind="stable")[:2000]]
@@ -216,28 +267,38 @@ def train(
     judged = held_out if held_out.any() else label >= 0
     logits = np.stack([v[judged] @ m[:-1] + m[-1] for v, m in zip(views, models)], axis=1)
     mixture = _fit(logits, label[judged].astype(float), 1e-3, 500)
-    weights = np.zeros(FEATURES)
+    weights = np.zeros(content.shape[1])
     weights[seen] = models[0][:-1] / scale
-    return CoTrainedModel(weights, float(models[0][-1]), models[1][:-1], float(models[1][-1]), mixture, metadata_columns)
+    return CoTrainedModel(weights, float(models[0][-1]), models[1][:-1], float(models[1][-1]), mixture, metadata_columns, telling)
+
+
+def train_harmless(docs: DataFrame, labels: DataFrame, toxic_column: str = "toxic", **options) -> CoTrainedModel:
+    """Co-train on labels of toxicity (1: toxic). The model's 1 means harmless, so without labels nothing is toxic."""
+    return train(docs, labels.withColumn(toxic_column, 1 - F.col(toxic_column)), toxic_column, by_word=True, **options)
 
 
-def score(docs: DataFrame, model: CoTrainedModel, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.5) -> DataFrame:
+def score(
+    docs: DataFrame, model: CoTrainedModel, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.5, harmless: CoTrainedModel | None = None,
+) -> DataFrame:
     """One row per row of ``docs``: its id, ``content_score``, ``metadata_score``, ``quality_score`` and ``accepted``.
 
     Scores lie between 0 and 1. NULL and empty texts are scored by what remains, their
-    metadata and the content model's bias. Whole texts are read.
+    metadata and the content model's bias. Whole texts are read. A model from
+    ``train_harmless`` on the same metadata adds ``toxic_score`` and the verdict ``toxic``.
     """
-    shared, columns = docs.sparkSession.sparkContext.broadcast(model), model.metadata_columns
+    shared, columns = docs.sparkSession.sparkContext.broadcast((model, harmless)), model.metadata_columns
+    names = [id_column, "content_score", "metadata_score", "quality_score", "accepted", *(["toxic_score", "toxic"] if harmless else [])]
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
-            content, metadata = shared.value.logits(batch, text_column)
-            both = _probability(np.stack([content, metadata], axis=1) @ shared.value.mixture[:2] + shared.value.mixture[2])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(_probability(content)), pa.array(_probability(metadata)), pa.array(both), pa.array(both >= threshold)],
-                [id_column, "content_score", "metadata_score", "quality_score", "accepted"],
-            )
-
-    scores = [T.StructField(name, T.DoubleType()) for name in ("content_score", "metadata_score", "quality_score")]
-    schema = T.StructType([docs.schema[id_column], *scores, T.StructField("accepted", T.BooleanType())])
+            quality, harmless = shared.value
+            content, metadata, both = quality.probabilities(batch, text_column)
+            found = [content, metadata, both, both >= threshold]
+            if harmless:
+                toxic = 1 - harmless.probabilities(batch, text_column)[2]
+                found += [toxic, toxic > threshold]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)], names)
+
+    kinds = {"accepted": T.BooleanType(), "toxic": T.BooleanType()}
+    schema = T.StructType([docs.schema[id_column], *(T.StructField(name, kinds.get(name, T.DoubleType())) for name in names[1:])])
     return docs.select(id_column, text_column, *columns).mapInArrow(score_batches, schema)

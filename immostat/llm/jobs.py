@@ -25,9 +25,9 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality scores and the verdict for every document, from few labelled ones."""
-    docs = _read(spark, base_dir, "documents")
-    return cotraining.score(docs, cotraining.train(docs, _read(spark, base_dir, "labels")))
+    """Scores and verdicts of quality and toxicity for every document, from few labelled ones."""
+    docs, labels = _read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")
+    return cotraining.score(docs, cotraining.train(docs, labels), harmless=cotraining.train_harmless(docs, labels))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
