@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from immostat import jobs
 from immostat.plans import geo, reports
 

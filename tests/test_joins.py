@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from immostat.operators.joins import skew_safe_join
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from immostat import jobs
 from immostat.functions.exprs import round_half_away
 from immostat.operators.hierarchy import enrich_facts, flatten_hierarchy

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from immostat import jobs
 from immostat.operators import hierarchy
 from immostat.plans import areas, deliveries, profiles, reports, staging

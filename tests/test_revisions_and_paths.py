@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from immostat import jobs
 from immostat.operators.revisions import latest_revision, upsert_current_facts
 from immostat.plans.staging import stage_sales

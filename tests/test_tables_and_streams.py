@@ -9,7 +9,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from immostat import jobs
 from immostat.operators import hierarchy, joins
 from immostat.plans import reports, staging
