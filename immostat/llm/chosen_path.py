@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immostat.llm.components import connected_components
-from immostat.llm.text import FILTER_BITS, groups, hash_marks, marked, mix, seeded, shingles, slices, stored, utf8, words
+from immostat.llm.text import FILTER_BITS, groups, hash_marks, marked, mix, seeded, shingles, slices, slot_table, stored, utf8, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -127,10 +127,7 @@ def _shingle_levels(full: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
 
     sums = full.select("shingles").mapInArrow(count_batches, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    rows = sums.select("slot", (3 * F.log2("n")).cast("byte").alias("level")).toPandas()
-    levels = np.zeros(1 << FILTER_BITS, np.int8)
-    levels[rows["slot"]] = rows["level"]
-    return levels
+    return slot_table(sums.select("slot", (3 * F.log2("n")).cast("byte").alias("value")))
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

@@ -148,10 +148,32 @@ def hash_marks(df: DataFrame, column: str) -> np.ndarray:
 
     A flag says that a hash may be there, so it only saves rows that a join would drop.
     """
-    buckets = df.select(F.col(column).bitwiseAND((1 << FILTER_BITS) - 1).alias("bucket")).distinct().toPandas()["bucket"]
-    marks = np.zeros(1 << FILTER_BITS, bool)
-    marks[buckets.to_numpy(np.int64)] = True
-    return marks
+    slot = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot")
+    return slot_table(df.select(slot).distinct().withColumn("value", F.lit(1).cast("byte"))) > 0
+
+
+def slot_table(rows: DataFrame) -> np.ndarray:
+    """Fetch rows (slot, value) with one byte each as a table of 2**FILTER_BITS values, 0 where there is no row.
+
+    The rows are packed into a few blocks of bytes first: a million rows would each cost
+    Spark's driver a Python object.
+    """
+    block = 1 << 16
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed: dict[int, np.ndarray] = {}
+        for batch in batches:
+            slots, values = batch.column("slot").to_numpy(), batch.column("value").to_numpy()
+            for part in np.unique(slots // block):
+                own = slots // block == part
+                packed.setdefault(int(part), np.zeros(block, np.int8))[slots[own] % block] = values[own]
+        parts = [values.tobytes() for values in packed.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(packed), pa.int32()), pa.array(parts, pa.binary())], ["part", "bytes"])
+
+    table = np.zeros(1 << FILTER_BITS, np.int8)
+    for part, values in rows.repartition(F.floor(F.col("slot") / block)).mapInArrow(pack_batches, "part int, bytes binary").collect():
+        table[part * block : (part + 1) * block] = np.frombuffer(values, np.int8)
+    return table
 
 
 def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
