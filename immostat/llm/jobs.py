@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostat.llm import bpe, chosen_path, collection_bwt, cotraining, hilbert, html_crf, license_scan, line_runs, tiling, url_templates
+from immostat.llm import bpe, chosen_path, collection_bwt, cotraining, cover_codes, hilbert, html_crf, license_scan, line_runs, tiling, url_templates
+from immostat.llm.text import stored
+from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -85,3 +88,16 @@ def documents_without_repeated_bytes(spark: SparkSession, base_dir: str) -> Data
     return kept.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with the squared error of each row and of all rows of its label."""
+    coded, codebooks = cover_codes.compress(_read(spark, base_dir, "embeddings"))
+    coded = stored(spark, coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    by_label = F.broadcast(by_label) if fits_broadcast(by_label, DEFAULT_BROADCAST_ROWS) else by_label
+    digits = F.transform("codes", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
