@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostat.llm import bpe, chosen_path, collection_bwt, cotraining, cover_codes, hilbert, html_crf, license_scan, line_runs, tiling, url_templates
+from immostat.llm import bpe, chosen_path, collection_bwt, cotraining, cover_codes, disclosure, hilbert, html_crf, license_scan, line_runs, tiling, url_templates
 from immostat.llm.text import stored
 from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
@@ -101,3 +101,9 @@ def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
         "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data, or words that give it away."""
+    docs = _read(spark, base_dir, "documents")
+    return disclosure.span_summary(docs, disclosure.personal_spans(docs))
