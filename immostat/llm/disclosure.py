@@ -36,6 +36,8 @@ BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][
 NEAR = 5
 #: Different surroundings in which a term must stand near an entity.
 MIN_SURROUNDINGS = 3
+#: Different surroundings as a share of all places; edited copies of one page differ in few of them.
+MIN_VARIETY = 0.5
 GENERALISE_FROM = 0.95
 REMOVE_FROM = 0.99
 
@@ -90,7 +92,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_column: str = "text"
     window = found.select("kind", "value", "before", "after", _surroundings(F.concat("before", words_of(F.col("value")), "after")).alias("words"))
     beside = F.concat(F.slice("words", F.size("before") - before + 1, before), F.slice("words", F.size("words") - F.size("after") + 1, after))
     near = window.select("kind", "value", F.inline(beside))
-    pairs = near.groupBy("kind", "value", "term").agg(F.approx_count_distinct("surroundings").alias("n_both")).where(F.col("n_both") >= MIN_SURROUNDINGS)
+    pairs = near.groupBy("kind", "value", "term").agg(F.approx_count_distinct("surroundings").alias("n_both"), F.count(F.lit(1)).alias("n_places"))
+    pairs = pairs.where((F.col("n_both") >= MIN_SURROUNDINGS) & (F.col("n_both") >= MIN_VARIETY * F.col("n_places")))
     pairs = stored(docs.sparkSession, pairs, "near-entities")
     terms = pairs.select("term").distinct()
     if pairs.isEmpty():

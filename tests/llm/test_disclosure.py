@@ -59,7 +59,8 @@ def corpus(prose):
     texts = [f"{prose(30)} call {prose(1)} Zorblat {prose(1)} +1 (555) 010-7788 {prose(30)}" for _ in range(8)]
     texts += [f"{prose(30)} call {prose(1)} +1 (555) 010-{k} {prose(30)}" for k in range(1000, 1040)]
     texts += [f"{prose(20)} meets ZORBLAT, at {prose(20)}"] + [f"{prose(20)} quizzical bob@mail.example {prose(20)}"] * 20
-    return texts + [prose(40) for _ in range(40)]
+    page = f"{prose(20)} bizarre {{}} bob@mail.example {prose(20)}"
+    return texts + [prose(40) for _ in range(40)] + [page.format(word) for word in ["so"] * 10 + ["ba", "ko", "lu"]]
 
 
 def test_terms_that_reveal(documents, corpus):
