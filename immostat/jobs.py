@@ -38,12 +38,17 @@ GROUP BY region_name_fr, year
 """
 
 
+def _root(spark: SparkSession, base_dir: str) -> str:
+    """Where the tables made from ``base_dir`` are stored."""
+    return catalog.source_root(spark, base_dir)
+
+
 # Staging and enrichment
 
 
-def staged_facts(spark: SparkSession, base_dir: str, blocks=schemas.PROPERTY_BLOCKS) -> DataFrame:
-    """Long fact rows of the given property-type blocks, straight from the sheet."""
-    return stage_sales(tables.sales_sheet(spark, base_dir), blocks=blocks)
+def staged_facts(spark: SparkSession, base_dir: str, blocks=schemas.PROPERTY_BLOCKS, measures=schemas.BLOCK_MEASURES) -> DataFrame:
+    """Long fact rows of the given property-type blocks and measures, straight from the sheet."""
+    return stage_sales(tables.sales_sheet(spark, base_dir), blocks=blocks, measures=measures)
 
 
 def staged_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,14 +56,21 @@ def staged_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_area_codes(tables.area_codes(spark, base_dir))
 
 
-def enriched_facts(spark: SparkSession, base_dir: str, blocks=schemas.PROPERTY_BLOCKS) -> DataFrame:
+def enriched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged facts with the four hierarchy levels in three languages."""
-    return hierarchy.enrich_facts(staged_facts(spark, base_dir, blocks), flatten_hierarchy(spark, base_dir))
+    return hierarchy.enrich_facts(staged_facts(spark, base_dir), flatten_hierarchy(spark, base_dir))
+
+
+def report_figures(spark: SparkSession, base_dir: str, blocks=schemas.PROPERTY_BLOCKS, measures=schemas.BLOCK_MEASURES) -> DataFrame:
+    """Sums that the reports add up: one row per area code and property type, then its names."""
+    sums = reports.figures(staged_facts(spark, base_dir, blocks, measures), ["refnis"])
+    return hierarchy.attach_hierarchy(sums, flatten_hierarchy(spark, base_dir))
 
 
 def stg_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the long fact table, one row per sheet data row and property type, and return it."""
-    return refresh.store(staged_facts(spark, base_dir), "stg_transaction")
+    refresh.store_staged_sales(tables.sales_sheet(spark, base_dir), _root(spark, base_dir))
+    return spark.table("stg_transaction")
 
 
 def stg_transaction_strict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +80,7 @@ def stg_transaction_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stg_refnis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the typed code-list nodes of every level and return them."""
-    return refresh.store(staged_nodes(spark, base_dir), "stg_refnis")
+    return refresh.store(staged_nodes(spark, base_dir), "stg_refnis", _root(spark, base_dir))
 
 
 def flatten_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,42 +90,43 @@ def flatten_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def int_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the staged facts enriched with the four hierarchy levels and return them."""
-    return refresh.store(enriched_facts(spark, base_dir), "int_transaction")
+    return refresh.store(enriched_facts(spark, base_dir), "int_transaction", _root(spark, base_dir))
 
 
 # Reports over the enriched facts
 
 
 def missing_data_pct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.missing_data_pct(enriched_facts(spark, base_dir))
+    return reports.missing_data_pct(report_figures(spark, base_dir, measures=["n_transactions"]))
 
 
 def top_price_per_district(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_price_per_district(enriched_facts(spark, base_dir, HOUSES))
+    return reports.top_price_per_district(report_figures(spark, base_dir, HOUSES))
 
 
 def intra_year_variation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.intra_year_variation(enriched_facts(spark, base_dir, HOUSES))
+    spreads = reports.yearly_spread(staged_facts(spark, base_dir, HOUSES), ["refnis"])
+    return reports.intra_year_variation(hierarchy.attach_hierarchy(spreads, flatten_hierarchy(spark, base_dir)))
 
 
 def largest_district_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.largest_district_gap(enriched_facts(spark, base_dir, HOUSES))
+    return reports.largest_district_gap(report_figures(spark, base_dir, HOUSES))
 
 
 def widest_iqr(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.widest_iqr(enriched_facts(spark, base_dir, HOUSES))
+    return reports.widest_iqr(report_figures(spark, base_dir, HOUSES))
 
 
 def sales_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.sales_share(enriched_facts(spark, base_dir, HOUSES))
+    return reports.sales_share(report_figures(spark, base_dir, HOUSES))
 
 
 def top_price_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_price_overall(enriched_facts(spark, base_dir, HOUSES))
+    return reports.top_price_overall(report_figures(spark, base_dir, HOUSES))
 
 
 def yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yearly_trend(stg_transaction_strict(spark, base_dir))
+    return reports.yearly_trend(stage_sales(tables.sales_sheet(spark, base_dir), strict=True, blocks=HOUSES))
 
 
 def missing_data_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,7 +154,7 @@ def missing_pct_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def map_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.map_metrics(enriched_facts(spark, base_dir))
+    return reports.map_metrics(report_figures(spark, base_dir, measures=["n_transactions", "median_price"]))
 
 
 # Geography
@@ -155,6 +168,11 @@ def boundary_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.boundary_centroids(tables.boundary_features(spark, base_dir))
 
 
+def load_boundary_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of GeoJSON files into one row per municipal boundary, ready for maps."""
+    return geo.load_boundaries(tables.feature_collections(spark, folder))
+
+
 def map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.map_layer(map_metrics(spark, base_dir), boundary_centroids(spark, base_dir))
 
@@ -251,7 +269,8 @@ def latest_revision_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 def sql_query(spark: SparkSession, base_dir: str, text: str = DEFAULT_QUERY) -> DataFrame:
     """Run ``text`` over the base tables and marts; it may also name a stored report or a file ending in ``.sql``.
 
-    Stored tables are read as they are; those not stored yet are derived from ``base_dir``.
+    Tables stored from ``base_dir`` are read as they are; those not stored, or stored from another
+    source, are derived from ``base_dir``.
     """
     if text in REPORTS:
         text = stored_query(text)
@@ -265,38 +284,37 @@ def sql_query(spark: SparkSession, base_dir: str, text: str = DEFAULT_QUERY) ->
         "boundary_centroids": boundary_centroids(spark, base_dir),
         **refresh.mart_frames(facts),
     }
-    stored = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
-    return catalog.sql_query(spark, text, {name: df for name, df in views.items() if name not in stored})
+    return catalog.sql_query(spark, text, {name: df for name, df in views.items() if not catalog.is_made_from(spark, name, base_dir)})
 
 
 # Stored tables and streams
 
 
 def run_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.run_etl(spark, tables.sales_sheet(spark, base_dir), tables.area_codes(spark, base_dir))
+    return refresh.run_etl(spark, tables.sales_sheet(spark, base_dir), tables.area_codes(spark, base_dir), _root(spark, base_dir))
 
 
 def quarterly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.quarterly_refresh(spark, tables.sales_sheet(spark, base_dir), tables.area_codes(spark, base_dir))
+    return refresh.quarterly_refresh(spark, tables.sales_sheet(spark, base_dir), tables.area_codes(spark, base_dir), _root(spark, base_dir))
 
 
 def run_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the six numbered reports from their stored queries and keep each as a table."""
-    return refresh.run_analysis(enriched_facts(spark, base_dir))
+    return refresh.run_analysis(enriched_facts(spark, base_dir), _root(spark, base_dir))
 
 
 def marts_missing_pct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_missing_pct", enriched_facts(spark, base_dir))
+    return refresh.store(missing_data_pct(spark, base_dir), "marts_missing_pct", _root(spark, base_dir))
 
 
 def marts_house_avg(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_house_avg", enriched_facts(spark, base_dir, HOUSES))
+    return refresh.store(top_price_per_district(spark, base_dir), "marts_house_avg", _root(spark, base_dir))
 
 
 def marts_house_var(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.build_mart(spark, "marts_house_var", enriched_facts(spark, base_dir, HOUSES))
+    return refresh.store(refresh.variation_mart(intra_year_variation(spark, base_dir)), "marts_house_var", _root(spark, base_dir))
 
 
 def incremental_stage_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the sheet rows that are new since the last run to table ``stg_transaction`` and return it."""
-    return incremental.append_new_rows(tables.sales_sheet(spark, base_dir), catalog.source_tag(base_dir))
+    return incremental.append_new_rows(spark, tables.table_path(base_dir, "sales_sheet"), base_dir)

@@ -61,20 +61,19 @@ def flatten_hierarchy(nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADC
     return with_region.select(*schemas.HIERARCHY_COLUMNS)
 
 
-def enrich_facts(facts: DataFrame, flat: DataFrame) -> DataFrame:
-    """Attach the flattened hierarchy to every staged fact (left join on the code).
+def attach_hierarchy(rows: DataFrame, flat: DataFrame, code: str = "refnis") -> DataFrame:
+    """Add the flattened hierarchy to rows that carry a municipality's code, from then on ``municipality_code``.
 
-    A fact without a municipality node keeps one row with NULL hierarchy
-    columns; a node listed twice doubles its facts.
+    A row without a municipality node stays once, with NULL hierarchy columns; a node
+    listed twice doubles its rows.
     """
-    renamed = facts.select(
-        F.col("refnis").alias("municipality_code"),
-        F.col("municipality").alias("municipality_name_local"),
-        *schemas.STG_TRANSACTION_COLUMNS[2:],
-    )
-    joined = skew_safe_join(renamed, flat.withColumnRenamed("municipality_code", "_node_code"),
-                            "municipality_code", "_node_code", "left")
-    return joined.select(*schemas.INT_TRANSACTION_COLUMNS)
+    nodes = flat.withColumnRenamed("municipality_code", "_node_code")
+    return skew_safe_join(rows.withColumnRenamed(code, "municipality_code"), nodes, "municipality_code", "_node_code", "left").drop("_node_code")
+
+
+def enrich_facts(facts: DataFrame, flat: DataFrame) -> DataFrame:
+    """Attach the flattened hierarchy to every staged fact."""
+    return attach_hierarchy(facts.withColumnRenamed("municipality", "municipality_name_local"), flat).select(*schemas.INT_TRANSACTION_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect): the flattened hierarchy and the enriched

@@ -20,9 +20,15 @@ def filter_reliable(df: DataFrame, min_n: int = 50, property_type: str | None =
     return df.where(cond)
 
 
-def coefficient_of_variation(c: str) -> Column:
-    """Sample standard deviation over the mean; NULL with fewer than two values or a zero mean."""
-    return F.try_divide(F.stddev_samp(c), F.avg(c))
+def coefficient_of_variation(count: str, mean: str, deviation: str) -> Column:
+    """Sample standard deviation over the mean, from parts that were each reduced to count, mean and squared deviations.
+
+    NULL with fewer than two values or a zero mean.
+    """
+    n = F.sum(count)
+    overall = F.try_divide(F.sum(F.col(count) * F.col(mean)), n.cast("double"))
+    squares = F.sum(F.col(deviation) + F.col(count) * F.col(mean) * F.col(mean)) - n * overall * overall
+    return F.when(n > 1, F.try_divide(F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), (n - 1).cast("double"))), overall))
 
 
 def column_completeness(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

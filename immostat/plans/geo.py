@@ -32,21 +32,40 @@ MARKER_FLOOR = 5.0
 MAP_TYPES = ["apartment", "house_all", "house_open", "house_closed"]
 
 
-def boundary_properties(features: DataFrame) -> DataFrame:
-    """One row per feature: its code as trimmed text, its French name and its geometry type.
+def described(features: DataFrame) -> DataFrame:
+    """Add each feature's code as trimmed text, its French name and its geometry type.
 
     A property given as a list contributes its first element; an empty list or
     a missing key gives NULL. A numeric code is written without a fraction.
     """
     props = parse_json_text(F.col("properties"))
     return features.select(
-        "feature_id",
+        "*",
         code_text(first_or_scalar(props, "mun_code")).alias("municipality_code"),
         variant_text(first_or_scalar(props, "mun_name_fr")).alias("municipality_name_fr_geo"),
         geometry_type(parse_json_text(F.col("geometry"))).alias("geometry_type"),
     )
 
 
+def boundary_properties(features: DataFrame) -> DataFrame:
+    """One row per feature: its id, code, French name and geometry type."""
+    return described(features).select("feature_id", "municipality_code", "municipality_name_fr_geo", "geometry_type")
+
+
+def load_boundaries(collected: DataFrame) -> DataFrame:
+    """One row per feature as read from boundary files, with its code, name, geometry type and centroid.
+
+    A feature may occur more than once. Each occurrence is numbered and stored before its
+    centroid is looked up by that number, and the features of a large file are dealt to
+    many tasks there.
+    """
+    numbered = collected.repartition("feature_id").withColumn("occurrence", F.monotonically_increasing_id())
+    numbered = kept(numbered, "boundaries")
+    by_number = numbered.select(F.col("occurrence").alias("feature_id"), "properties", "geometry")
+    centroids = boundary_centroids(by_number).select(F.col("feature_id").alias("occurrence"), "lat", "lon")
+    return described(numbered).join(centroids, "occurrence").drop("occurrence")
+
+
 def boundary_centroids(features: DataFrame) -> DataFrame:
     """One row per feature with the planar area-weighted centroid of its polygons.
 

@@ -1,15 +1,20 @@
-"""Analytical reports over the enriched fact table (``int_transaction``).
+"""Analytical reports over the sales facts and the area hierarchy.
 
 "Reliable houses" are rows with property type ``house_all`` and at least 50
 sales, tested per quarterly row before grouping. Reports group by French
 names, not codes: facts without a matched node form one group with NULL names.
-Every report aggregates first (partial aggregation before the shuffle), and
-windows and joins only ever see the aggregated rows.
+
+Facts are summed per area code before names are attached, and reports add those
+sums up by name. The join thus sees one row per code and property type, however
+many facts there are and however large the code list is; a code listed twice
+doubles its sums, as it would double its facts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immostat import schemas
@@ -29,32 +34,54 @@ MIN_SALES = 50
 HOUSES = "house_all"
 
 
-def missing_data_pct(facts: DataFrame, min_n: int = MIN_SALES) -> DataFrame:
-    """Per property type and district: rows with no count, with too few sales, and their share."""
+# Names that reports group municipalities by.
+NAMES = ("municipality_name_fr", "district_name_fr")
+
+
+def figures(facts: DataFrame, keys: Sequence[str], min_n: int = MIN_SALES) -> DataFrame:
+    """Sums and counts per ``keys`` and property type, from which every report but the variation is made.
+
+    Prices and their spreads are those of rows with at least ``min_n`` sales.
+    """
     n = F.col("n_transactions")
-    agg = facts.groupBy("property_type", F.col("district_name_fr").alias("district")).agg(
-        F.count(F.lit(1)).alias("total_periods"),
-        F.count_if(n.isNull()).cast("bigint").alias("no_data"),
-        F.count_if(n < F.lit(min_n)).cast("bigint").alias("insufficient_data"),
+    price, spread = (F.when(n >= min_n, value) for value in (F.col("median_price"), F.col("price_q3") - F.col("price_q1")))
+    return facts.groupBy(*keys, "property_type").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(n.isNull()).alias("n_unknown"),
+        F.count_if(n < min_n).alias("n_few"),
+        F.count_if(n >= min_n).alias("n_reliable"),
+        F.sum(n).alias("sales"),
+        F.sum(F.when(n >= min_n, n)).alias("reliable_sales"),
+        F.sum(price).alias("price_sum"),
+        F.count(price).alias("n_prices"),
+        F.sum(spread).alias("spread_sum"),
+        F.count(spread).alias("n_spreads"),
     )
-    return agg.select(
-        "property_type",
-        "district",
-        "total_periods",
-        "no_data",
-        "insufficient_data",
-        (F.col("no_data") + F.col("insufficient_data")).alias("missing_count"),
-        round_half_away(
-            percentage(F.col("no_data") + F.col("insufficient_data"), F.col("total_periods")), 2
-        ).alias("missing_percentage"),
+
+
+def _mean(total: str, count: str) -> Column:
+    """The mean of what was summed to ``total``, over all rows of a group."""
+    return F.try_divide(F.sum(total), F.sum(count).cast("double"))
+
+
+def _reliable_houses(sums: DataFrame) -> DataFrame:
+    return sums.where((F.col("property_type") == F.lit(HOUSES)) & (F.col("n_reliable") > 0))
+
+
+def missing_data_pct(sums: DataFrame) -> DataFrame:
+    """Per property type and district: rows with no count, with too few sales, and their share."""
+    agg = sums.groupBy("property_type", F.col("district_name_fr").alias("district")).agg(
+        F.sum("n_rows").alias("total_periods"), F.sum("n_unknown").alias("no_data"), F.sum("n_few").alias("insufficient_data")
     )
+    missing = F.col("no_data") + F.col("insufficient_data")
+    return agg.select("*", missing.alias("missing_count"), round_half_away(percentage(missing, F.col("total_periods")), 2).alias("missing_percentage"))
 
 
-def top_price_per_district(facts: DataFrame, n: int = 3, min_n: int = MIN_SALES) -> DataFrame:
+def top_price_per_district(sums: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` municipalities per district with the highest mean quarterly median house price."""
-    means = filter_reliable(facts, min_n, HOUSES).groupBy(
-        F.col("district_name_fr").alias("district"), "municipality_name_fr"
-    ).agg(F.avg("median_price").alias("avg_median_price"))
+    means = _reliable_houses(sums).groupBy(F.col("district_name_fr").alias("district"), "municipality_name_fr").agg(
+        _mean("price_sum", "n_prices").alias("avg_median_price")
+    )
     ranked = top_n_per_group(means, ["district"], "avg_median_price", ["municipality_name_fr", "district"], n)
     return ranked.select(
         "district",
@@ -64,36 +91,41 @@ def top_price_per_district(facts: DataFrame, n: int = 3, min_n: int = MIN_SALES)
     )
 
 
-def intra_year_variation(facts: DataFrame, min_n: int = MIN_SALES) -> DataFrame:
+def yearly_spread(facts: DataFrame, keys: Sequence[str], min_n: int = MIN_SALES) -> DataFrame:
+    """Number, mean and squared deviations of reliable house prices per ``keys`` and year."""
+    return filter_reliable(facts, min_n, HOUSES).groupBy(*keys, "year").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("median_price").alias("n_prices"),
+        F.avg("median_price").alias("mean_price"),
+        (F.var_pop("median_price") * F.count("median_price")).alias("deviation"),
+    )
+
+
+def intra_year_variation(spreads: DataFrame) -> DataFrame:
     """Within-year coefficient of variation of house prices, averaged over years, in percent.
 
     A municipality-year needs two rows (rows with NULL price count); years
-    whose ratio is NULL (fewer than two prices, zero mean) are left out.
+    whose ratio is NULL (fewer than two prices, zero mean) are left out. Codes that
+    share a name are one municipality: its deviations are theirs and those of their means.
     """
-    keys = ["municipality_name_fr", "district_name_fr"]
-    yearly = filter_reliable(facts, min_n, HOUSES).groupBy(*keys, "year").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        coefficient_of_variation("median_price").alias("_cv"),
+    yearly = spreads.groupBy(*NAMES, "year").agg(
+        F.sum("n_rows").alias("_rows"), coefficient_of_variation("n_prices", "mean_price", "deviation").alias("_cv")
     )
-    kept = yearly.where((F.col("_rows") >= 2) & F.col("_cv").isNotNull())
-    return kept.groupBy(*keys).agg(
+    return yearly.where((F.col("_rows") >= 2) & F.col("_cv").isNotNull()).groupBy(*NAMES).agg(
         round_half_away(F.lit(100.0) * F.avg("_cv"), 2).alias("avg_cv_pct")
     )
 
 
-def largest_district_gap(facts: DataFrame, min_n: int = MIN_SALES) -> DataFrame:
+def largest_district_gap(sums: DataFrame) -> DataFrame:
     """Per district, the municipality whose mean house price is furthest from the district mean.
 
     The district mean is the plain mean of all reliable quarterly medians of the
-    district, carried as a sum and a count from the municipal aggregate, so the
-    facts are scanned and shuffled once. Ties keep several rows.
+    district, carried as a sum and a count. Ties keep several rows.
     """
-    reliable = filter_reliable(facts, min_n, HOUSES).where(F.col("district_name_fr").isNotNull())
+    reliable = _reliable_houses(sums).where(F.col("district_name_fr").isNotNull())
     muni = reliable.groupBy(F.col("district_name_fr").alias("district"), "municipality_name_fr").agg(
-        F.sum("median_price").alias("_sum"), F.count("median_price").alias("_cnt")
+        F.sum("price_sum").alias("_sum"), F.sum("n_prices").alias("_cnt")
     )
-    # District figures come from the municipal aggregate through windows: the
-    # window input is one row per municipality, already reduced map-side.
     in_district = Window.partitionBy("district")
     gaps = muni.select(
         "district",
@@ -113,11 +145,9 @@ def largest_district_gap(facts: DataFrame, min_n: int = MIN_SALES) -> DataFrame:
     )
 
 
-def widest_iqr(facts: DataFrame, k: int = 10, min_n: int = MIN_SALES) -> DataFrame:
+def widest_iqr(sums: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` municipalities with the widest mean interquartile house price range."""
-    spread = filter_reliable(facts, min_n, HOUSES).groupBy("municipality_name_fr", "district_name_fr").agg(
-        round_half_away(F.avg(F.col("price_q3") - F.col("price_q1")), 0).alias("avg_iqr")
-    )
+    spread = _reliable_houses(sums).groupBy(*NAMES).agg(round_half_away(_mean("spread_sum", "n_spreads"), 0).alias("avg_iqr"))
     return top_k(
         spread,
         [desc_nulls_first("avg_iqr"), asc_nulls_last("municipality_name_fr"), asc_nulls_last("district_name_fr")],
@@ -125,16 +155,14 @@ def widest_iqr(facts: DataFrame, k: int = 10, min_n: int = MIN_SALES) -> DataFra
     )
 
 
-def sales_share(facts: DataFrame, n: int = 3) -> DataFrame:
+def sales_share(sums: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` municipalities per district with most house sales, and their share of the district.
 
     No sales threshold. Shares are computed before the rank filter, against the
     district total aggregated from the municipal sums.
     """
-    houses = facts.where((F.col("property_type") == F.lit(HOUSES)) & F.col("district_name_fr").isNotNull())
-    muni = houses.groupBy(F.col("district_name_fr").alias("district"), "municipality_name_fr").agg(
-        F.sum("n_transactions").alias("muni_sales")
-    )
+    houses = sums.where((F.col("property_type") == F.lit(HOUSES)) & F.col("district_name_fr").isNotNull())
+    muni = houses.groupBy(F.col("district_name_fr").alias("district"), "municipality_name_fr").agg(F.sum("sales").alias("muni_sales"))
     totals = muni.withColumn("district_total_sales", F.sum("muni_sales").over(Window.partitionBy("district")))
     shares = totals.withColumn(
         "sales_pct", round_half_away(percentage("muni_sales", "district_total_sales"), 2)
@@ -150,10 +178,10 @@ def sales_share(facts: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def top_price_overall(facts: DataFrame, k: int = 10, min_n: int = MIN_SALES) -> DataFrame:
+def top_price_overall(sums: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most expensive municipalities overall by mean quarterly median house price."""
-    means = filter_reliable(facts, min_n, HOUSES).groupBy("district_name_fr", "municipality_name_fr").agg(
-        round_half_away(F.avg("median_price"), 0).alias("avg_median_price")
+    means = _reliable_houses(sums).groupBy("district_name_fr", "municipality_name_fr").agg(
+        round_half_away(_mean("price_sum", "n_prices"), 0).alias("avg_median_price")
     )
     return top_k(
         means,
@@ -220,16 +248,12 @@ def district_concentration(shares: DataFrame) -> DataFrame:
     return position_in_order(leaders, [F.col("sales_pct").desc_nulls_last(), F.col("district").asc()])
 
 
-def map_metrics(facts: DataFrame, min_n: int = MIN_SALES) -> DataFrame:
+def map_metrics(sums: DataFrame) -> DataFrame:
     """Unrounded mean price and total sales per municipality and property type (50+ sales rows)."""
-    return filter_reliable(facts, min_n, None).groupBy(
-        "municipality_name_fr", "municipality_code", F.col("district_name_fr").alias("district"), "property_type"
-    ).agg(
-        F.avg("median_price").alias("avg_median_price"),
-        F.sum("n_transactions").cast("bigint").alias("n_transactions"),
-    ).select(
-        "municipality_name_fr", "municipality_code", "district", "avg_median_price", "n_transactions", "property_type"
-    )
+    keys = ["municipality_name_fr", "municipality_code", F.col("district_name_fr").alias("district"), "property_type"]
+    return sums.where("n_reliable > 0").groupBy(*keys).agg(
+        _mean("price_sum", "n_prices").alias("avg_median_price"), F.sum("reliable_sales").alias("n_transactions")
+    ).select("municipality_name_fr", "municipality_code", "district", "avg_median_price", "n_transactions", "property_type")
 
 
 def missing_pct_box_stats(missing: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ without a shuffle and scale with the number of input files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,11 @@ from immostat.functions.exprs import parse_double, parse_long, strip_blank_to_nu
 from immostat.sources.sheets import cell, sheet_body
 
 
-def _block_cells(label: str, start: int) -> list:
-    """One property-type block of a sheet row: its label and four parsed measures."""
-    return [
-        F.lit(label),
-        parse_long(cell(start)),
-        parse_double(cell(start + 1)),
-        parse_double(cell(start + 2)),
-        parse_double(cell(start + 3)),
-    ]
+def _block_cells(label: str, start: int, measures: Sequence[str]) -> list:
+    """One property-type block of a sheet row: its label and four measures, parsed if named in ``measures``, else NULL."""
+    parsed = [parse_long(cell(start)), *(parse_double(cell(start + k)) for k in (1, 2, 3))]
+    types = ("bigint", "double", "double", "double")
+    return [F.lit(label), *(c if name in measures else F.lit(None).cast(kind) for name, c, kind in zip(schemas.BLOCK_MEASURES, parsed, types))]
 
 
 def stage_sales(
@@ -33,6 +31,7 @@ def stage_sales(
     sheet: str = schemas.DATA_SHEET,
     skip_rows: int = schemas.HEADER_ROWS,
     blocks=schemas.PROPERTY_BLOCKS,
+    measures: Sequence[str] = schemas.BLOCK_MEASURES,
 ) -> DataFrame:
     """Unpivot the wide sales sheet into one row per municipality, quarter and property type.
 
@@ -41,6 +40,7 @@ def stage_sales(
     rather than a union of one scan per block. Rows whose code does not parse
     are dropped: that removes header and footnote rows. With ``strict`` the
     quarter is stripped and rows without a year or quarter are dropped too.
+    Only the cells of ``blocks`` and ``measures`` are read; other measures are NULL.
     ``keep_source`` appends ``source_file``, ``keep`` any other column of the sheet.
     """
     kept = ["source_file"] if keep_source else [keep] if keep else []
@@ -50,7 +50,7 @@ def stage_sales(
         strip_blank_to_null(cell(1)).alias("municipality"),
         parse_long(cell(2)).alias("year"),
         (strip_blank_to_null(cell(3)) if strict else cell(3)).alias("quarter"),
-        *[c for label, start in blocks for c in _block_cells(label, start)],
+        *[c for label, start in blocks for c in _block_cells(label, start, measures)],
         *kept,
     ).toDF(
         "refnis", "municipality", "year", "quarter",

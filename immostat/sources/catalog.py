@@ -38,6 +38,24 @@ def source_tag(source: str) -> str:
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
 
 
+def source_root(spark: SparkSession, source: str) -> str:
+    """Folder for the tables made from one source, so that a table's location tells where its rows came from."""
+    return f"{storage_root(spark)}/sources/{source_tag(source)}"
+
+
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """Where the files of a stored table are, or None if there is no such table."""
+    if name not in {t.name for t in spark.catalog.listTables() if not t.isTemporary}:
+        return None
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(f'{spark.catalog.currentDatabase()}.{name}')}").where("col_name = 'Location'").first()
+    return found["data_type"] if found else None
+
+
+def is_made_from(spark: SparkSession, name: str, source: str) -> bool:
+    """Whether table ``name`` is stored and holds what was made from ``source``."""
+    return f"/sources/{source_tag(source)}/" in (location_of(spark, name) or "")
+
+
 def kept(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
@@ -54,11 +72,12 @@ def _quote(name: str) -> str:
 
 
 def replace_table(
-    df: DataFrame, name: str, root: str | None = None, partition_by: list[str] | None = None, file_format: str = "parquet"
+    df: DataFrame, name: str, root: str | None = None, partition_by: list[str] | None = None, file_format: str = "parquet", unlisted: str | None = None
 ) -> int:
     """Write ``df`` as a new version of table ``name`` and switch the table to it in one step.
 
-    Rows are counted while they are written (no second pass). Returns the count.
+    Rows are counted while they are written (no second pass). The column ``unlisted`` is
+    in the files, but not in the table. Returns the count.
     """
     spark = df.sparkSession
     base = (root or storage_root(spark)).rstrip("/")
@@ -70,7 +89,7 @@ def replace_table(
     writer.format(file_format).save(location)
     rows = int(counter.get["rows"])
 
-    point_table(spark, name, location, df.schema, partition_by, file_format)
+    point_table(spark, name, location, df.drop(unlisted).schema if unlisted else df.schema, partition_by, file_format)
     return rows
 
 

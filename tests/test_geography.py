@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import tempfile
 
 import pytest
 
@@ -124,3 +126,29 @@ def test_map_layer_joins_metrics_to_centroids(spark, data_root, dataset):
     ]
     got = [tuple(x) for x in jobs.map_layer(spark, base).collect()]
     assert_same_rows(got, expected, rel=1e-7)
+
+
+def test_boundary_files_of_any_shape(spark):
+    """Features spread over files, an empty collection, a repeated feature, other members and odd line breaks; made up for the test."""
+    square = {"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]}
+    feature = lambda k, **props: {"type": "Feature", "id": k, "properties": props, "geometry": square, "bbox": [0, 0, 2, 2]}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/more")
+    files = {
+        "a.geojson": json.dumps({"type": "FeatureCollection", "features": [feature(1, mun_code=["11"], mun_name_fr="A"), feature(2, mun_code=12.0)]}, indent=3),
+        "more/b.json": json.dumps({"features": [feature(1, mun_code=["11"], mun_name_fr="A"), feature(None)], "name": "x", "type": "FeatureCollection"}),
+        "c.geojson": '{"type": "FeatureCollection", "features": []}', "d.geojson": '{"type": "FeatureCollection"}',
+        "e.geojson": '{"features": [{"type": "Feature", "id": 5,\n"properties": null, "geometry": null}]}',
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+    got = jobs.load_boundary_files(spark, folder)
+    assert got.columns == ["feature_id", "properties", "geometry", "municipality_code", "municipality_name_fr_geo", "geometry_type", "lat", "lon"]
+    rows = sorted(((r.feature_id or 0, *r[3:]) for r in got.collect()), key=str)
+    placed = ("Polygon", 1.0, 1.0)
+    assert rows == [(0, None, None, *placed), (1, "11", "A", *placed), (1, "11", "A", *placed), (2, "12", None, *placed), (5, None, None, None, None, None)]
+    with open(f"{folder}/broken.geojson", "w") as file:
+        file.write('{"features": [')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        jobs.load_boundary_files(spark, folder)

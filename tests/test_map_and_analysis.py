@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from comparison import assert_same_rows, duck
 from immostat import jobs
 from immostat.functions.exprs import round_half_away
-from immostat.operators.hierarchy import enrich_facts, flatten_hierarchy
+from immostat.operators.hierarchy import attach_hierarchy, enrich_facts, flatten_hierarchy
 from immostat.operators.ranking import position_in_order
 from immostat.plans import deliveries, geo, reports
 from immostat.queries import REPORTS
@@ -88,7 +90,7 @@ def worked_case(spark):
         "refnis long, municipality string, year long, quarter string, property_type string, n_transactions long, "
         "median_price double, price_q1 double, price_q3 double",
     )
-    return enrich_facts(staged, flatten_hierarchy(code_list)).cache()
+    return staged.cache(), flatten_hierarchy(code_list).cache()
 
 
 WORKED_RESULTS = {
@@ -110,7 +112,30 @@ WORKED_RESULTS = {
 
 @pytest.mark.parametrize("report", WORKED_RESULTS)
 def test_reports_on_a_worked_case(worked_case, report):
-    assert_same_rows(rows(getattr(reports, report)(worked_case)), WORKED_RESULTS[report])
+    """Sums may be made per code before names are attached, or per name afterwards."""
+    staged, flat = worked_case
+    make = {"yearly_trend": lambda facts, _: facts, "intra_year_variation": reports.yearly_spread}.get(report, reports.figures)
+    for given in (attach_hierarchy(make(staged, ["refnis"]), flat) if report != "yearly_trend" else staged, make(enrich_facts(staged, flat), reports.NAMES)):
+        assert_same_rows(rows(getattr(reports, report)(given)), WORKED_RESULTS[report])
+
+
+def test_codes_of_one_name_vary_together(spark):
+    """The variation of a municipality with two codes is that of all its prices."""
+    facts = [(code, 2020, "house_all", 60, price) for code, price in ((1, 100.0), (1, 140.0), (1, 90.0), (2, 300.0), (2, 310.0), (3, 50.0))]
+    staged = spark.createDataFrame(facts, "refnis long, year long, property_type string, n_transactions long, median_price double")
+    spreads = reports.yearly_spread(staged, ["refnis"]).selectExpr("*", "'X' AS municipality_name_fr", "'D' AS district_name_fr")
+    prices = [f[4] for f in facts]
+    assert rows(reports.intra_year_variation(spreads)) == [("X", "D", round(100 * statistics.stdev(prices) / statistics.mean(prices), 2))]
+
+
+def test_reports_read_and_join_no_more_than_they_need(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    plans = {job: getattr(jobs, job)(spark, base)._jdf.queryExecution().toString() for job in ("missing_data_pct", "missing_pct_box_stats", "yearly_trend", "top_price_per_district")}
+    read = {job: set(re.findall(r"c\d\d", "".join(re.findall("ReadSchema: struct<[^>]*c\\d\\d:[^>]*>", plan)))) for job, plan in plans.items()}
+    assert read["missing_data_pct"] == read["missing_pct_box_stats"] == {"c00", "c05", "c10", "c15", "c20"}
+    assert read["yearly_trend"] == {"c00", "c02", "c03", "c05", "c06"} and read["top_price_per_district"] == {"c00", "c05", "c06"}
+    joined = plans["top_price_per_district"].split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].split("Join LeftOuter")[1]
+    assert "Aggregate [refnis" in joined
 
 
 def test_positions_run_on_across_ranges(spark):

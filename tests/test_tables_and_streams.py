@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,8 +16,8 @@ from immostat.plans import reports, staging
 from immostat.plans.refresh import quarterly_refresh
 from immostat.operators.stats import present_categories
 from immostat.sources import tables
-from immostat.sources.catalog import replace_table
-from immostat.streaming.incremental import append_new_rows, start_incremental_staging
+from immostat.sources.catalog import location_of, replace_table
+from immostat.streaming.incremental import append_new_rows, append_rows, start_incremental_staging
 
 
 def test_quarterly_refresh_writes_six_tables_and_reruns_the_same(spark, data_root):
@@ -63,15 +63,13 @@ def test_sql_query_reads_views_without_shadowing_tables(spark, data_root):
     assert jobs.sql_query(spark, base, path).first()["n"] == expected
 
 
-def test_new_rows_of_a_growing_sheet_are_appended_once(spark, data_root):
-    base = f"{data_root}/odd"
-    sheet, tag = tables.sales_sheet(spark, base), f"grows-{uuid.uuid4().hex}"
-    append_new_rows(sheet.where("sheet_row_id % 3 = 0"), tag, "staged_growing")
-    append_new_rows(sheet.where("sheet_row_id % 3 < 2"), tag, "staged_growing")
-    append_new_rows(sheet, tag, "staged_growing")
-    append_new_rows(sheet, tag, "staged_growing")
-    expected = duck(base).sql(staging.STG_TRANSACTION_SQL).fetchall()
-    assert_same_rows([tuple(r) for r in spark.table("staged_growing").collect()], expected)
+def test_sql_query_answers_from_its_own_source(spark, data_root):
+    """A table stored from one folder doesn't answer for another."""
+    for stored, asked in (("sf0.001", "odd"), ("odd", "sf0.001")):
+        jobs.stg_refnis(spark, f"{data_root}/{stored}")
+        for base in (f"{data_root}/{asked}", f"{data_root}/{stored}"):
+            expected = duck(base).sql("SELECT count(*) FROM area_codes").fetchall()[0][0]
+            assert jobs.sql_query(spark, base, "SELECT count(*) AS n FROM stg_refnis").first()["n"] == expected
 
 
 def test_replaced_table_takes_new_columns_and_partitions(spark):
@@ -110,26 +108,53 @@ def test_present_categories_keep_the_preferred_order(spark):
     assert present_categories(df, "kind", ["c", "b", "a"]) == ["b", "a"]
 
 
-def test_incremental_staging_survives_restarts_and_split_files(spark, data_root):
+def _run(spark, files: str, name: str) -> int:
+    """Run the stream once; returns how many sheet rows it took, each of which it reads for its id and for staging."""
+    query = start_incremental_staging(spark, files, files, name, files_per_batch=1)
+    query.awaitTermination()
+    spark.catalog.refreshTable(name)
+    return sum(p["numInputRows"] for p in query.recentProgress) // 2
+
+
+def test_incremental_staging_reads_new_and_changed_files_only(spark, data_root):
     base = f"{data_root}/odd"
     table = pq.read_table(tables.table_path(base, "sales_sheet"))
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    source = f"{work}/incoming"
-    os.makedirs(source)
-    # Rows of one workbook arrive in several files, in two deliveries, with a restart between them.
+    files = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/incoming"
+    os.makedirs(files)
+    # Rows of one workbook arrive in several files.
     n = table.num_rows
-    cuts = [0, n // 5, n // 2, (3 * n) // 4, n]
-    parts = [table.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:])]
-    for i, part in enumerate(parts[:2]):
-        pq.write_table(part, f"{source}/part-{i}.parquet")
-    sink, progress = f"{work}/table", f"{work}/progress"
-    start_incremental_staging(spark, source, "*.parquet", sink, progress, files_per_batch=1).awaitTermination()
-    for i, part in enumerate(parts[2:], start=2):
-        pq.write_table(part, f"{source}/part-{i}.parquet")
-    start_incremental_staging(spark, source, "*.parquet", sink, progress, files_per_batch=1).awaitTermination()
-    start_incremental_staging(spark, source, "*.parquet", sink, progress, files_per_batch=1).awaitTermination()
-    got = [tuple(r) for r in spark.read.parquet(sink).collect()]
-    assert_same_rows(got, duck(base).sql(staging.STG_TRANSACTION_SQL).fetchall())
+    cuts = [0, n // 5, n // 2, n]
+    expected = duck(base).sql(staging.STG_TRANSACTION_SQL).fetchall()
+    for i in range(2):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), f"{files}/part-{i}.parquet")
+    assert _run(spark, files, "staged_growing") == cuts[2]
+    pq.write_table(table.slice(cuts[2]), f"{files}/part-2.parquet")
+    assert _run(spark, files, "staged_growing") == n - cuts[2]
+    assert _run(spark, files, "staged_growing") == 0
+    assert_same_rows([tuple(r) for r in spark.table("staged_growing").collect()], expected)
+
+    # The last of two files grows.
+    grown = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/incoming"
+    os.makedirs(grown)
+    for end in (cuts[2], n, n):
+        pq.write_table(table.slice(0, cuts[1]), f"{grown}/part-0.parquet")
+        pq.write_table(table.slice(cuts[1], end - cuts[1]), f"{grown}/part-1.parquet")
+        rows = append_new_rows(spark, grown, grown, "staged_grown").collect()
+        time.sleep(0.01)
+    assert_same_rows([tuple(r) for r in rows], expected)
+
+
+def test_incremental_staging_continues_a_stored_table(spark, data_root):
+    """After a full refresh the stream adds nothing, and what stands in a batch that is repeated stays single."""
+    base = f"{data_root}/odd"
+    expected = duck(base).sql(staging.STG_TRANSACTION_SQL).fetchall()
+    jobs.stg_transaction(spark, f"{data_root}/sf0.001")
+    for job in (jobs.incremental_stage_sales, jobs.stg_transaction, jobs.incremental_stage_sales, jobs.incremental_stage_sales):
+        assert_same_rows([tuple(r) for r in job(spark, base).collect()], expected)
+    location = location_of(spark, "stg_transaction")
+    append_rows(tables.sales_sheet(spark, base).where("sheet_row_id % 2 = 0"), location)
+    spark.catalog.refreshTable("stg_transaction")
+    assert spark.table("stg_transaction").count() == len(expected)
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
