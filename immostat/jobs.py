@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from immostat import schemas
 from immostat.operators import hierarchy, paths, ranking, revisions
-from immostat.plans import areas, deliveries, geo, profiles, refresh, reports
+from immostat.plans import areas, deliveries, estimates, geo, market, neighbours, profiles, refresh, reports
 from immostat.plans.staging import stage_area_codes, stage_sales
 from immostat.queries import REPORTS, stored_query
 from immostat.sources import catalog, tables
@@ -185,17 +185,39 @@ def publish_map(spark: SparkSession, base_dir: str) -> DataFrame:
 # Figures per area and over deliveries
 
 
+def latest_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The facts of the latest delivered file for each municipality, quarter and property type."""
+    staged = stage_sales(tables.sales_sheet(spark, base_dir), keep_source=True)
+    return revisions.latest_revision(staged, tables.publications(spark, base_dir), FACT_KEY)
+
+
 def area_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly sales and prices of every area, from the latest revision of each figure."""
-    staged = stage_sales(tables.sales_sheet(spark, base_dir), keep_source=True)
-    facts = revisions.latest_revision(staged, tables.publications(spark, base_dir), FACT_KEY)
-    return areas.area_totals(facts, staged_nodes(spark, base_dir), area_ancestor_paths(spark, base_dir))
+    return areas.area_totals(latest_facts(spark, base_dir), staged_nodes(spark, base_dir), area_ancestor_paths(spark, base_dir))
 
 
 def price_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return areas.price_evolution(area_totals(spark, base_dir))
 
 
+def price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.price_index(latest_facts(spark, base_dir), area_ancestor_paths(spark, base_dir))
+
+
+def market_phases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.market_phases(price_index(spark, base_dir))
+
+
+def nearby_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    sums = reports.figures(staged_facts(spark, base_dir, measures=["n_transactions", "median_price"]), ["refnis"])
+    return neighbours.nearby_prices(sums, boundary_centroids(spark, base_dir))
+
+
+def fill_missing_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current facts with a price in every row: the published one, or an estimate."""
+    return estimates.fill_missing_prices(latest_facts(spark, base_dir))
+
+
 def check_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report on every delivered workbook, and store the cells that staging would lose as table ``lost_cells``."""
     cells = tables.sales_sheet(spark, base_dir)

@@ -69,7 +69,7 @@ def price_evolution(totals: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the raw tables; tests compare the Spark plans with it.
-_AREA_TOTALS_CTES = f"""WITH RECURSIVE {STAGED_SALES_SOURCE_CTE}, {STAGED_CODES_CTE},
+AREA_TOTALS_CTES = f"""WITH RECURSIVE {STAGED_SALES_SOURCE_CTE}, {STAGED_CODES_CTE},
 latest AS (
   SELECT DISTINCT * EXCLUDE (place) FROM (
     SELECT s.*, rank() OVER (PARTITION BY refnis, municipality, year, quarter, property_type
@@ -90,9 +90,9 @@ area_totals AS (
   FROM latest f LEFT JOIN above a ON a.refnis = f.refnis LEFT JOIN links n ON n.refnis = a.area
   GROUP BY ALL
 )"""
-AREA_TOTALS_SQL = f"{_AREA_TOTALS_CTES} SELECT * FROM area_totals"
+AREA_TOTALS_SQL = f"{AREA_TOTALS_CTES} SELECT * FROM area_totals"
 
-PRICE_EVOLUTION_SQL = f"""{_AREA_TOTALS_CTES},
+PRICE_EVOLUTION_SQL = f"""{AREA_TOTALS_CTES},
 priced AS (
   SELECT *, CASE WHEN total_transactions IS NOT NULL THEN avg_median_price END AS sold_price, total_transactions / n_facts AS sales
   FROM area_totals WHERE area_code IS NOT NULL AND year IS NOT NULL AND avg_median_price IS NOT NULL
