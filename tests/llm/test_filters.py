@@ -100,6 +100,19 @@ def test_templates_learn_from_labels(spark):
     assert url_templates.judge(pages.limit(0), RULES).count() == 0
 
 
+def test_labels_of_one_branch_decide_its_siblings(spark):
+    """What is known of two users holds for a third; a host where little is known stays allowed."""
+    urls = [f"http://site.org/user/{name}/{kind}/{k}" for name in ("anna", "ben", "eve") for kind in ("photos", "texts") for k in range(20)]
+    urls += [f"http://big.org/{part}/{k}" for part in ("a", "b", "c", "d") for k in range(20)] + ["http://site.org" + "/x" * 500, "http://site.org", None]
+    pages = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
+    labels = [(u, int("photos" in u)) for u in urls[:-3] if "/ben/" not in u and "big" not in u]
+    labels += [(u, 1) for u in urls if u and "big.org/a/" in u] + [(None, 1), (urls[0], None), ("http://nowhere.org/1", 1)]
+    rows = url_templates.judge(pages, [], labels=spark.createDataFrame(labels, "url string, blocked int")).orderBy("page_id").collect()
+    assert [r.page_id for r in rows] == list(range(len(urls)))
+    blocked = {u for r, u in zip(rows, urls) if r.verdict == "block"}
+    assert blocked == {u for u in urls if u and ("photos" in u or "big.org/a/" in u)}
+
+
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
 
