@@ -88,11 +88,11 @@ def _next_level(rows: DataFrame) -> DataFrame:
 
 
 def templates(addresses: DataFrame) -> DataFrame:
-    """Templates of all paths: rows (host, plain, template, share) from rows (host, plain, blocked), where ``blocked`` may be NULL.
+    """Templates of all paths: rows (host, plain, template, share) from rows (host, plain, blocked, is_page), where ``blocked`` may be NULL.
 
-    ``plain`` is a path with ``*`` for every number.
+    ``plain`` is a path with ``*`` for every number. Labels may be of addresses that are pages as well, so pages alone make the size.
     """
-    paths = addresses.groupBy("host", "plain").agg(F.count(F.lit(1)).alias("size"), F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+    paths = addresses.groupBy("host", "plain").agg(F.greatest(F.count_if("is_page"), F.count("blocked")).alias("size"), F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     parts = F.split("plain", "/")
     deep = F.concat(F.slice(parts, 2, LEVELS - 1), F.array(F.array_join(F.slice(parts, LEVELS + 1, F.size(parts)), "/")))
     rest = F.when(F.size(parts) > LEVELS + 1, deep).otherwise(F.slice(parts, 2, LEVELS))
@@ -122,10 +122,10 @@ def judge(
         return split.withColumn("plain", F.regexp_replace("path", "[0-9]+", "*"))
 
     own = parted(pages, url_column, F.col(id_column).alias("id")).withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    known = own.select("host", "plain", (F.col("fit.verdict") == "block").cast("int").alias("blocked"))
+    known = own.select("host", "plain", (F.col("fit.verdict") == "block").cast("int").alias("blocked"), F.lit(True).alias("is_page"))
     if labels is not None:
         labelled = labels.where("url IS NOT NULL AND blocked IS NOT NULL")
-        known = known.union(parted(labelled, "url", F.col("blocked").cast("int").alias("blocked")).select("host", "plain", "blocked"))
+        known = known.union(parted(labelled, "url", F.col("blocked").cast("int").alias("blocked")).select("host", "plain", "blocked", F.lit(False)))
     learned = F.when(F.col("share") >= BLOCK_SHARE, "block").otherwise("allow")
     return own.join(_small(templates(known)), ["host", "plain"]).select(
         F.col("id").alias(id_column), "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", learned).alias("verdict"), "template", F.col("share").alias("blocked_share")
