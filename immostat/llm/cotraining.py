@@ -3,13 +3,16 @@
 One view is the text's content: how often each kind of three neighbouring characters and
 each (hashed) word occurs, and in steps, which tell junk from clean text at any length, how
 many characters of each kind and how many repetitions there are to a word. The other is the page's metadata: language, source and length.
-Each view has a logistic model of its own. Round by round, each model labels the
-unlabelled documents it is surest of for the other to learn from. In the end a held-out
+Each view has a logistic model of its own, fitted to the labelled documents. Round by round,
+each model then labels all other documents that it is sure of, for the other to learn from.
+These are too many to be fetched: executors average those that the learning view itself
+scores alike, and the few averages stand for them, whatever the size of the corpus. In the end a held-out
 part of the true labels calibrates both scores and weighs them against each other, so a
 view that knows nothing counts for nothing.
 
 Toxicity is learned in the same way from labels of its own. A single word can decide it in
-a long text, so there the text view also sees which telling words are present at all.
+a long text, so there the text view also sees which telling words are present at all, and
+which beginnings of words, since many forms share one.
 """
 
 from __future__ import annotations
@@ -24,13 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from immostat.llm.text import slices, utf8, word_table, words
+from immostat.llm.text import mix, slices, stored, utf8, word_table, words
 
 METADATA = ("lang", "source", "n_chars")
 MAX_LABELLED = 3000
-MAX_UNLABELLED = 3000
-ROUNDS = 4
-SHARE_PER_ROUND = 0.05
+ROUNDS = 2
+#: A view is sure of a document if its logit is this far from that of the labels' share. All sure documents together weigh half as much as the labelled ones.
+SURE, SURE_WEIGHT = 2.0, 0.5
+#: Probability from which a document counts as toxic: to miss one costs more than to lose a clean one.
+TOXIC_FROM = 0.25
+#: Groups of sure documents by the learning view's own score, for each label.
+GROUPS = 12
 
 #: Kinds of characters: each string is one kind; 0 is white space but for line ends, 1 is everything beyond ASCII.
 KINDS = ("\n", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".", ",", "'\"", "!?", "-_=", "|/\\", "#$%&*@^~+", "()[]{}<>", ":;`")
@@ -46,7 +53,9 @@ FEATURES = FIRST_STEP + PER_WORD * (len(STEPS) + 1)
 SMOOTHING = 20
 METADATA_SLOTS = 256
 #: Telling words: how many at most, in how many documents at least, and by how many standard deviations their labels differ from the rest.
-TELLING, TELLING_DOCS, TELLING_DEVIATIONS = 500, 5, 7
+TELLING, TELLING_DOCS, TELLING_DEVIATIONS = 500, 5, 5
+#: So many bytes make the beginning of a word.
+BEGINNING = 6
 PLAIN_WORDS = word_table(bytes(k for k in range(128) if not chr(k).isalnum()))
 #: Shares are divided by so many times their spread and steps by a constant: steps hold for texts of any length, so they count for more.
 SPREADS, STEP_SCALE = 3, 0.3
@@ -85,13 +94,22 @@ def _content(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndarr
     return frequencies, steps
 
 
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, of their beginnings, and the first word of each text (total last)."""
+    hashes, first, starts = words(data, offsets, PLAIN_WORDS)
+    begin = np.zeros(len(data), np.int64)
+    begin[starts] = starts
+    begun = np.where(np.arange(len(data)) - np.maximum.accumulate(begin) < BEGINNING, data, np.uint8(ord(" ")))
+    return hashes, mix(words(begun, offsets, PLAIN_WORDS)[0]), first
+
+
 def _telling_words(texts: DataFrame, text_column: str) -> np.ndarray:
-    """Sorted hashes of the words whose presence goes most clearly with one of the labels in ``_label``."""
+    """Sorted hashes of the words and beginnings whose presence goes most clearly with one of the labels in ``_label``."""
 
     def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
-            hashes, first, _ = words(*utf8(batch.column(text_column)), PLAIN_WORDS)
-            own = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+            hashes, beginnings, first = _terms(*utf8(batch.column(text_column)))
+            own = [np.unique([hashes[a:b], beginnings[a:b]]) for a, b in zip(first[:-1], first[1:])]
             labels = np.repeat(batch.column("_label").to_numpy(), [len(found) for found in own])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64)), pa.array(labels)], ["word", "label"])
 
@@ -109,10 +127,13 @@ def _present(data: np.ndarray, offsets: np.ndarray, telling: np.ndarray) -> tupl
     """Which texts have which telling words: numbers of both, each pair once, in order."""
     if not len(telling):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes, first, _ = words(data, offsets, PLAIN_WORDS)
-    place = np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)
-    hit = np.flatnonzero(telling[place] == hashes)
-    return np.divmod(np.unique((np.searchsorted(first, hit, side="right") - 1) * len(telling) + place[hit]), len(telling))
+    found = []
+    *terms, first = _terms(data, offsets)
+    for hashes in terms:
+        place = np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)
+        hit = np.flatnonzero(telling[place] == hashes)
+        found.append((np.searchsorted(first, hit, side="right") - 1) * len(telling) + place[hit])
+    return np.divmod(np.unique(np.concatenate(found)), len(telling))
 
 
 def _metadata(batch: pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
@@ -129,13 +150,14 @@ def _metadata(batch: pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
     return slots
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 150) -> np.ndarray:
-    """Weights (bias last) of a logistic model by accelerated gradient descent."""
-    x, weight = x.astype(np.float32), np.float32(1 / len(y))
+def _fit(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 150, weight: np.ndarray | None = None) -> np.ndarray:
+    """Weights (bias last) of a logistic model by accelerated gradient descent; ``weight`` is that of each row."""
+    weight = np.ones(len(y)) if weight is None else weight
+    x, weight = x.astype(np.float32, copy=False), (weight / weight.sum()).astype(np.float32)
     w, ahead, momentum = np.zeros(x.shape[1] + 1, np.float32), np.zeros(x.shape[1] + 1, np.float32), 1.0
-    rate = np.float32(4 / (_largest_eigenvalue(x) / len(y) + 1 + penalty))
+    rate = np.float32(4 / (_largest_eigenvalue(x, weight) + 1 + penalty))
     for _ in range(steps):
-        error = weight * (_probability(x @ ahead[:-1] + ahead[-1]) - y)
+        error = weight * (_probability(x @ ahead[:-1] + ahead[-1]) - y).astype(np.float32)
         gradient = np.append(error @ x + np.float32(penalty) * ahead[:-1], error.sum())
         new = ahead - rate * gradient
         faster = (1 + (1 + 4 * momentum**2) ** 0.5) / 2
@@ -143,11 +165,11 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 150) -> np.n
     return w
 
 
-def _largest_eigenvalue(x: np.ndarray) -> float:
-    """Of x'x, by power iteration, with a margin: it bounds the step that is safe."""
+def _largest_eigenvalue(x: np.ndarray, weight: np.ndarray) -> float:
+    """Of the weighted x'x, by power iteration, with a margin: it bounds the step that is safe."""
     v = np.ones(x.shape[1], np.float32)
     for _ in range(12):
-        v = (x @ (v / (np.linalg.norm(v) + 1e-12))) @ x
+        v = (weight * (x @ (v / (np.linalg.norm(v) + 1e-12)))) @ x
     return 1.2 * float(np.linalg.norm(v))
 
 
@@ -166,6 +188,7 @@ class CoTrainedModel:
     mixture: np.ndarray
     metadata_columns: tuple[str, ...]
     telling: np.ndarray
+    usual: float
 
     def logits(self, batch: pa.RecordBatch, text_column: str) -> tuple[np.ndarray, np.ndarray]:
         """The scores of both views before calibration."""
@@ -186,15 +209,16 @@ class CoTrainedModel:
         return _probability(content), _probability(metadata), _probability(both)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, id_column: str, label_column: str, columns: tuple[str, ...], text_column: str, max_labelled: int, max_unlabelled: int, by_word: bool) -> tuple:
-    """Bounded samples by hash order: content features, metadata slots, labels (-1: unlabelled) and the telling words."""
-    order = F.xxhash64(id_column, F.lit("sample"))
+def _labelled(docs: DataFrame, labels: DataFrame, id_column: str, label_column: str, max_labelled: int) -> DataFrame:
+    """Ids and labels of up to ``max_labelled`` documents, chosen by a hash of their id."""
     known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(id_column, F.col(label_column).cast("int").alias("_label"))
-    labelled = docs.select(id_column).join(known, id_column).orderBy(order, id_column).limit(max_labelled)
-    free = docs.select(id_column).join(known.select(id_column), id_column, "left_anti").orderBy(order, id_column).limit(max_unlabelled)
-    chosen = labelled.union(free.select(id_column, F.lit(-1))).dropDuplicates([id_column])
+    chosen = docs.select(id_column).join(known, id_column).orderBy(F.xxhash64(id_column, F.lit("sample")), id_column).limit(max_labelled)
+    return stored(docs.sparkSession, chosen.dropDuplicates([id_column]), "labelled")
+
 
-    texts = docs.select(id_column, text_column, *columns).join(F.broadcast(chosen), id_column).dropDuplicates([id_column])
+def _examples(docs: DataFrame, labelled: DataFrame, id_column: str, columns: tuple[str, ...], text_column: str, by_word: bool) -> tuple:
+    """Content features, metadata slots and labels of the labelled documents, and the telling words."""
+    texts = docs.select(id_column, text_column, *columns).join(F.broadcast(labelled), id_column).dropDuplicates([id_column])
     telling = _telling_words(texts, text_column) if by_word else np.zeros(0, np.uint64)
 
     def feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,56 +249,154 @@ def _sample(docs: DataFrame, labels: DataFrame, id_column: str, label_column: st
     return content, metadata, rows["label"].to_numpy(np.int64), telling
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, label_column: str = "quality", id_column: str = "doc_id", text_column: str = "text",
-    metadata_columns: tuple[str, ...] = METADATA, max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED, rounds: int = ROUNDS,
-    by_word: bool = False,
-) -> CoTrainedModel:
-    """Co-train on at most ``max_labelled`` labelled and ``max_unlabelled`` other documents, chosen by a hash of their id.
-
-    Labels are 1 (good) or 0; rows with a NULL id or label are passed over. Without labels
-    of both kinds there is nothing to learn: the model then gives every document 1. With
-    ``by_word`` the text view also sees which telling words are present.
+def _groups(teacher: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The group of each document that the teaching view is sure of, by its label and the learning view's own score; else -1."""
+    place = np.clip(np.floor(own) + GROUPS // 2, 0, GROUPS - 1).astype(np.int64)
+    return np.where(np.abs(teacher) >= SURE, place + GROUPS * (teacher > 0), -1)
+
+
+def _sure_sums(batch: pa.RecordBatch, model: CoTrainedModel, text_column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Feature sums of the documents that one view is sure of, for the other to learn from: (group, feature), their number last."""
+    data, offsets = utf8(batch.column(text_column))
+    content, metadata = model.logits(batch, text_column)
+    n_features = len(model.content)
+    sums = np.zeros((2 * GROUPS, n_features + 1))
+    group = _groups(metadata - model.usual, content)
+    sure = np.flatnonzero(group >= 0)
+
+    def add(text: np.ndarray, feature: np.ndarray, share: np.ndarray | None = None) -> None:
+        own = group[text] >= 0
+        slot = group[text[own]] * (n_features + 1) + feature[own]
+        sums.ravel()[:] += np.bincount(slot, None if share is None else share[own], sums.size)
+
+    frequencies, steps = _content(data, offsets)
+    for features, starts in frequencies:
+        counts = np.diff(starts)
+        text = np.repeat(np.arange(batch.num_rows), counts)
+        add(text, features[starts[0] : starts[-1]], (1 / (counts + SMOOTHING))[text])
+    add(np.repeat(np.arange(batch.num_rows), steps.shape[1]), steps.ravel())
+    text, word = _present(data, offsets, model.telling)
+    add(text, FEATURES + word)
+    add(sure, np.full(len(sure), n_features))
+
+    by_metadata = np.zeros((2 * GROUPS, METADATA_SLOTS + 1))
+    group = _groups(content - model.usual, metadata)
+    sure = np.flatnonzero(group >= 0)
+    np.add.at(by_metadata, (group[sure][:, None], _metadata(batch, model.metadata_columns)[sure]), 1)
+    np.add.at(by_metadata, (group[sure], METADATA_SLOTS), 1)
+    return sums, by_metadata
+
+
+def _sure_examples(docs: DataFrame, models: list[CoTrainedModel], text_column: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``_sure_sums`` of all documents, for each model. Every task adds up its own, and few tasks add up theirs."""
+    shared, columns = docs.sparkSession.sparkContext.broadcast(models), models[0].metadata_columns
+
+    def packed(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["part", "sums"])
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in slices(batches, text_column):
+            for k, model in enumerate(shared.value):
+                for view, found in enumerate(_sure_sums(batch, model, text_column)):
+                    sums[2 * k + view] = sums.get(2 * k + view, 0) + found
+        yield packed(sums)
+
+    def total_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, found in zip(batch.column("part").to_pylist(), batch.column("sums")):
+                sums[part] = sums.get(part, 0) + np.frombuffer(found.as_buffer())
+        yield packed(sums)
+
+    schema = "part int, sums binary"
+    totals = docs.select(text_column, *columns).mapInArrow(sum_batches, schema).repartition("part").mapInArrow(total_batches, schema).collect()
+    found = {part: np.frombuffer(sums).reshape(2 * GROUPS, -1) for part, sums in totals}
+    empty = lambda width: np.zeros((2 * GROUPS, width + 1))
+    return [(found.get(2 * k, empty(len(m.content))), found.get(2 * k + 1, empty(METADATA_SLOTS))) for k, m in enumerate(models)]
+
+
+class _Learner:
+    """One label's examples and models while they are co-trained."""
+
+    PENALTY = 1e-2
+
+    def __init__(self, content, metadata, label, telling, columns):
+        self.label, self.telling, self.columns, self.width = label, telling, columns, content.shape[1]
+        self.seen = np.flatnonzero((content > 0).sum(axis=0) >= 3)
+        self.scale = np.where(self.seen < FIRST_STEP, SPREADS * (content[:, self.seen].std(axis=0) + 1e-4), STEP_SCALE).astype(np.float32)
+        self.usual = float(np.log(label.mean() / (1 - label.mean())))
+        self.views = [content[:, self.seen] / self.scale, metadata]
+        self.held_out = np.zeros(len(label), bool)
+        self.held_out[::4] = True
+        if len(set(label[self.held_out])) < 2 or len(set(label[~self.held_out])) < 2:
+            self.held_out[:] = False
+        self.fit(None)
+
+    def fit(self, sure: tuple[np.ndarray, np.ndarray] | None) -> None:
+        """Fit both views to the labelled examples that are not held out, and to averages of sure ones."""
+        used, self.weights = ~self.held_out, []
+        for view, x in enumerate(self.views):
+            x, y, weight = x[used], self.label[used].astype(float), np.ones(used.sum())
+            if sure is not None:
+                counts = sure[view][:, -1]
+                means = (sure[view][:, :-1] / np.maximum(counts, 1)[:, None]).astype(np.float32)
+                means = means[:, self.seen] / self.scale if view == 0 else means
+                given = np.repeat([0.0, 1.0], GROUPS)
+                own = [(given == kind) & (counts > 0) for kind in (0, 1)]
+                for kind, share in ((0, 1 - y.mean()), (1, y.mean())):
+                    if own[kind].any():
+                        x, weight = np.concatenate([x, means[own[kind]]]), np.append(weight, SURE_WEIGHT * used.sum() * share * counts[own[kind]] / counts[own[kind]].sum())
+                y = np.concatenate([y, given[own[0]], given[own[1]]])
+            self.weights.append(_fit(x, y, self.PENALTY, weight=weight))
+
+    def model(self) -> CoTrainedModel:
+        """Both views as they are, calibrated and weighed on the held-out labels."""
+        judged = self.held_out if self.held_out.any() else self.label >= 0
+        logits = np.stack([v[judged] @ w[:-1] + w[-1] for v, w in zip(self.views, self.weights)], axis=1)
+        weights = np.zeros(self.width)
+        weights[self.seen] = self.weights[0][:-1] / self.scale
+        content, metadata = (w.astype(float) for w in self.weights)
+        mixture = _fit(logits, self.label[judged].astype(float), 1e-3, 500).astype(float)
+        return CoTrainedModel(weights, float(content[-1]), metadata[:-1], float(metadata[-1]), mixture, self.columns, self.telling, self.usual)
+
+
+def train_together(
+    docs: DataFrame, labels: list[DataFrame], label_columns: list[str], by_word: list[bool], id_column: str = "doc_id", text_column: str = "text",
+    metadata_columns: tuple[str, ...] = METADATA, max_labelled: int = MAX_LABELLED, rounds: int = ROUNDS,
+) -> list[CoTrainedModel]:
+    """Co-train a model for each kind of label, reading the documents once a round for all of them.
+
+    Each is fitted to at most ``max_labelled`` labelled documents, chosen by a hash of their
+    id, and to all others that it becomes sure of. Labels are 1 (good) or 0; rows with a NULL id
+    or label are passed over. Without labels of both kinds there is nothing to learn: the model
+    then gives every document 1. With ``by_word`` the text view also sees telling words.
     """
-    content, metadata, label, telling = _sample(docs, labels, id_column, label_column, metadata_columns, text_column, max_labelled, max_unlabelled, by_word)
-    if len(set(label[label >= 0])) < 2:
-        return CoTrainedModel(np.zeros(FEATURES), 0.0, np.zeros(METADATA_SLOTS), 0.0, np.array([0.0, 0.0, 50.0]), metadata_columns, telling[:0])
-    seen = np.flatnonzero((content > 0).sum(axis=0) >= 3)
-    often = (content[:, seen] > 0).sum(axis=0) + len(content) * (seen >= FIRST_STEP)
-    seen = seen[np.argsort(-often, kind="stable")[:2000]]
-    scale = np.where(seen < FIRST_STEP, SPREADS * (content[:, seen].std(axis=0) + 1e-4), STEP_SCALE).astype(np.float32)
-    views = [content[:, seen] / scale, metadata]
-    labelled = np.flatnonzero(label >= 0)
-    held_out = np.zeros(len(label), bool)
-    held_out[labelled[::4]] = True
-    if len(set(label[held_out])) < 2 or len(set(label[labelled][~held_out[labelled]])) < 2:
-        held_out[:] = False
-    penalties = (1e-2, 1e-2)
-    given = [np.where(held_out, -1, label), np.where(held_out, -1, label)]
-    models = [_fit(v[g >= 0], g[g >= 0], p) for v, g, p in zip(views, given, penalties)]
-    pool = np.flatnonzero(label < 0)
-    share_good = label[labelled].mean()
-    for _ in range(rounds):
-        for own, other in ((0, 1), (1, 0)):
-            free = pool[given[other][pool] < 0]
-            scores = views[own][free] @ models[own][:-1] + models[own][-1]
-            ranked, take = free[np.argsort(scores)], SHARE_PER_ROUND * len(pool)
-            worst, best = int(np.ceil(take * (1 - share_good))), int(np.ceil(take * share_good))
-            sure = np.sort(scores)
-            given[other][ranked[:worst][sure[:worst] < -2]] = 0
-            given[other][ranked[-best:][sure[-best:] > 2]] = 1
-        models = [_fit(v[g >= 0], g[g >= 0], p) for v, g, p in zip(views, given, penalties)]
-    judged = held_out if held_out.any() else label >= 0
-    logits = np.stack([v[judged] @ m[:-1] + m[-1] for v, m in zip(views, models)], axis=1)
-    mixture = _fit(logits, label[judged].astype(float), 1e-3, 500)
-    weights = np.zeros(content.shape[1])
-    weights[seen] = models[0][:-1] / scale
-    return CoTrainedModel(weights, float(models[0][-1]), models[1][:-1], float(models[1][-1]), mixture, metadata_columns, telling)
-
-
-def train_harmless(docs: DataFrame, labels: DataFrame, toxic_column: str = "toxic", **options) -> CoTrainedModel:
-    """Co-train on labels of toxicity (1: toxic). The model's 1 means harmless, so without labels nothing is toxic."""
-    return train(docs, labels.withColumn(toxic_column, 1 - F.col(toxic_column)), toxic_column, by_word=True, **options)
+    learners, used = [], None
+    for own, column, words_too in zip(labels, label_columns, by_word):
+        chosen = _labelled(docs, own, id_column, column, max_labelled)
+        used = chosen.select(id_column) if used is None else used.union(chosen.select(id_column))
+        examples = _examples(docs, chosen, id_column, metadata_columns, text_column, words_too)
+        learners.append(_Learner(*examples, metadata_columns) if len(set(examples[2])) > 1 else None)
+    active = [learner for learner in learners if learner]
+    others = docs.join(F.broadcast(used), id_column, "left_anti")
+    for _ in range(rounds if active else 0):
+        for learner, sure in zip(active, _sure_examples(others, [learner.model() for learner in active], text_column)):
+            learner.fit(sure)
+    nothing = CoTrainedModel(np.zeros(FEATURES), 0.0, np.zeros(METADATA_SLOTS), 0.0, np.array([0.0, 0.0, 50.0]), metadata_columns, np.zeros(0, np.uint64), 0.0)
+    return [learner.model() if learner else nothing for learner in learners]
+
+
+def train(docs: DataFrame, labels: DataFrame, label_column: str = "quality", **options) -> CoTrainedModel:
+    """Co-train one model; see ``train_together``."""
+    return train_together(docs, [labels], [label_column], [False], **options)[0]
+
+
+def train_both(docs: DataFrame, labels: DataFrame, quality_column: str = "quality", toxic_column: str = "toxic", **options) -> tuple[CoTrainedModel, CoTrainedModel]:
+    """Models of quality and of harmlessness. Toxic documents are labelled 1, so without labels nothing is toxic."""
+    harmless = labels.withColumn(toxic_column, 1 - F.col(toxic_column))
+    quality, clean = train_together(docs, [labels, harmless], [quality_column, toxic_column], [False, True], **options)
+    return quality, clean
 
 
 def score(
@@ -284,7 +406,7 @@ def score(
 
     Scores lie between 0 and 1. NULL and empty texts are scored by what remains, their
     metadata and the content model's bias. Whole texts are read. A model from
-    ``train_harmless`` on the same metadata adds ``toxic_score`` and the verdict ``toxic``.
+    ``train_both`` adds ``toxic_score`` and the verdict ``toxic``.
     """
     shared, columns = docs.sparkSession.sparkContext.broadcast((model, harmless)), model.metadata_columns
     names = [id_column, "content_score", "metadata_score", "quality_score", "accepted", *(["toxic_score", "toxic"] if harmless else [])]
@@ -296,7 +418,7 @@ def score(
             found = [content, metadata, both, both >= threshold]
             if harmless:
                 toxic = 1 - harmless.probabilities(batch, text_column)[2]
-                found += [toxic, toxic > threshold]
+                found += [toxic, toxic > TOXIC_FROM]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)], names)
 
     kinds = {"accepted": T.BooleanType(), "toxic": T.BooleanType()}

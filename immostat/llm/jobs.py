@@ -30,7 +30,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores and verdicts of quality and toxicity for every document, from few labelled ones."""
     docs, labels = _read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")
-    return cotraining.score(docs, cotraining.train(docs, labels), harmless=cotraining.train_harmless(docs, labels))
+    quality, harmless = cotraining.train_both(docs, labels)
+    return cotraining.score(docs, quality, harmless=harmless)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,13 +50,18 @@ def test_quality_on_held_out_labels(spark, documents, prose):
     assert all(0 <= r.quality_score <= 1 for r in rows.values())
 
 
+def _both(docs, labels):
+    quality, harmless = cotraining.train_both(docs, labels)
+    return cotraining.score(docs, quality, harmless=harmless)
+
+
 def test_toxic_words_are_found_in_long_texts(spark, documents, prose):
     """One insult among 200 words decides; texts and labels are made up for the test."""
     choose = random.Random(4)
     truth = [choose.random() < 0.2 for _ in range(400)]
     docs = documents([f"{prose(100)} {choose.choice(('Idiot,', 'clown')) if toxic else 'lu'} {prose(100)}" for toxic in truth])
     labels = spark.createDataFrame([(k, k % 2, int(truth[k])) for k in range(200)], "doc_id long, quality int, toxic int")
-    rows = {r.doc_id: r for r in cotraining.score(docs, cotraining.train(docs, labels), harmless=cotraining.train_harmless(docs, labels)).collect()}
+    rows = {r.doc_id: r for r in _both(docs, labels).collect()}
     assert sum(rows[k].toxic == truth[k] for k in range(200, 400)) >= 0.97 * 200
     assert all(0 <= r.toxic_score <= 1 for r in rows.values())
 
@@ -65,7 +70,7 @@ def test_quality_without_labels_accepts_all(spark, documents):
     docs = documents(["a b c", None])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = cotraining.train(docs, labels)
-    rows = cotraining.score(docs, model, harmless=cotraining.train_harmless(docs, labels)).collect()
+    rows = _both(docs, labels).collect()
     assert [(r.accepted, r.toxic) for r in rows] == [(True, False)] * 2
     assert cotraining.score(documents([]), model).count() == 0
 
