@@ -17,7 +17,8 @@ from immostat.llm.text import stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifiers find bad or toxic."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    scored = cotraining.score(docs, cotraining.train(docs, labels), harmless=cotraining.train_harmless(docs, labels))
+    quality, harmless = cotraining.train_both(docs, labels)
+    scored = cotraining.score(docs, quality, harmless=harmless)
     rejected = scored.where(~F.col("accepted") | F.col("toxic")).select("doc_id")
     return docs.join(rejected.distinct(), "doc_id", "left_anti").select(docs.columns)
 
