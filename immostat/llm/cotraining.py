@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from immostat.llm.text import mix, slices, stored, utf8, word_table, words
+from immostat.llm.text import mix, ranges, seeded, slices, stored, utf8, word_table, words
 
 METADATA = ("lang", "source", "n_chars")
 MAX_LABELLED = 3000
@@ -97,10 +97,12 @@ def _content(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndarr
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, of their beginnings, and the first word of each text (total last)."""
     hashes, first, starts = words(data, offsets, PLAIN_WORDS)
-    begin = np.zeros(len(data), np.int64)
-    begin[starts] = starts
-    begun = np.where(np.arange(len(data)) - np.maximum.accumulate(begin) < BEGINNING, data, np.uint8(ord(" ")))
-    return hashes, mix(words(begun, offsets, PLAIN_WORDS)[0]), first
+    text_ends, inside, beginnings = np.repeat(offsets[1:], np.diff(first)), np.ones(len(starts), bool), np.zeros(len(starts), np.uint64)
+    for k, factor in enumerate(seeded(BEGINNING, 31)):
+        code = PLAIN_WORDS[data[np.minimum(starts + k, len(data) - 1)]] if len(starts) else beginnings
+        inside &= (starts + k < text_ends) & (code != 0)
+        beginnings += np.where(inside, code * factor, np.uint64(0))
+    return hashes, mix(beginnings), first
 
 
 def _telling_words(texts: DataFrame, text_column: str) -> np.ndarray:
@@ -123,13 +125,12 @@ def _telling_words(texts: DataFrame, text_column: str) -> np.ndarray:
     return np.sort(found.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def _present(data: np.ndarray, offsets: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which texts have which telling words: numbers of both, each pair once, in order."""
+def _present(terms: tuple[np.ndarray, np.ndarray, np.ndarray], telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts have which telling words, from their ``_terms``: numbers of both, each pair once, in order."""
     if not len(telling):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    found = []
-    *terms, first = _terms(data, offsets)
-    for hashes in terms:
+    found, first = [], terms[-1]
+    for hashes in terms[:-1]:
         place = np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)
         hit = np.flatnonzero(telling[place] == hashes)
         found.append((np.searchsorted(first, hit, side="right") - 1) * len(telling) + place[hit])
@@ -177,6 +178,17 @@ def _probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
+class _Features:
+    """What models see of a batch of documents. Several models share it, so it is found once."""
+
+    def __init__(self, batch: pa.RecordBatch, text_column: str, columns: tuple[str, ...], by_word: bool):
+        data, offsets = utf8(batch.column(text_column))
+        self.n_rows = batch.num_rows
+        self.frequencies, self.steps = _content(data, offsets)
+        self.terms = _terms(data, offsets) if by_word else None
+        self.metadata = _metadata(batch, columns)
+
+
 @dataclass
 class CoTrainedModel:
     """Weights of both views, on relative frequencies, and of the calibrated combination."""
@@ -190,21 +202,19 @@ class CoTrainedModel:
     telling: np.ndarray
     usual: float
 
-    def logits(self, batch: pa.RecordBatch, text_column: str) -> tuple[np.ndarray, np.ndarray]:
+    def logits(self, seen: _Features) -> tuple[np.ndarray, np.ndarray]:
         """The scores of both views before calibration."""
-        data, offsets = utf8(batch.column(text_column))
-        frequencies, steps = _content(data, offsets)
-        content = self.content_bias + self.content[steps].sum(axis=1)
-        for features, starts in frequencies:
+        content = self.content_bias + self.content[seen.steps].sum(axis=1)
+        for features, starts in seen.frequencies:
             sums = np.concatenate([[0], np.cumsum(self.content[features])])
             content += (sums[starts[1:]] - sums[starts[:-1]]) / (np.diff(starts) + SMOOTHING)
-        text, word = _present(data, offsets, self.telling)
-        content += np.bincount(text, self.content[FEATURES + word], minlength=batch.num_rows)
-        return content, self.metadata[_metadata(batch, self.metadata_columns)].sum(axis=1) + self.metadata_bias
+        text, word = _present(seen.terms, self.telling)
+        content += np.bincount(text, self.content[FEATURES + word], minlength=seen.n_rows)
+        return content, self.metadata[seen.metadata].sum(axis=1) + self.metadata_bias
 
-    def probabilities(self, batch: pa.RecordBatch, text_column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def probabilities(self, seen: _Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The scores of both views and of their combination, between 0 and 1."""
-        content, metadata = self.logits(batch, text_column)
+        content, metadata = self.logits(seen)
         both = np.stack([content, metadata], axis=1) @ self.mixture[:2] + self.mixture[2]
         return _probability(content), _probability(metadata), _probability(both)
 
@@ -224,7 +234,7 @@ def _examples(docs: DataFrame, labelled: DataFrame, id_column: str, columns: tup
     def feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
             found, steps = _content(*utf8(batch.column(text_column)))
-            text, word = _present(*utf8(batch.column(text_column)), telling)
+            text, word = _present(_terms(*utf8(batch.column(text_column))) if len(telling) else None, telling)
             rows = []
             for row in range(batch.num_rows):
                 present = np.concatenate([steps[row], FEATURES + word[text == row]])
@@ -255,34 +265,29 @@ def _groups(teacher: np.ndarray, own: np.ndarray) -> np.ndarray:
     return np.where(np.abs(teacher) >= SURE, place + GROUPS * (teacher > 0), -1)
 
 
-def _sure_sums(batch: pa.RecordBatch, model: CoTrainedModel, text_column: str) -> tuple[np.ndarray, np.ndarray]:
+def _sure_sums(seen: _Features, model: CoTrainedModel) -> tuple[np.ndarray, np.ndarray]:
     """Feature sums of the documents that one view is sure of, for the other to learn from: (group, feature), their number last."""
-    data, offsets = utf8(batch.column(text_column))
-    content, metadata = model.logits(batch, text_column)
+    content, metadata = model.logits(seen)
     n_features = len(model.content)
     sums = np.zeros((2 * GROUPS, n_features + 1))
     group = _groups(metadata - model.usual, content)
     sure = np.flatnonzero(group >= 0)
 
     def add(text: np.ndarray, feature: np.ndarray, share: np.ndarray | None = None) -> None:
-        own = group[text] >= 0
-        slot = group[text[own]] * (n_features + 1) + feature[own]
-        sums.ravel()[:] += np.bincount(slot, None if share is None else share[own], sums.size)
-
-    frequencies, steps = _content(data, offsets)
-    for features, starts in frequencies:
-        counts = np.diff(starts)
-        text = np.repeat(np.arange(batch.num_rows), counts)
-        add(text, features[starts[0] : starts[-1]], (1 / (counts + SMOOTHING))[text])
-    add(np.repeat(np.arange(batch.num_rows), steps.shape[1]), steps.ravel())
-    text, word = _present(data, offsets, model.telling)
-    add(text, FEATURES + word)
+        sums.ravel()[:] += np.bincount(group[text] * (n_features + 1) + feature, share, sums.size)
+
+    for features, starts in seen.frequencies:
+        counts = np.diff(starts)[sure]
+        add(np.repeat(sure, counts), features[ranges(starts[sure], counts)], np.repeat(1 / (counts + SMOOTHING), counts))
+    add(np.repeat(sure, seen.steps.shape[1]), seen.steps[sure].ravel())
+    text, word = _present(seen.terms, model.telling)
+    add(text[group[text] >= 0], FEATURES + word[group[text] >= 0])
     add(sure, np.full(len(sure), n_features))
 
     by_metadata = np.zeros((2 * GROUPS, METADATA_SLOTS + 1))
     group = _groups(content - model.usual, metadata)
     sure = np.flatnonzero(group >= 0)
-    np.add.at(by_metadata, (group[sure][:, None], _metadata(batch, model.metadata_columns)[sure]), 1)
+    np.add.at(by_metadata, (group[sure][:, None], seen.metadata[sure]), 1)
     np.add.at(by_metadata, (group[sure], METADATA_SLOTS), 1)
     return sums, by_metadata
 
@@ -297,8 +302,9 @@ def _sure_examples(docs: DataFrame, models: list[CoTrainedModel], text_column: s
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in slices(batches, text_column):
+            seen = _Features(batch, text_column, columns, any(len(model.telling) for model in shared.value))
             for k, model in enumerate(shared.value):
-                for view, found in enumerate(_sure_sums(batch, model, text_column)):
+                for view, found in enumerate(_sure_sums(seen, model)):
                     sums[2 * k + view] = sums.get(2 * k + view, 0) + found
         yield packed(sums)
 
@@ -414,10 +420,11 @@ def score(
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
             quality, harmless = shared.value
-            content, metadata, both = quality.probabilities(batch, text_column)
+            seen = _Features(batch, text_column, columns, len(quality.telling) > 0 or harmless is not None)
+            content, metadata, both = quality.probabilities(seen)
             found = [content, metadata, both, both >= threshold]
             if harmless:
-                toxic = 1 - harmless.probabilities(batch, text_column)[2]
+                toxic = 1 - harmless.probabilities(seen)[2]
                 found += [toxic, toxic > TOXIC_FROM]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)], names)
 
