@@ -227,7 +227,8 @@ def encode(docs: DataFrame, codec: BytePairCodec, id_column: str = "doc_id", tex
 
 
 def decode(tokens: DataFrame, codec: BytePairCodec, column: str = "token_ids") -> DataFrame:
-    """Add ``decoded``: the bytes that a list of token ids stands for; a NULL list gives no bytes."""
+    """Add ``decoded``: the bytes that a list of token ids stands for; a NULL list gives no bytes. A column of that name is replaced."""
+    tokens = tokens.drop("decoded")
     shared = tokens.sparkSession.sparkContext.broadcast(codec)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

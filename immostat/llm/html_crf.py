@@ -243,7 +243,7 @@ def train(pages: DataFrame, html_column: str = "html", id_column: str = "page_id
     def block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for html in batch.column(0).to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array([text[:2000] for text, *_ in leaf_blocks(html)[:100]], pa.string())], ["text"])
+                yield pa.RecordBatch.from_arrays([pa.array([text for text, *_ in leaf_blocks(html)], pa.string())], ["text"])
 
     texts = sorted(own.mapInArrow(block_texts, "text string").toPandas()["text"]) or ["A page without words."]
     choose = random.Random(seed)

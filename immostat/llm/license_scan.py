@@ -30,6 +30,21 @@ NOTICES = (
     ("gpl-2", "gnu general public license version 2"),
     ("gpl-3", "gnu general public license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("agpl-3", "gnu affero general public license version 3"),
+    ("agpl", "under the terms of the gnu affero general public license"),
+    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0 "
+                 "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+                 "without warranties or conditions of any kind either express or implied"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software "
+            "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+            "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("cc-by", "creative commons attribution 3 0 unported"),
     ("lgpl", "under the terms of the gnu lesser general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),

@@ -1,12 +1,12 @@
 """Delete runs of lines that occurred before, in the same or in an earlier document.
 
 The corpus is a set of sequences of line ids. Prefix doubling names ever longer runs: the
-name of 2n lines joins the names of its two halves, so two suffixes whose first n lines
-agree get the same name. Suffixes that share their first ``min_words`` words stand
-together in the suffix array; such an interval of its longest-common-prefix table is a
-repeated run. The interval's first suffix in document order is the original and all
-others are later copies. Neighbouring intervals overlap, so together they cover maximal
-runs from their first line to their last.
+name of 2n lines joins the names of its two halves, so equal runs get equal names, inside
+each document and without a shuffle. The shortest runs of ``min_words`` words at every line are
+then grouped by name across the corpus. That takes the place of sorting all suffixes: of their
+order and common prefixes only this is needed, which runs are equal for so many words. The first run of
+a group in document order is the original and all others are later copies. Neighbouring
+runs overlap, so together they cover maximal runs from their first line to their last.
 """
 
 from __future__ import annotations
@@ -110,14 +110,15 @@ def drop_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column:
     Blank lines between two deleted lines go with them; every other line stays as it is,
     and so does a text in which nothing repeats. A document that is a copy as a whole is
     left with an empty text. Repeated rows share an id, so they keep their text and lose
-    what an earlier document has. Other columns are passed on.
+    what an earlier document has. Other columns are passed on, but for one of that name.
     """
+    docs = docs.drop("n_lines_removed")
     runs = repeated_runs(docs, id_column, text_column, min_words).groupBy("id").agg(F.collect_set(F.struct("first_line", "last_line")).alias("_runs"))
     joined = docs.join(runs.withColumnRenamed("id", "_run_id"), F.col("_run_id") == docs[id_column], "left").drop("_run_id")
     names = docs.columns
 
     def delete_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text_column):
             texts, removed = batch.column(text_column).to_pylist(), np.zeros(batch.num_rows, np.int32)
             runs = batch.column("_runs")
             for row in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):

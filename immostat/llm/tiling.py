@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from immostat.llm.text import hash_marks, marked, shingles, slices, utf8, word_table, words
+from immostat.llm.text import hash_marks, marked, ranges, shingles, slices, utf8, word_table, words
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.5
@@ -29,7 +29,12 @@ LETTERS = word_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 def _seeds(frame: DataFrame, id_column: str, text_column: str, seed_words: int, marks=None) -> DataFrame:
-    """Rows (id, at, seed, n_words): the hash of every run of ``seed_words`` words; with ``marks`` only hashes it has."""
+    """Rows (id, at, times, seed, n_words): the hash of every run of ``seed_words`` words; with ``marks`` only hashes it has.
+
+    A word that is repeated many times gives the same hash at neighbouring places. They are
+    one row with their number, so that two such stretches make one pair and not one for
+    every two places.
+    """
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = marks.value if marks is not None else None
@@ -42,19 +47,32 @@ def _seeds(frame: DataFrame, id_column: str, text_column: str, seed_words: int,
             keep = at + seed_words <= counts[row]
             if wanted is not None:
                 keep &= marked(wanted, seeds)
+            place = np.flatnonzero(keep)
+            first = np.flatnonzero((np.diff(place, prepend=-2) != 1) | np.concatenate([[True], seeds[place[1:]] != seeds[place[1:] - 1]])[: len(place)] | (at[place] == 0))
+            times, place = np.diff(np.append(first, len(place))), place[first]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row[keep])), pa.array(at[keep], pa.int32()), pa.array(seeds[keep].view(np.int64)), pa.array(counts[row[keep]], pa.int32())],
-                ["id", "at", "seed", "n_words"],
+                [batch.column(0).take(pa.array(row[place])), pa.array(at[place], pa.int32()), pa.array(times, pa.int32()), pa.array(seeds[place].view(np.int64)), pa.array(counts[row[place]], pa.int32())],
+                ["id", "at", "times", "seed", "n_words"],
             )
 
     schema = T.StructType([
-        T.StructField("id", frame.schema[id_column].dataType), T.StructField("at", T.IntegerType()),
+        T.StructField("id", frame.schema[id_column].dataType), T.StructField("at", T.IntegerType()), T.StructField("times", T.IntegerType()),
         T.StructField("seed", T.LongType()), T.StructField("n_words", T.IntegerType()),
     ])
     lower = F.lower(text_column).alias(text_column)
     return frame.where(F.col(id_column).isNotNull()).select(id_column, lower).mapInArrow(hash_batches, schema)
 
 
+def _places(stretches: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the document and in the item where seeds agree: where two stretches begin together, and where they end together."""
+    at, times, item_at, item_times = (stretches.field(k).to_numpy().astype(np.int64) for k in range(4))
+    shorter = np.minimum(times, item_times)
+    starts = ranges(at, shorter), ranges(item_at, shorter)
+    ends = ranges(at + times - shorter, shorter), ranges(item_at + item_times - shorter, shorter)
+    both = np.unique(np.concatenate([starts, ends], axis=1), axis=1)
+    return both[0], both[1]
+
+
 def tiles(doc_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (place in document, place in item, words) from the places where seeds agree."""
     order = np.lexsort((doc_at, doc_at - item_at))
@@ -95,16 +113,16 @@ def find_leaks(
     spark = docs.sparkSession
     items = _seeds(benchmark, item_column, item_text_column, seed_words)
     found = _seeds(docs, id_column, text_column, seed_words, spark.sparkContext.broadcast(hash_marks(items, "seed")))
-    items = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "seed", F.col("n_words").alias("item_words"))
+    items = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("times").alias("item_times"), "seed", F.col("n_words").alias("item_words"))
     pairs = (
         found.join(items, "seed")
         .groupBy("id", "item", "item_words")
-        .agg(F.collect_set(F.struct("at", "item_at")).alias("places"))
+        .agg(F.collect_set(F.struct("at", "times", "item_at", "item_times")).alias("places"))
     )
 
     def tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = [tiles(p.field(0).to_numpy(), p.field(1).to_numpy(), seed_words) for p in (s.values for s in batch.column("places"))]
+            places = [tiles(*_places(s.values), seed_words) for s in batch.column("places")]
             matched = np.array([sum(length for *_, length in found) for found in places], np.int32)
             n_words = batch.column("item_words").to_numpy()
             yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from immostat.llm import chosen_path, collection_bwt, line_runs
 from immostat.llm.components import connected_components
@@ -91,6 +92,28 @@ def test_later_copies_of_long_runs_go(documents, prose):
     assert rows[0].n_lines_removed == 0 and rows[4].n_lines_removed == 6 and rows[0].node == 1
 
 
+def test_later_copies_equal_plain_search(documents, prose):
+    """Against comparing all pairs of line runs, on documents made of few different lines."""
+    choose = random.Random(5)
+    lines = [prose(n) for n in (9, 12, 17, 30, 55)] + [""]
+    texts = ["\n".join(choose.choices(lines[:-1] if k % 2 else lines, k=choose.randint(1, 9))) for k in range(40)]
+    seen, expected = {}, {}
+    for k, text in enumerate(texts):
+        full = [(at, line) for at, line in enumerate(text.split("\n")) if line]
+        gone = set()
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                n = [len(line.split()) for _, line in full[a : b + 1]]
+                if sum(n) >= 50 and (sum(n[1:]) < 50 or sum(n[:-1]) < 50):
+                    first = seen.setdefault(tuple(line for _, line in full[a : b + 1]), (k, a, b))
+                    if first[0] < k or a > first[2]:
+                        gone |= {at for at, _ in full[a : b + 1]}
+        expected[k] = [line for at, line in full if at not in gone]
+    docs = documents(texts).withColumn("n_lines_removed", F.lit("x"))
+    rows = line_runs.drop_repeated_runs(docs).collect()
+    assert {r.doc_id: [line for line in r.text.split("\n") if line] for r in rows} == expected
+
+
 def test_line_runs_of_odd_tables(documents, prose):
     assert line_runs.drop_repeated_runs(documents([])).count() == 0
     text = prose(80)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from immostat.llm import cotraining, license_scan, tiling, url_templates
@@ -26,6 +27,41 @@ def test_leaks_are_found_in_any_order(spark, documents, prose):
     assert tiling.find_leaks(documents([]), items).count() == tiling.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_with_words_repeated_many_times(spark, documents, prose):
+    """A stretch of one word makes a pair with another, not one for every two places, and tiles go on beyond it."""
+    stretch, before, after = " ".join(["lu"] * 60), prose(12), prose(12)
+    items = spark.createDataFrame([(1, f"{before} {stretch} {after}"), (2, stretch)], "item_id long, text string")
+    docs = documents([f"{prose(9)} {before} {stretch} {after}", "lu " * 20_000, f"{before} {'lu ' * 300} {after}", prose(50)])
+    found = {(r.doc_id, r.item_id): r.n_matched for r in tiling.find_leaks(docs, items).collect()}
+    assert found == {(0, 1): 84, (0, 2): 60, (1, 1): 60, (1, 2): 60, (2, 1): 84, (2, 2): 60}
+
+
+def test_tiles_equal_plain_greedy_search():
+    """Against marking the longest common run of free words again and again, on texts of few different words."""
+    choose = random.Random(8)
+    for _ in range(60):
+        doc, item = choose.choices("abcde", k=40), choose.choices("abcde", k=25)
+        doc[10:20] = item[5:15]
+        pairs = [(a, b) for a in range(38) for b in range(23) if doc[a : a + 3] == item[b : b + 3]]
+        used, free, total = set(), set(range(25)), 0
+        while True:
+            runs = []
+            for a in range(40):
+                for b in range(25):
+                    n = 0
+                    while a + n < 40 and b + n < 25 and doc[a + n] == item[b + n] and a + n not in used and b + n in free:
+                        n += 1
+                    runs.append((-n, a, b))
+            n, a, b = min(runs)
+            if -n < 3:
+                break
+            total -= n
+            used |= set(range(a, a - n))
+            free -= set(range(b, b - n))
+        found = tiling.tiles(*(np.array(v) for v in zip(*pairs)), 3)
+        assert sum(length for *_, length in found) == total
+
+
 def test_leaks_are_found_in_capitals_with_accents(documents, spark):
     item = "l'été où naît l'âme ôtée à Çà et là déjà élevé"
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -137,4 +173,7 @@ def test_license_notices_equal_plain_search(documents, prose):
         assert rows[k].base_labels == ",".join(sorted({label for _, label in places}))
         assert set(rows[k].base_labels.split(",")) <= {*rows[k].labels.split(","), ""} and 0 <= rows[k].score <= 1
     assert rows[10].labels == "gpl-3" and rows[11].labels == "mit"
+    changed = "Permission to use, copy, modify and distribute our software for all purposes with or without fee is hereby granted, provided that the copyright notice and this permission notice appear in all copies."
+    docs = documents([changed, "Creative Commons Attribution 3.0 Unported"])
+    assert [r.labels for r in license_scan.summary(docs, license_scan.notices(docs)).orderBy("doc_id").collect()] == ["isc", "cc-by"]
     assert license_scan.summary(documents([]), license_scan.notices(documents([]))).count() == 0
