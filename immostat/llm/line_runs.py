@@ -117,22 +117,27 @@ def drop_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column:
     joined = docs.join(runs.withColumnRenamed("id", "_run_id"), F.col("_run_id") == docs[id_column], "left").drop("_run_id")
     names = docs.columns
 
+    def delete(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        """The texts of a slice without their runs, and how many lines went."""
+        texts, removed = batch.column(text_column).to_pylist(), np.zeros(batch.num_rows, np.int32)
+        runs = batch.column("_runs")
+        for row in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
+            spans = runs[int(row)].values
+            first, last = spans.field(0).to_numpy(), spans.field(1).to_numpy()
+            lines = texts[row].split("\n")
+            gone = np.zeros(len(lines), bool)
+            gone[ranges(first.astype(np.int64), (last - first + 1).astype(np.int64))] = True
+            for k, line in enumerate(lines):
+                gone[k] |= k > 0 and gone[k - 1] and not line.strip()
+            texts[row] = "\n".join(line for line, dead in zip(lines, gone) if not dead)
+            removed[row] = gone.sum()
+        return pa.array(texts, pa.string()), pa.array(removed)
+
     def delete_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
-            texts, removed = batch.column(text_column).to_pylist(), np.zeros(batch.num_rows, np.int32)
-            runs = batch.column("_runs")
-            for row in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
-                spans = runs[int(row)].values
-                first, last = spans.field(0).to_numpy(), spans.field(1).to_numpy()
-                lines = texts[row].split("\n")
-                gone = np.zeros(len(lines), bool)
-                gone[ranges(first.astype(np.int64), (last - first + 1).astype(np.int64))] = True
-                for k, line in enumerate(lines):
-                    gone[k] |= k > 0 and gone[k - 1] and not line.strip()
-                texts[row] = "\n".join(line for line, dead in zip(lines, gone) if not dead)
-                removed[row] = gone.sum()
-            columns = [pa.array(texts, pa.string()) if name == text_column else batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*names, "n_lines_removed"])
+        for batch in batches:
+            if batch.num_rows:
+                texts, removed = (pa.concat_arrays(parts) for parts in zip(*(delete(part) for part in slices([batch], text_column))))
+                yield pa.RecordBatch.from_arrays([*(texts if name == text_column else batch.column(name) for name in names), removed], [*names, "n_lines_removed"])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines_removed", T.IntegerType())])
     return joined.mapInArrow(delete_batches, schema)
