@@ -10,9 +10,7 @@ copies of one string, and the smallest document among them keeps it.
 
 Most anchors stand in one document only. A first pass over the anchors alone marks the
 others in a table of bits of fixed size, and only pieces with a marked anchor travel.
-Of equal pieces that a task reads, only those of the smallest document travel: the others are
-known to be copies at once. Of a passage that many documents hold, each then sends no more than
-the pieces at its ends, which reach into the text around it. They travel in compressed blocks, which are the sequential files of the construction: a
+They do so in compressed blocks, which are the sequential files of the construction: a
 task reads one bucket of them, of bounded size, and nothing but Spark's own files.
 """
 
@@ -186,79 +184,55 @@ def _marked(marks: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-#: What is sent for each piece, besides its text.
-FIELDS = (("anchor", np.uint64), ("id", np.int64), ("start", np.int64), ("count", np.uint8), ("place", np.uint8))
+class _Bucket:
+    """Pieces on their way to one bucket."""
 
+    FIELDS = (("anchor", np.uint64), ("id", np.int64), ("start", np.int64), ("count", np.uint8), ("place", np.uint8))
 
-class _Cut:
-    """The shared pieces of a slice of texts: a table of ``FIELDS``, their texts, sizes, and two hashes of each text."""
+    def __init__(self):
+        self.parts: list[tuple[bytes, ...]] = []
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, length: int, marks: np.ndarray):
-        found = pieces(data, offsets, length)
-        anchor, text, start, count, place = (v[_marked(marks, found[0])] for v in found)
-        self.sizes = count + length - 1
-        self.texts = data[ranges(start, self.sizes)]
-        self.fields = [v.astype(kind) for v, (_, kind) in zip((anchor, ids[text], start - offsets[text], count, place), FIELDS)]
-        begins, self.keys = np.cumsum(self.sizes) - self.sizes, np.zeros((2, len(anchor)), np.uint64)
-        if len(anchor):
-            at = np.arange(len(self.texts)) - np.repeat(begins, self.sizes)
-            for k in range(2):
-                self.keys[k] = mix(np.add.reduceat((self.texts + np.uint64(1)) * seeded(int(at.max()) + 1, 41 + k)[at], begins))
-
-
-def _copies(cuts: list[_Cut]) -> list[np.ndarray]:
-    """For each cut, which of its pieces have the text of one in a smaller document of any cut."""
-    keys, ids = np.concatenate([c.keys for c in cuts], axis=1), np.concatenate([c.fields[1] for c in cuts])
-    order = np.lexsort((ids, keys[1], keys[0]))
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = (keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0)
-    smallest = ids[order[np.flatnonzero(fresh)]][np.cumsum(fresh) - 1] if len(order) else ids
-    copied = np.zeros(len(order), bool)
-    copied[order] = ids[order] > smallest
-    return np.split(copied, np.cumsum([len(c.fields[0]) for c in cuts])[:-1])
+    def row(self) -> list[bytes]:
+        *fields, text = (b"".join(column) for column in zip(*self.parts))
+        return [*fields, zstandard.compress(text, 3)]
 
 
 def _bucketed(docs: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
-    """Blocks of pieces, by a bucket of their anchors; buckets hold about ``BUCKET_BYTES`` of text each.
-
-    A block without anchors has pieces that are known to be copies.
-    """
+    """Blocks of pieces, by a bucket of their anchors; buckets hold about ``BUCKET_BYTES`` of text each."""
     total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     n_buckets = 1 + total // BUCKET_BYTES
-    names = [name for name, _ in FIELDS] + ["text"]
+    names = [name for name, _ in _Bucket.FIELDS] + ["text"]
     marks = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, text_column, length, total))
 
-    def send(cuts: list[_Cut]) -> pa.RecordBatch:
-        held: dict[int, list[tuple[bytes, ...]]] = {}
-        blocks = []
-        for cut, copied in zip(cuts, _copies(cuts)):
-            if copied.any():
-                known = [v[copied].tobytes() for v in cut.fields]
-                blocks.append((int(cut.fields[1][copied][0]) % n_buckets, b"", *known[1:4], b"", b""))
-            left = np.flatnonzero(~copied)
-            bucket = (mix(cut.fields[0][left]) % np.uint64(n_buckets)).astype(np.int64)
-            order = left[np.argsort(bucket, kind="stable")]
-            bucket, sizes = np.sort(bucket), cut.sizes[order]
-            texts = cut.texts[ranges((np.cumsum(cut.sizes) - cut.sizes)[order], sizes)].tobytes()
-            ends, fields = np.cumsum(sizes), [v[order] for v in cut.fields]
-            cuts_at = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(order))
-            for a, b in zip(cuts_at[:-1], cuts_at[1:]):
-                held.setdefault(int(bucket[a]), []).append((*(f[a:b].tobytes() for f in fields), texts[ends[a] - sizes[a] : ends[b - 1]]))
-        for bucket, parts in held.items():
-            *fields, text = (b"".join(column) for column in zip(*parts))
-            blocks.append((bucket, *fields, zstandard.compress(text, 3)))
-        return pa.RecordBatch.from_arrays([pa.array([b[0] for b in blocks], pa.int64()), *(pa.array([b[k] for b in blocks], pa.binary()) for k in range(1, 7))], ["bucket", *names])
+    def send(held: dict[int, _Bucket]) -> pa.RecordBatch:
+        columns = zip(*(held[b].row() for b in held))
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", *names])
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts, size = [], 0
+        held, size = {}, 0
         for batch in slices(batches, text_column):
-            cuts.append(_Cut(*utf8(batch.column(text_column)), batch.column(0).cast(pa.int64()).to_numpy(), length, marks.value))
-            size += len(cuts[-1].texts)
+            data, offsets = utf8(batch.column(text_column))
+            found = pieces(data, offsets, length)
+            shared = _marked(marks.value, found[0])
+            if not shared.any():
+                continue
+            anchor, text, start, count, place = (v[shared] for v in found)
+            bucket = (mix(anchor) % np.uint64(n_buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            sizes = count[order] + length - 1
+            texts, ends = data[ranges(start[order], sizes)].tobytes(), np.cumsum(sizes)
+            ids = batch.column(0).cast(pa.int64()).to_numpy()[text]
+            fields = [v[order].astype(kind) for v, (_, kind) in zip((anchor, ids, start - offsets[text], count, place), _Bucket.FIELDS)]
+            cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                own = texts[ends[a] - sizes[a] : ends[b - 1]]
+                held.setdefault(int(bucket[order[a]]), _Bucket()).parts.append((*(f[a:b].tobytes() for f in fields), own))
+            size += len(texts)
             if size > 8 * BUCKET_BYTES:
-                yield send(cuts)
-                cuts, size = [], 0
-        if cuts:
-            yield send(cuts)
+                yield send(held)
+                held, size = {}, 0
+        if held:
+            yield send(held)
 
     schema = "bucket long, " + ", ".join(f"{name} binary" for name in names)
     return docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(cut_batches, schema)
@@ -268,7 +242,7 @@ def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """Rows (id, start, n): ``n`` strings from byte ``start`` on that also begin in a document with a smaller id."""
 
     def compare(rows: list[dict]) -> pa.RecordBatch:
-        anchor, ids, start, count, place = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in FIELDS)
+        anchor, ids, start, count, place = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in _Bucket.FIELDS)
         count = count.astype(np.int64)
         order = np.lexsort((ids, anchor))
         group = np.concatenate([[0], np.cumsum(np.diff(anchor[order]) != 0)])
@@ -308,21 +282,10 @@ def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: st
             ["id", "start", "n"],
         )
 
-    def known(row: dict) -> pa.RecordBatch:
-        ids, start, count = (np.frombuffer(row[name], kind) for name, kind in FIELDS[1:4])
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(count.astype(np.int64))], ["id", "start", "n"])
-
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, own in itertools.groupby(rows, key=lambda row: row["bucket"]):
-            open_ = []
-            for row in own:
-                if row["anchor"]:
-                    open_.append(row)
-                else:
-                    yield known(row)
-            if open_:
-                yield compare(open_)
+            yield compare(list(own))
 
     blocks = _bucketed(docs, id_column, text_column, length).repartition("bucket").sortWithinPartitions("bucket")
     return blocks.mapInArrow(compare_batches, "id long, start long, n long")

@@ -148,14 +148,9 @@ def test_repeated_bytes_equal_brute_force(documents, prose):
         assert r.n_bytes == len((texts[r.doc_id] or "").encode()) and r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.spans)
 
 
-def test_frequent_passage_travels_once(documents, prose):
-    """Of one long passage in every document, the others send the pieces at its ends only."""
+def test_passage_in_every_document_goes_from_all_but_one(documents, prose):
     passage = prose(400)
-    docs = documents([f"{prose(5)} {passage} {prose(5)}" for _ in range(200)]).coalesce(1)
-    blocks = collection_bwt._bucketed(docs, "doc_id", "text", 50).selectExpr("octet_length(anchor) > 0 AS sent", "octet_length(id) / 8 AS n")
-    n_pieces = {r.sent: r.n for r in blocks.groupBy("sent").agg({"n": "sum"}).toDF("sent", "n").collect()}
-    assert n_pieces[True] < 8 * 200 < n_pieces[False] / 5
-    rows = collection_bwt.remove_repeats(docs).collect()
+    rows = collection_bwt.remove_repeats(documents([f"{prose(5)} {passage} {prose(5)}" for _ in range(200)])).collect()
     assert all((r.n_bytes - len(r.kept) >= len(passage)) == (r.doc_id > 0) for r in rows)
 
 
