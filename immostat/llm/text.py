@@ -141,19 +141,24 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 FILTER_BITS = 20
+MOST_FILTER_BITS = 25
 
 
 def hash_marks(df: DataFrame, column: str) -> np.ndarray:
-    """A table of 2**FILTER_BITS flags, set for the hashes in ``column``: its size is the same for any input.
+    """A table of flags, set for the hashes in ``column``, with eight or more for each of them.
 
-    A flag says that a hash may be there, so it only saves rows that a join would drop.
+    A flag says that a hash may be there, so it only saves rows that a join would drop. With
+    too few flags nearly all would be set and nothing saved. There are 2**FILTER_BITS at
+    least, and 2**MOST_FILTER_BITS at most.
     """
-    slot = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot")
-    return slot_table(df.select(slot).distinct().withColumn("value", F.lit(1).cast("byte"))) > 0
+    count = df.agg(F.approx_count_distinct(column)).first()[0]
+    bits = min(max(FILTER_BITS, (8 * count).bit_length()), MOST_FILTER_BITS)
+    slot = F.col(column).bitwiseAND((1 << bits) - 1).cast("int").alias("slot")
+    return slot_table(df.select(slot).distinct().withColumn("value", F.lit(1).cast("byte")), bits) > 0
 
 
-def slot_table(rows: DataFrame) -> np.ndarray:
-    """Fetch rows (slot, value) with one byte each as a table of 2**FILTER_BITS values, 0 where there is no row.
+def slot_table(rows: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """Fetch rows (slot, value) with one byte each as a table of 2**bits values, 0 where there is no row.
 
     The rows are packed into a few blocks of bytes first: a million rows would each cost
     Spark's driver a Python object.
@@ -170,7 +175,7 @@ def slot_table(rows: DataFrame) -> np.ndarray:
         parts = [values.tobytes() for values in packed.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(packed), pa.int32()), pa.array(parts, pa.binary())], ["part", "bytes"])
 
-    table = np.zeros(1 << FILTER_BITS, np.int8)
+    table = np.zeros(1 << bits, np.int8)
     for part, values in rows.repartition(F.floor(F.col("slot") / block)).mapInArrow(pack_batches, "part int, bytes binary").collect():
         table[part * block : (part + 1) * block] = np.frombuffer(values, np.int8)
     return table

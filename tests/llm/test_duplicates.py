@@ -159,3 +159,10 @@ def test_repeated_bytes_of_odd_tables(documents, prose):
     text = prose(40)
     rows = collection_bwt.remove_repeats(documents([text, text, text], [2, 2, None])).collect()
     assert [bytes(r.kept).decode() for r in rows] == [text] * 3
+
+
+def test_flags_stay_sparse(spark):
+    """Most flags set would mean that most documents are taken for wanted ones."""
+    from immostat.llm.text import hash_marks
+
+    assert hash_marks(spark.range(400_000).selectExpr("xxhash64(id) AS key"), "key").mean() < 0.2
