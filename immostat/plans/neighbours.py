@@ -45,7 +45,8 @@ def nearest_places(places: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         others = sphere.select("kind", *cells, F.col("id").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
         haversine = F.pow(F.sin((F.col("lat2") - F.col("lat")) / 2), 2) + F.cos("lat") * F.cos("lat2") * F.pow(F.sin((F.col("lon2") - F.col("lon")) / 2), 2)
         distance = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(haversine)))
-        pairs = around.join(others, ["kind", *(f"cell_{a}" for a in AXES)]).where("id <> other").select("kind", "id", "other", distance.alias("distance_km"))
+        # Never by broadcast: each waiting place stands in 27 cubes, which file sizes don't tell.
+        pairs = around.join(others.hint("merge"), ["kind", *(f"cell_{a}" for a in AXES)]).where("id <> other").select("kind", "id", "other", distance.alias("distance_km"))
         of_place = Window.partitionBy("kind", "id")
         near = pairs.withColumn("place", F.row_number().over(of_place.orderBy("distance_km", "other"))).where(F.col("place") <= k)
         # A chord as long as a cube's side, as a distance on the ground.

@@ -94,3 +94,18 @@ def test_estimates_of_odd_rows(spark):
         (0, "", "x", 100), (1, "A", "x", 100), (1, "A", "x", 100), (1, "B", "x", 100), (2, "C", "x", 0)
     ]
     assert [r.filled_price for r in found if r.property_type == "y"] == [None]
+
+
+def test_neighbours_are_not_broadcast(spark, monkeypatch):
+    """Places are looked for in 27 cubes each, so their small files say nothing about the rows that are joined."""
+    plans, keep = [], neighbours.kept
+
+    def watched(df, label):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return keep(df, label)
+
+    monkeypatch.setattr(neighbours, "kept", watched)
+    places = spark.range(50).selectExpr("'a' AS kind", "id", "50 + id / 100.0D AS lat", "4 + id % 7 / 100.0D AS lon")
+    assert neighbours.nearest_places(places, 3).count() == 150
+    near = [plan for label, plan in plans if label == "near"]
+    assert near and not any("BroadcastHashJoin" in plan for plan in near)
