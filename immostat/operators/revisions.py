@@ -6,11 +6,14 @@ maximum of that number over a window partitioned by the key, and only rows of
 the winning file are kept. The window and the final duplicate removal share one
 partitioning on the key, so the facts are read once and shuffled once; the
 window's row buffer spills to disk, so a key holding many rows does not have
-to fit in memory.
+to fit in memory. Facts that lie side by side in one row share a key, so such rows
+are merged as they are and spread into facts afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ def latest_revision(
     delivered_file_col: str = "file_path",
     delivered_at_col: str = "modified_at",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    together: Sequence[str] | None = None,
+    spread: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Rows of ``facts`` from the latest delivered file among those holding each key.
 
@@ -38,7 +43,10 @@ def latest_revision(
     collapse into one; distinct rows of the winning file for one key are all kept.
 
     The winner is a maximum over a window partitioned by the key, so the input
-    is read and staged once and nothing that grows with it is broadcast.
+    is read and staged once and nothing that grows with it is broadcast. Rows that agree
+    in ``together``, a part of the key, come out in one partition, which saves
+    later steps on them a shuffle. ``spread`` turns the rows that are kept into facts
+    before equal ones collapse; it has to keep the columns of ``together``.
     """
     delivered = deliveries.groupBy(F.col(delivered_file_col).alias("_file")).agg(
         F.max(F.col(delivered_at_col).cast("timestamp")).alias("_at")
@@ -46,16 +54,17 @@ def latest_revision(
     if fits_broadcast(delivered, max_broadcast_rows):
         delivered = F.broadcast(delivered)
     at = F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp"))
-    dated = facts.join(delivered, facts[file_col] == delivered["_file"], "left").select(
-        *facts.columns, F.struct(*key).alias("_key"), F.struct(at.alias("at"), F.col(file_col).alias("file")).alias("_revision")
-    )
-    kept = dated.withColumn("_latest", F.max("_revision").over(Window.partitionBy("_key"))).where("_revision = _latest")
-    # With the key among the columns compared, the window's partitioning serves the duplicate removal too.
-    return kept.select(*facts.columns, "_key").dropDuplicates().drop("_key")
+    dated = facts.join(delivered, facts[file_col] == delivered["_file"], "left").select(*facts.columns, at.alias("_at"))
+    # Dealt out first, so that the structs that compare files are made after the shuffle.
+    revised = dated.repartition(*(together or key)).withColumn("_revision", F.struct("_at", file_col))
+    latest = F.max("_revision").over(Window.partitionBy(*key))
+    kept = revised.withColumn("_latest", latest).where("_revision = _latest").select(*facts.columns)
+    return (spread(kept) if spread else kept).dropDuplicates()
 
 
 def upsert_current_facts(
-    staged: DataFrame, deliveries: DataFrame, key: list[str], name: str = "current_facts", root: str | None = None
+    staged: DataFrame, deliveries: DataFrame, key: list[str], name: str = "current_facts", root: str | None = None,
+    row_key: list[str] | None = None, spread: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge newly staged rows into the stored table of current facts and return it.
 
@@ -63,12 +72,14 @@ def upsert_current_facts(
     rows by the same rule: per key the latest delivered file wins and restated
     keys are replaced. A file that is staged again replaces what the table has
     of it. The new version is written beside the old one and the table is
-    switched to it in one step, so readers never see a partial merge.
+    switched to it in one step, so readers never see a partial merge. ``staged`` may
+    hold several facts in a row, which ``row_key`` and ``spread`` then tell apart.
     """
     spark = staged.sparkSession
-    combined = staged
+    merged = latest_revision(staged, deliveries, row_key or key, spread=spread)
     if spark.catalog.tableExists(name):
-        stored = spark.table(name).select(*staged.columns)
-        combined = stored.join(staged.select("source_file").distinct(), "source_file", "left_anti").select(*staged.columns).unionByName(staged)
-    replace_table(latest_revision(combined, deliveries, key), name, root)
+        others = spark.table(name).join(staged.select("source_file").distinct(), "source_file", "left_anti").select(*merged.columns)
+        if not others.isEmpty():
+            merged = latest_revision(others.unionByName(merged), deliveries, key)
+    replace_table(merged, name, root)
     return spark.table(name)

@@ -152,3 +152,9 @@ def test_ancestor_paths_cycle_and_dangling(spark):
     # The node itself is not on its own path, so a two-node cycle lists both codes.
     assert got[10] == (2, 10, [11, 10], False)
     assert got[20] == (1, 21, [21], False)
+
+
+def test_sheet_rows_are_merged_before_they_are_spread(spark, data_root):
+    """Facts of one sheet row move as one row: in the plan, whose last step comes first, spreading is above the shuffle."""
+    plan = jobs.latest_facts(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(refnis") == 1 and plan.index("Generate stack") < plan.index("Exchange hashpartitioning(refnis")
