@@ -1,7 +1,8 @@
 """Joins that broadcast a dimension only after a bounded look at its rows proves it small.
 
-A larger dimension takes a plain shuffle join, whose skewed partitions adaptive
-execution splits, so the facts are read once at any size.
+A larger dimension takes a shuffled hash join: a task holds its part of the dimension and
+lets the facts pass by unsorted, so a code with very many facts needs no more memory than
+others. Adaptive execution splits skewed partitions, and the facts are read once at any size.
 """
 
 from __future__ import annotations
@@ -31,5 +32,5 @@ def skew_safe_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
-    right = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
+    right = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim.hint("shuffle_hash")
     return facts.join(right, facts[fact_key] == dim[dim_key], how)

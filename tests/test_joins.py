@@ -30,3 +30,9 @@ def test_skew_safe_join_matches_plain_join(spark, how, max_rows):
     want = facts.join(dim, facts["k"] == dim["dk"], how)
     assert got.columns == want.columns
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_large_dimension_needs_no_sorted_facts(spark):
+    """A code with very many facts would have to be sorted by one task."""
+    plan = skew_safe_join(*_frames(spark), "k", "dk", max_broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
