@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immostat.plans.areas import AREA_TOTALS_CTES
-from immostat.sources.catalog import kept
 
 PHASES = 4
 MIN_PHASE_ROWS = 3
 # Divisions whose squared residuals differ by no more than this are equally good.
 EQUAL_RESIDUALS = 1e-6
+# Values in one array while phases are sought, which bounds a task's memory.
+ARRAY_VALUES = 1 << 18
 
 
 def price_index(facts: DataFrame, paths: DataFrame) -> DataFrame:
@@ -53,43 +58,61 @@ def price_index(facts: DataFrame, paths: DataFrame) -> DataFrame:
 def market_phases(index: DataFrame) -> DataFrame:
     """Divide each area's and type's index into phases whose straight lines fit it best.
 
-    There are ``PHASES`` phases of at least ``MIN_PHASE_ROWS`` years, or as many as fit. Running sums give the
-    residuals of a line over any run of years. Divisions then grow by one phase at a time;
-    their number depends on the years of a series only.
+    There are ``PHASES`` phases of at least ``MIN_PHASE_ROWS`` years, or as many as fit. A series has
+    one value a year, so it travels as one short row, and many series of one length are divided at once.
     """
-    series = ["area_code", "property_type"]
-    whole = Window.partitionBy(*series)
-    x, y = (F.col(c) - F.avg(c).over(whole) for c in ("year", "price_index"))
-    centred = index.where("price_index IS NOT NULL").select(F.struct(*series).alias("of"), "year", x.alias("x"), y.alias("y"))
-    up_to = Window.partitionBy("of").orderBy("year")
-    terms = {"sx": F.col("x"), "sy": F.col("y"), "sxx": F.col("x") * F.col("x"), "sxy": F.col("x") * F.col("y"), "syy": F.col("y") * F.col("y")}
-    rows = centred.select("of", "year", F.row_number().over(up_to).alias("at"), F.count(F.lit(1)).over(Window.partitionBy("of")).alias("n_rows"),
-                          *(term.alias(f"own_{name}") for name, term in terms.items()), *(F.sum(term).over(up_to).alias(name) for name, term in terms.items()))
-    rows = kept(rows, "index-sums")
-    first = rows.select("of", F.col("at").alias("start"), F.col("year").alias("first_year"), *((F.col(name) - F.col(f"own_{name}")).alias(f"before_{name}") for name in terms))
-    last = rows.select("of", F.col("at").alias("end"), F.col("year").alias("last_year"), "n_rows", *terms)
-    n = F.col("end") - F.col("start") + 1
-    sums = {name: F.col(name) - F.col(f"before_{name}") for name in terms}
-    sxx, sxy, syy = sums["sxx"] - sums["sx"] * sums["sx"] / n, sums["sxy"] - sums["sx"] * sums["sy"] / n, sums["syy"] - sums["sy"] * sums["sy"] / n
-    runs = first.join(last, "of").where(n >= MIN_PHASE_ROWS).select(
-        "of", "n_rows", "start", "end", F.greatest(F.lit(0.0), syy - sxy * sxy / sxx).alias("residuals"), F.struct("start", "first_year", "last_year", (sxy / sxx).alias("yearly_slope")).alias("phase"),
-    )
-    runs = kept(runs, "index-runs")
-    n_phases = F.least(F.lit(PHASES), F.floor(F.col("n_rows") / MIN_PHASE_ROWS))
-    divisions = runs.where("start = 1").select("of", "n_rows", "end", "residuals", F.array("phase").alias("phases"))
-    complete = (F.col("end") == F.col("n_rows")) & (F.size("phases") == n_phases)
-    found = divisions.where(complete)
-    following = runs.select("of", F.col("start").alias("next"), F.col("end").alias("next_end"), F.col("residuals").alias("more"), "phase")
-    for _ in range(1, PHASES):
-        divisions = divisions.join(following, "of").where("next = end + 1").select(
-            "of", "n_rows", F.col("next_end").alias("end"), (F.col("residuals") + F.col("more")).alias("residuals"), F.array_append("phases", F.col("phase")).alias("phases")
-        )
-        found = found.union(divisions.where(complete))
-    least = F.min("residuals").over(Window.partitionBy("of"))
-    best = found.withColumn("least", least).where(F.col("residuals") <= F.col("least") + EQUAL_RESIDUALS).groupBy("of").agg(F.min("phases").alias("phases"))
-    return best.select("of.*", F.posexplode("phases").alias("at", "phase")).select(
-        *series, (F.col("at") + 1).cast("long").alias("phase"), "phase.first_year", "phase.last_year", "phase.yearly_slope"
-    )
+
+    def divided(years: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each phase of each series starts, with its length last, and the slopes."""
+        n_series, n = years.shape
+        n_phases, every = min(PHASES, n // MIN_PHASE_ROWS), np.arange(n_series)
+        x, y = years - years.mean(axis=1, keepdims=True), prices - prices.mean(axis=1, keepdims=True)
+        size = np.arange(n + 1) - np.arange(n + 1)[:, None]
+        long_enough = size >= MIN_PHASE_ROWS
+        size = np.where(long_enough, size, 1)
+        # Differences of running sums give the line over the rows from any start up to any end.
+        sums = np.zeros((5, n_series, n + 1))
+        np.cumsum([x, y, x * x, x * y, y * y], axis=2, out=sums[:, :, 1:])
+        sx, sy, sxx, sxy, syy = sums[:, :, None, :] - sums[:, :, :, None]
+        sxx, sxy, syy = np.where(long_enough, sxx - sx * sx / size, 1.0), sxy - sx * sy / size, syy - sy * sy / size
+        residuals = np.where(long_enough, np.maximum(0.0, syy - sxy * sxy / sxx), np.inf)
+        # The least residuals of all rows from a start on, in 1, 2, ... phases.
+        rest = [None, residuals[:, :, n]]
+        for _ in range(1, n_phases):
+            rest.append((residuals + rest[-1][:, None, :]).min(axis=2))
+        starts, spent = np.zeros((n_series, n_phases + 1), np.int64), np.zeros(n_series)
+        starts[:, -1] = n
+        for k in range(1, n_phases):
+            after, own = n_phases - k, residuals[every, starts[:, k - 1]]
+            fits = (np.arange(n + 1) >= starts[:, k - 1 : k] + MIN_PHASE_ROWS) & (np.arange(n + 1) <= n - after * MIN_PHASE_ROWS)
+            worse = spent[:, None] + own + rest[after] > rest[n_phases][:, :1] + EQUAL_RESIDUALS
+            starts[:, k] = np.argmax(fits & ~worse, axis=1)
+            spent += own[every, starts[:, k]]
+        return starts, (sxy / sxx)[every[:, None], starts[:, :-1], starts[:, 1:]]
+
+    def phase_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch.column("years").offsets.to_numpy()
+            first, lengths = ends[:-1] - ends[0], np.diff(ends)
+            years, prices = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("years", "prices"))
+            for n in np.unique(lengths[lengths >= MIN_PHASE_ROWS]):
+                alike = np.flatnonzero(lengths == n)
+                for rows in np.array_split(alike, -(-len(alike) * (n + 1) ** 2 // ARRAY_VALUES)):
+                    at = first[rows][:, None] + np.arange(n)
+                    starts, slopes = divided(years[at].astype(float), prices[at])
+                    n_phases = slopes.shape[1]
+                    of = pa.array(np.repeat(rows, n_phases))
+                    bounds = [np.take_along_axis(years[at], where, axis=1).ravel() for where in (starts[:, :-1], starts[:, 1:] - 1)]
+                    numbers = np.tile(np.arange(1, n_phases + 1), len(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(of), batch.column(1).take(of), pa.array(numbers), *map(pa.array, bounds), pa.array(slopes.ravel())],
+                        ["area_code", "property_type", "phase", "first_year", "last_year", "yearly_slope"],
+                    )
+
+    points = F.array_sort(F.collect_list(F.struct("year", "price_index"))).alias("points")
+    series = index.where("price_index IS NOT NULL").groupBy("area_code", "property_type").agg(points)
+    columns = "area_code long, property_type string, phase long, first_year long, last_year long, yearly_slope double"
+    return series.select("area_code", "property_type", F.col("points.year").alias("years"), F.col("points.price_index").alias("prices")).mapInArrow(phase_batches, columns)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables; tests compare the Spark plan with it.

@@ -109,3 +109,10 @@ def test_neighbours_are_not_broadcast(spark, monkeypatch):
     assert neighbours.nearest_places(places, 3).count() == 150
     near = [plan for label, plan in plans if label == "near"]
     assert near and not any("BroadcastHashJoin" in plan for plan in near)
+
+
+def test_market_phases_take_one_row_a_series(spark):
+    """Runs of years are not rows: the plan has no join, so what is shuffled grows with the index alone."""
+    index = spark.range(40).selectExpr("id % 2 AS area_code", "'x' AS property_type", "2000 + id div 2 AS year", "100.0D + id AS price_index")
+    phases = market.market_phases(index)
+    assert phases.count() == 8 and "Join" not in phases._jdf.queryExecution().executedPlan().toString()
