@@ -19,55 +19,39 @@ _STAGED = sorted(["c00", "c01", "c02", "c03", *_COUNTS, *_PRICES])
 _NUMBERS = sorted(["c02", *_COUNTS, *_PRICES])
 
 
-def _is_lost(name: str) -> Column:
-    """A cell with text that staging reads as a number and cannot parse."""
-    parsed = parse_double(name) if name in _PRICES else parse_long(name)
-    return F.coalesce(parsed.isNull() & ~strip_text(name).isin("", *UNPUBLISHED), F.lit(False))
-
-
 def _is_data() -> Column:
     return parse_long(cell(0)).isNotNull()
 
 
-def _is_dropped() -> Column:
-    """A row without a code that has text in another cell, which a footnote has not."""
-    others = [F.coalesce(strip_text(cell(k)) != "", F.lit(False)) for k in range(1, len(schemas.SHEET_CELLS))]
-    return ~_is_data() & F.array_contains(F.array(*others), True)
-
-
 def lost_cells(cells: DataFrame) -> DataFrame:
-    """Every cell whose text staging would lose, as ``sheet_row_id``, ``column_name`` and the unchanged ``text``.
+    """Every cell whose text staging would lose, as ``sheet_row_id``, ``column_name``, the unchanged ``text`` and ``source_file``.
 
-    These are unparsable numbers of data rows, and the code cell of rows that are dropped for it.
+    These are unparsable numbers of data rows, and the code cell of rows that are dropped
+    for it: those without a code that have text in another cell, which a footnote has not.
+    Cells become rows before they are parsed, so that one short piece of code parses them all.
     """
-    found = [F.when(_is_dropped(), F.struct(F.lit("c00").alias("column_name"), F.col("c00").alias("text")))]
-    found += [F.when(_is_data() & _is_lost(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"))) for c in _NUMBERS]
-    body = sheet_body(cells, schemas.DATA_SHEET, schemas.HEADER_ROWS)
-    return body.select("sheet_row_id", F.explode(F.array_compact(F.array(*found))).alias("cell")).select("sheet_row_id", "cell.*")
+    named = {c: F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in ("c00", *_NUMBERS)}
+    has_text = F.exists(F.array(*schemas.SHEET_CELLS[1:]), lambda text: F.coalesce(strip_text(text) != "", F.lit(False)))
+    looked_at = F.when(_is_data(), F.array(*(named[c] for c in _NUMBERS))).when(has_text, F.array(named["c00"]))
+    found = sheet_body(cells, schemas.DATA_SHEET, schemas.HEADER_ROWS).select("sheet_row_id", "source_file", F.inline(looked_at))
+    parsed = F.when(F.col("column_name").isin(_PRICES), parse_double("text").isNotNull()).otherwise(parse_long("text").isNotNull())
+    lost = (F.col("column_name") == "c00") | (~parsed & ~strip_text("text").isin("", *UNPUBLISHED))
+    return found.where(lost).select("sheet_row_id", "column_name", "text", "source_file")
 
 
-def check_deliveries(cells: DataFrame, deliveries: DataFrame) -> DataFrame:
+def check_deliveries(cells: DataFrame, lost: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per workbook file that was announced or arrived: what it holds and what staging would lose.
 
-    Rows with the same staged cells are counted together first, which gives the
-    repeated rows and leaves one row per file to the second step.
+    ``lost`` is what ``lost_cells`` found, which tells the cells and rows that each file
+    loses. Data rows with the same staged cells are counted together, which gives the repeated ones.
     """
-    body = (F.col("sheet_name") == schemas.DATA_SHEET) & (F.col("row_index") >= schemas.HEADER_ROWS)
-    found = F.col("sheet_name") == schemas.DATA_SHEET
-    data, count = body & _is_data(), F.count(F.lit(1)).alias("n")
-    alike = cells.select(
-        "source_file", found.alias("found"), data.alias("data"), (body & _is_dropped()).alias("dropped"), *[F.when(data, F.col(c)).alias(c) for c in _STAGED]
-    ).groupBy("source_file", "found", "data", "dropped", *_STAGED).agg(count)
-    n, n_lost = F.col("n"), sum((_is_lost(c).cast("long") for c in _NUMBERS), F.lit(0))
-    files = alike.groupBy("source_file").agg(
-        F.bool_or("found").alias("sheet_found"),
-        F.sum(F.when(F.col("data"), n)).alias("n_data_rows"),
-        F.sum(F.when(F.col("dropped"), n)).alias("n_dropped_rows"),
-        F.sum(F.when(F.col("data"), n - 1)).alias("n_repeated_rows"),
-        F.sum(F.when(F.col("data"), n * n_lost)).alias("n_lost_cells"),
-    )
+    arrived = cells.groupBy("source_file").agg(F.bool_or(F.col("sheet_name") == schemas.DATA_SHEET).alias("sheet_found"))
+    alike = sheet_body(cells, schemas.DATA_SHEET, schemas.HEADER_ROWS).where(_is_data()).groupBy("source_file", *_STAGED).agg(F.count(F.lit(1)).alias("n"))
+    held = alike.groupBy("source_file").agg(F.sum("n").alias("n_data_rows"), F.sum(F.col("n") - 1).alias("n_repeated_rows"))
+    code = F.col("column_name") == "c00"
+    losses = lost.groupBy("source_file").agg(F.count_if(code).alias("n_dropped_rows"), F.count_if(~code).alias("n_lost_cells"))
     listed = deliveries.select(F.col("file_path").alias("source_file"), F.lit(True).alias("listed")).distinct()
-    both = files.join(listed, "source_file", "full")
+    both = arrived.join(held, "source_file", "left").join(losses, "source_file", "left").join(listed, "source_file", "full")
     return both.select(
         "source_file",
         *[F.coalesce(c, F.lit(False)).alias(c) for c in ("listed", "sheet_found")],
