@@ -118,9 +118,9 @@ def test_market_phases_take_one_row_a_series(spark):
     assert phases.count() == 8 and "Join" not in phases._jdf.queryExecution().executedPlan().toString()
 
 
-def test_estimates_move_each_place_once(spark, data_root, monkeypatch):
+def test_estimates_move_each_place_once(spark, monkeypatch):
     """With more places than can be broadcast, rows are not joined to places; only those of places without prices look further."""
-    monkeypatch.setattr(estimates, "fits_broadcast", lambda df, rows: df.count() <= 1000)
-    base = f"{data_root}/sf0.01"
-    plan = estimates.fill_missing_prices(jobs.latest_facts(spark, base))._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(estimates, "fits_broadcast", lambda df, rows: df.count() <= 100)
+    facts = spark.range(2000).selectExpr("id % 500 AS refnis", "'A' AS municipality", "2000 + id div 500 AS year", "'Q1' AS quarter", "'x' AS property_type", "100.0D + id AS median_price")
+    plan = estimates.fill_missing_prices(facts)._jdf.queryExecution().optimizedPlan().toString()
     assert not any("Join" in line and "_place" in line for line in plan.splitlines())

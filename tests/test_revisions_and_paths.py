@@ -154,7 +154,17 @@ def test_ancestor_paths_cycle_and_dangling(spark):
     assert got[20] == (1, 21, [21], False)
 
 
-def test_sheet_rows_are_merged_before_they_are_spread(spark, data_root):
+def test_sheet_rows_are_merged_before_they_are_spread(spark):
     """Facts of one sheet row move as one row: in the plan, whose last step comes first, spreading is above the shuffle."""
-    plan = jobs.latest_facts(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
+    # Rows made up for the test: two files restate one quarter, and the later one repeats its houses with other apartments.
+    cells = {f"c{k:02d}": None for k in range(24)} | {"c00": "1", "c01": "A", "c02": "2020", "c03": "Q1"}
+    given = [("old.xlsx", "9", "1"), ("new.xlsx", "7", "2"), ("new.xlsx", "7", "3")]
+    schema = "source_file string, sheet_name string, row_index long, " + ", ".join(f"{c} string" for c in cells)
+    sheet = spark.createDataFrame([(f, "Par commune", 3, *(cells | {"c05": houses, "c20": flats}).values()) for f, houses, flats in given], schema)
+    deliveries = spark.createDataFrame([("old.xlsx", dt.datetime(2024, 1, 1)), ("new.xlsx", dt.datetime(2024, 2, 1))], "file_path string, modified_at timestamp")
+    rows = staging.sales_rows(sheet, kept=["source_file"])
+    merged = latest_revision(rows, deliveries, jobs.ROW_KEY, spread=lambda r: staging.unpivot_blocks(r, ["source_file"]))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(refnis") == 1 and plan.index("Generate stack") < plan.index("Exchange hashpartitioning(refnis")
+    found = sorted((r.property_type, r.n_transactions or 0, r.source_file) for r in merged.collect())
+    assert found == [("apartment", 2, "new.xlsx"), ("apartment", 3, "new.xlsx"), ("house_all", 7, "new.xlsx"), ("house_closed", 0, "new.xlsx"), ("house_open", 0, "new.xlsx")]
