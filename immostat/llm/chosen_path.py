@@ -48,7 +48,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORD
 
 
 def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
-    """Rows (id, n_shingles, content, content_2, sketch): two hashes of the whole set, and its minwise hashes."""
+    """Rows (id, n_shingles, content, content_2, sketch): two hashes of the whole set, and its minwise hashes.
+
+    A sketch holds the lowest bytes of all its 32-bit hashes first, then the next ones, so that a part of it can stand for it.
+    """
     factors = seeded(SKETCH, 5)
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +66,8 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
                     least[full, k] = np.minimum.reduceat(sets * factor, starts) >> np.uint64(32)
                 content[0, full] = np.add.reduceat(mix(sets), starts)
                 content[1, full] = np.add.reduceat(mix(sets ^ factors[0]), starts)
-            sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SKETCH), batch.num_rows, [None, pa.py_buffer(least)]).cast(pa.binary())
+            planes = np.ascontiguousarray(least.view(np.uint8).reshape(-1, SKETCH, 4).transpose(0, 2, 1))
+            sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SKETCH), batch.num_rows, [None, pa.py_buffer(planes)]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts), pa.array(content[0].view(np.int64)), pa.array(content[1].view(np.int64)), sketch],
                 ["id", "n_shingles", "content", "content_2", "sketch"],
@@ -79,7 +83,7 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
 def _branch(tree, depth: int):
     """The minwise hash that chooses a document's child in a tree at some depth."""
     place = (tree + F.lit(depth * (TREES + 1))) % SKETCH
-    return F.substr("sketch", place * 4 + 1, F.lit(4))
+    return F.concat(*[F.substr("sketch", place + (plane * SKETCH + 1), F.lit(1)) for plane in range(4)])
 
 
 def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -216,12 +220,23 @@ def _links(rows: DataFrame, id_type: T.DataType, payload: str, comparer) -> Data
     return sorted_rows.mapInArrow(link_batches, schema)
 
 
+def _merged_groups(links: DataFrame) -> DataFrame:
+    """Rows (node, id) of the groups in ``links`` (node, root, id); those with one root become one group unless it is large.
+
+    Trees suggest the same documents again and again, a few more or less each time. Their
+    whole sets then travel once for most, not once for each tree.
+    """
+    sizes = links.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    node = F.when(F.col("size") < SMALL_NODE, F.xxhash64("root")).otherwise(F.col("node")).alias("node")
+    return links.join(sizes, "root").select(node, F.explode(F.array("root", "id")).alias("id")).distinct()
+
+
 def _sketch_comparer(similarity: float):
-    """Compare by sketches, with a margin of over four standard deviations so that a true link is not lost."""
+    """Compare the lowest bytes of sketches, with a margin of over four standard deviations so that a true link is not lost."""
     least = int(SKETCH * similarity - 4.6 * (SKETCH * similarity * (1 - similarity)) ** 0.5)
 
     def comparer(data, ends, a, b):
-        sketches = data.view(np.uint32).reshape(-1, SKETCH)
+        sketches = data.reshape(-1, SKETCH)
         return lambda row, others: (sketches[others] == sketches[row]).sum(axis=1) >= least
 
     return comparer
@@ -273,8 +288,9 @@ def near_duplicates(
     percent = round(100 * similarity)
 
     def links_within(nodes: DataFrame) -> DataFrame:
-        suggested = _links(nodes.join(sets, "id"), id_type, "sketch", _sketch_comparer(similarity)).distinct()
-        suggested = stored(spark, suggested.select("node", "id").union(suggested.select("node", "root").distinct()), "suggested")
+        lowest = sets.select("id", F.substring("sketch", 1, SKETCH).alias("sketch"))
+        suggested = _links(nodes.join(lowest, "id"), id_type, "sketch", _sketch_comparer(similarity))
+        suggested = stored(spark, _merged_groups(stored(spark, suggested, "likely")), "suggested")
         full = _full_sets(docs, suggested, id_column, text_column, shingle_words)
         links = _links(suggested.join(full, "id"), id_type, "shingles", _set_comparer(percent))
         return stored(spark, links.select("root", "id").distinct(), "links")

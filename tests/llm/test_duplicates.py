@@ -64,6 +64,16 @@ def test_near_duplicates_among_many_that_share_a_passage(documents, prose, monke
     assert {r.doc_id: r.component_id for r in chosen_path.near_duplicates(documents(texts)).collect()} == dict(enumerate(expected))
 
 
+def test_groups_with_one_root_are_checked_once(spark, monkeypatch):
+    """Three trees suggest nearly the same documents; only a group that would get large stays as it was found."""
+    monkeypatch.setattr(chosen_path, "SMALL_NODE", 6)
+    links = [(1, 10, 11), (1, 10, 12), (2, 10, 11), (3, 10, 12), (3, 10, 13), *((node, 20, 20 + k) for node in (4, 5) for k in (1, 2, 3))]
+    rows = chosen_path._merged_groups(spark.createDataFrame(links, "node long, root long, id long")).collect()
+    assert sorted(r.id for r in rows) == [10, 11, 12, 13, *sorted([20, 21, 22, 23] * 2)]
+    assert len({r.node for r in rows if r.id < 20}) == 1
+    assert {r.node for r in rows if r.id >= 20} == {4, 5}
+
+
 def test_near_duplicates_of_odd_tables(documents, prose):
     assert chosen_path.near_duplicates(documents([])).count() == 0
     text = prose(30)
