@@ -34,6 +34,7 @@ def latest_revision(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     together: Sequence[str] | None = None,
     spread: Callable[[DataFrame], DataFrame] | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Rows of ``facts`` from the latest delivered file among those holding each key.
 
@@ -46,7 +47,9 @@ def latest_revision(
     is read and staged once and nothing that grows with it is broadcast. Rows that agree
     in ``together``, a part of the key, come out in one partition, which saves
     later steps on them a shuffle. ``spread`` turns the rows that are kept into facts
-    before equal ones collapse; it has to keep the columns of ``together``.
+    before equal ones collapse; it has to keep the columns of ``together``. ``n_tasks`` deals
+    the rows to so many tasks; without it Spark goes by their compressed size, and a task
+    may get many times that in memory.
     """
     delivered = deliveries.groupBy(F.col(delivered_file_col).alias("_file")).agg(
         F.max(F.col(delivered_at_col).cast("timestamp")).alias("_at")
@@ -56,7 +59,8 @@ def latest_revision(
     at = F.coalesce(F.col("_at"), F.lit(_NEVER_DELIVERED).cast("timestamp"))
     dated = facts.join(delivered, facts[file_col] == delivered["_file"], "left").select(*facts.columns, at.alias("_at"))
     # Dealt out first, so that the structs that compare files are made after the shuffle.
-    revised = dated.repartition(*(together or key)).withColumn("_revision", F.struct("_at", file_col))
+    parts = [n_tasks] if n_tasks else []
+    revised = dated.repartition(*parts, *(together or key)).withColumn("_revision", F.struct("_at", file_col))
     latest = F.max("_revision").over(Window.partitionBy(*key))
     kept = revised.withColumn("_latest", latest).where("_revision = _latest").select(*facts.columns)
     return (spread(kept) if spread else kept).dropDuplicates()

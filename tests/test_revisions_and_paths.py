@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from comparison import assert_same_rows, duck
-from immostat import jobs
+from immostat import jobs, schemas
 from immostat.operators.revisions import latest_revision, upsert_current_facts
 from immostat.plans.staging import stage_sales
 from immostat.sources import tables
@@ -168,3 +168,16 @@ def test_sheet_rows_are_merged_before_they_are_spread(spark):
     assert plan.count("Exchange hashpartitioning(refnis") == 1 and plan.index("Generate stack") < plan.index("Exchange hashpartitioning(refnis")
     found = sorted((r.property_type, r.n_transactions or 0, r.source_file) for r in merged.collect())
     assert found == [("apartment", 2, "new.xlsx"), ("apartment", 3, "new.xlsx"), ("house_all", 7, "new.xlsx"), ("house_closed", 0, "new.xlsx"), ("house_open", 0, "new.xlsx")]
+
+
+def test_merge_is_dealt_by_number_of_rows(spark, tmp_path, monkeypatch):
+    """More sheet rows mean more tasks, however small the rows are on disk; a repeated row counts once."""
+    header = "sheet_row_id long, source_file string, sheet_name string, row_index long, " + ", ".join(f"{c} string" for c in schemas.SHEET_CELLS)
+    cells = [[str(k % 30), "a", "2020", "Q1", *[str(k % 30)] * 20] for k in range(60)]
+    sheet = [(k, "f", schemas.DATA_SHEET, schemas.HEADER_ROWS + k, *row) for k, row in enumerate(cells)]
+    spark.createDataFrame(sheet, header).write.parquet(f"{tmp_path}/sales_sheet.parquet")
+    spark.createDataFrame([("f", dt.datetime(2020, 1, 1))], "file_path string, modified_at timestamp").write.parquet(f"{tmp_path}/publications.parquet")
+    monkeypatch.setattr(jobs, "MERGED_ROWS", 2)
+    facts = jobs.latest_facts(spark, str(tmp_path))
+    assert facts.rdd.getNumPartitions() == 30
+    assert facts.count() == 30 * len(schemas.PROPERTY_TYPES)
