@@ -43,6 +43,12 @@ def test_quarterly_refresh_writes_six_tables_and_reruns_the_same(spark, data_roo
                      con.sql(staging.STG_TRANSACTION_SQL).fetchall())
 
 
+def test_names_join_sheet_rows_before_they_are_spread(spark, data_root):
+    """A sheet row moves once to its names, not once for each of its facts."""
+    plan = jobs.enriched_facts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate stack(") < plan.index("Join ")
+
+
 def test_sql_query_reads_views_without_shadowing_tables(spark, data_root):
     base = f"{data_root}/sf0.001"
     jobs.run_etl(spark, base)
