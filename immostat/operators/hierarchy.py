@@ -61,14 +61,15 @@ def flatten_hierarchy(nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADC
     return with_region.select(*schemas.HIERARCHY_COLUMNS)
 
 
-def attach_hierarchy(rows: DataFrame, flat: DataFrame, code: str = "refnis") -> DataFrame:
+def attach_hierarchy(rows: DataFrame, flat: DataFrame, code: str = "refnis", heavy_rows: int | None = None) -> DataFrame:
     """Add the flattened hierarchy to rows that carry a municipality's code, from then on ``municipality_code``.
 
     A row without a municipality node stays once, with NULL hierarchy columns; a node
-    listed twice doubles its rows.
+    listed twice doubles its rows. ``heavy_rows`` is that of ``skew_safe_join``.
     """
     nodes = flat.withColumnRenamed("municipality_code", "_node_code")
-    return skew_safe_join(rows.withColumnRenamed(code, "municipality_code"), nodes, "municipality_code", "_node_code", "left").drop("_node_code")
+    coded = rows.withColumnRenamed(code, "municipality_code")
+    return skew_safe_join(coded, nodes, "municipality_code", "_node_code", "left", heavy_rows=heavy_rows).drop("_node_code")
 
 
 def enrich_facts(facts: DataFrame, flat: DataFrame) -> DataFrame:

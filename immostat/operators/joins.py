@@ -2,7 +2,8 @@
 
 A larger dimension takes a shuffled hash join: a task holds its part of the dimension and
 lets the facts pass by unsorted, so a code with very many facts needs no more memory than
-others. Adaptive execution splits skewed partitions, and the facts are read once at any size.
+others. Adaptive execution splits skewed partitions, though never what one task wrote; codes
+known to have too many facts for that can be dealt to several tasks from the start.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from immostat.sources.catalog import kept
+
 # What we accept to broadcast whole: rows, and bytes of text in them.
 DEFAULT_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
@@ -24,13 +27,24 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
 
 
 def skew_safe_join(
-    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    heavy_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``, fact columns first.
 
-    ``how`` is ``"left"`` or ``"inner"``.
+    ``how`` is ``"left"`` or ``"inner"``. With a large ``dim``, a key is dealt to one more task for
+    every ``heavy_rows`` facts it has, if given; this counts the facts of each key beforehand.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
-    right = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim.hint("shuffle_hash")
-    return facts.join(right, facts[fact_key] == dim[dim_key], how)
+    if fits_broadcast(dim, max_broadcast_rows):
+        return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
+    if heavy_rows is None:
+        return facts.join(dim.hint("shuffle_hash"), facts[fact_key] == dim[dim_key], how)
+    parts = F.ceil(F.count(F.lit(1)) / heavy_rows).cast("int").alias("_parts")
+    heavy = F.broadcast(kept(facts.groupBy(F.col(fact_key).alias("_heavy")).agg(parts).where("_heavy IS NOT NULL AND _parts > 1"), "heavy-keys"))
+    part = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_parts")).cast("int"), F.lit(0)).alias("_part")
+    dealt = facts.join(heavy, facts[fact_key] == heavy["_heavy"], "left").select(facts["*"], part)
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_copy")
+    copied = dim.join(heavy, dim[dim_key] == heavy["_heavy"], "left").select(dim["*"], copies).hint("shuffle_hash")
+    return dealt.join(copied, (dealt[fact_key] == copied[dim_key]) & (dealt["_part"] == copied["_copy"]), how).drop("_part", "_copy")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparison import assert_same_rows
 from immostat.operators.joins import skew_safe_join
@@ -36,3 +37,17 @@ def test_large_dimension_needs_no_sorted_facts(spark):
     """A code with very many facts would have to be sorted by one task."""
     plan = skew_safe_join(*_frames(spark), "k", "dk", max_broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_heavy_key_is_dealt_to_several_tasks(spark, how):
+    facts, dim = _frames(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = skew_safe_join(facts, dim, "k", "dk", how, max_broadcast_rows=0, heavy_rows=5)
+        assert got.where("k = 1").select(F.spark_partition_id()).distinct().count() > 1
+        want = facts.join(dim, facts["k"] == dim["dk"], how)
+        assert got.columns == want.columns
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
