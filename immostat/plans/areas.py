@@ -17,18 +17,19 @@ def area_totals(facts: DataFrame, nodes: DataFrame, paths: DataFrame) -> DataFra
 
     A fact counts for its municipality and once for every area above it on
     ``paths``; facts whose code is no area count for the area NULL. The facts are
-    reduced to one row per code, year and type before they are dealt to the areas,
-    so a region's size does not matter.
+    reduced to one row per municipality, year and type before they are dealt to the areas,
+    so a region's size does not matter. That moves nothing if ``facts`` have each
+    municipality in one partition.
     """
     keys = ["year", "property_type"]
-    by_code = facts.groupBy("refnis", *keys).agg(
+    by_place = facts.groupBy("refnis", "municipality", *keys).agg(
         F.count(F.lit(1)).alias("n_facts"),
         F.sum("n_transactions").alias("sales"),
         F.sum("median_price").alias("price_sum"),
         F.count("median_price").alias("n_prices"),
     )
     areas = paths.select("refnis", F.array_distinct(F.array_prepend("path", F.col("refnis"))).alias("areas"))
-    dealt = by_code.join(areas, "refnis", "left").select("*", F.explode_outer("areas").alias("area_code"))
+    dealt = by_place.join(areas, "refnis", "left").select("*", F.explode_outer("areas").alias("area_code"))
     totals = dealt.groupBy("area_code", *keys).agg(
         F.sum("n_facts").alias("n_facts"),
         F.sum("sales").alias("total_transactions"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -124,3 +125,9 @@ def test_estimates_move_each_place_once(spark, monkeypatch):
     facts = spark.range(2000).selectExpr("id % 500 AS refnis", "'A' AS municipality", "2000 + id div 500 AS year", "'Q1' AS quarter", "'x' AS property_type", "100.0D + id AS median_price")
     plan = estimates.fill_missing_prices(facts)._jdf.queryExecution().optimizedPlan().toString()
     assert not any("Join" in line and "_place" in line for line in plan.splitlines())
+
+
+def test_figures_of_a_place_are_summed_where_they_lie(spark, data_root):
+    """Facts have each municipality in one partition, so its yearly sums move only to join their areas."""
+    plan = jobs.area_totals(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(refnis#\d+L?, year#", plan)
