@@ -33,7 +33,7 @@ def price_index(facts: DataFrame, paths: DataFrame) -> DataFrame:
     earlier = F.lag(F.struct("year", "price", "sales")).over(Window.partitionBy(*point).orderBy("year"))
     areas = paths.select("refnis", F.array_distinct(F.array_prepend("path", F.col("refnis"))).alias("areas"))
     none = F.array().cast("array<bigint>")
-    dealt = prices.withColumn("earlier", earlier).join(areas, "refnis", "left").withColumn(
+    dealt = prices.repartition("refnis").withColumn("earlier", earlier).join(areas, "refnis", "left").withColumn(
         "area_code", F.explode(F.array_append(F.coalesce("areas", none), F.lit(None).cast("bigint")))
     )
     sold = F.col("earlier.sales") > 0

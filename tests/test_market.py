@@ -131,3 +131,8 @@ def test_figures_of_a_place_are_summed_where_they_lie(spark, data_root):
     """Facts have each municipality in one partition, so its yearly sums move only to join their areas."""
     plan = jobs.area_totals(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(refnis#\d+L?, year#", plan)
+
+
+def test_prices_of_a_code_move_once_for_their_earlier_year_and_their_areas(spark, data_root):
+    plan = jobs.price_index(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(refnis#\d+L?, property_type#\d+, \d+\)", plan)
