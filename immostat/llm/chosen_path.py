@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from immostat.llm.components import connected_components
 from immostat.llm.text import FILTER_BITS, groups, hash_marks, marked, mix, seeded, shingles, slices, slot_table, stored, utf8, words
+from immostat.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -80,6 +81,11 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
     return docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(sketch_batches, schema)
 
 
+def _sent_whole(rows: DataFrame) -> DataFrame:
+    """``rows``, broadcast when joined if they are few: what they look up, which is far wider, then stays where it is."""
+    return F.broadcast(rows) if fits_broadcast(rows, DEFAULT_BROADCAST_ROWS) else rows
+
+
 def _branch(tree, depth: int):
     """The minwise hash that chooses a document's child in a tree at some depth."""
     place = (tree + F.lit(depth * (TREES + 1))) % SKETCH
@@ -108,7 +114,7 @@ def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         crowded = large.select("id").distinct() if crowded is None else crowded
         nodes = nodes.union(_blocks(large))
         deeper = F.xxhash64("node", _branch(tree, depth)).alias("node")
-        members = large.join(sets.select("id", "sketch"), "id").select("id", "tree", deeper)
+        members = _sent_whole(large).join(sets.select("id", "sketch"), "id").select("id", "tree", deeper)
     return nodes, crowded
 
 
@@ -292,14 +298,14 @@ def near_duplicates(
         suggested = _links(nodes.join(lowest, "id"), id_type, "sketch", _sketch_comparer(similarity))
         suggested = stored(spark, _merged_groups(stored(spark, suggested, "likely")), "suggested")
         full = _full_sets(docs, suggested, id_column, text_column, shingle_words)
-        links = _links(suggested.join(full, "id"), id_type, "shingles", _set_comparer(percent))
+        links = _links(_sent_whole(suggested).join(full, "id"), id_type, "shingles", _set_comparer(percent))
         return stored(spark, links.select("root", "id").distinct(), "links")
 
     nodes, crowded = _small_nodes(sets)
     found = connected_components(links_within(nodes), "root", "id")
     if crowded is not None:
-        full = _full_sets(docs, crowded, id_column, text_column, shingle_words).join(crowded, "id", "left_semi")
-        full = stored(spark, full.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "crowded")
+        full = _full_sets(docs, crowded, id_column, text_column, shingle_words).join(_sent_whole(crowded), "id", "left_semi")
+        full = stored(spark, full.join(_sent_whole(found), "id", "left").withColumn("component", F.coalesce("component", "id")), "crowded")
         more = links_within(_rare_nodes(full, percent))
         if not more.isEmpty():
             found = connected_components(found.select(F.col("component").alias("root"), "id").union(more), "root", "id")

@@ -176,3 +176,15 @@ def test_flags_stay_sparse(spark):
     from immostat.llm.text import hash_marks
 
     assert hash_marks(spark.range(400_000).selectExpr("xxhash64(id) AS key"), "key").mean() < 0.2
+
+
+def test_few_rows_go_to_the_wide_ones_that_they_look_up(spark):
+    """Whole shingle sets are far wider than the ids that are looked up in them, so they stay where they are."""
+    few, wide = spark.range(3), spark.range(1000).selectExpr("id", "repeat('x', 1000) AS shingles")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = chosen_path._sent_whole(few).join(wide, "id")
+        assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
