@@ -17,6 +17,9 @@ from immostat.sources.catalog import kept
 # What we accept to broadcast whole: rows, and bytes of text in them.
 DEFAULT_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
+# Up to so many partitions (``spark.shuffle.sort.bypassMergeThreshold``), a shuffle writes rows as
+# they come. With more, a task holds all its rows in memory until it has sorted them by partition.
+STREAMED_PARTITIONS = 200
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -34,6 +37,7 @@ def skew_safe_join(
 
     ``how`` is ``"left"`` or ``"inner"``. With a large ``dim``, a key is dealt to one more task for
     every ``heavy_rows`` facts it has, if given; this counts the facts of each key beforehand.
+    Both sides are then dealt to so few partitions that no task holds the rows it deals.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
@@ -44,7 +48,11 @@ def skew_safe_join(
     parts = F.ceil(F.count(F.lit(1)) / heavy_rows).cast("int").alias("_parts")
     heavy = F.broadcast(kept(facts.groupBy(F.col(fact_key).alias("_heavy")).agg(parts).where("_heavy IS NOT NULL AND _parts > 1"), "heavy-keys"))
     part = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_parts")).cast("int"), F.lit(0)).alias("_part")
-    dealt = facts.join(heavy, facts[fact_key] == heavy["_heavy"], "left").select(facts["*"], part)
-    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_copy")
-    copied = dim.join(heavy, dim[dim_key] == heavy["_heavy"], "left").select(dim["*"], copies).hint("shuffle_hash")
-    return dealt.join(copied, (dealt[fact_key] == copied[dim_key]) & (dealt["_part"] == copied["_copy"]), how).drop("_part", "_copy")
+    parted = facts.join(heavy, facts[fact_key] == heavy["_heavy"], "left").select(facts["*"], part)
+    parts_of_key = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part")
+    copied = dim.join(heavy, dim[dim_key] == heavy["_heavy"], "left").select(dim["*"], parts_of_key)
+    # A join raises the number of partitions to the session's, unless something follows the dealing, as the renaming does.
+    partitions = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), STREAMED_PARTITIONS)
+    dealt = parted.repartition(partitions, fact_key, "_part").withColumnRenamed("_part", "_fact_part")
+    dims = copied.repartition(partitions, dim_key, "_part").withColumnRenamed("_part", "_dim_part").hint("shuffle_hash")
+    return dealt.join(dims, (dealt[fact_key] == dims[dim_key]) & (dealt["_fact_part"] == dims["_dim_part"]), how).drop("_fact_part", "_dim_part")

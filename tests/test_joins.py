@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,14 @@ def test_heavy_key_is_dealt_to_several_tasks(spark, how):
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_dealing_holds_no_rows_in_memory(spark):
+    """With more partitions, a task that deals rows keeps all of them in memory first."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        plan = skew_safe_join(*_frames(spark), "k", "dk", max_broadcast_rows=0, heavy_rows=5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == ["200", "200"]
