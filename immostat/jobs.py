revision_impact: deal figures out before comparing deliveries

Symptom: revision_impact spilled to disk, since every task that read sheets sorted all its figures and kept four sets of measures for each.
Evidence: On 9.4M sheet rows 10,033 MB were spilled from memory (1,536 MB on disk) and the largest task held 537 MB; few figures repeat in one task, so sorting there saved nothing.
Fix: Figures are dealt out as they are, to a number of tasks that follows the number of sheet rows, and are sorted and compared there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1354 -> 1314 s, shuffle 7.02 -> 3.94 GB, spill 1.56 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 88 -> 71 s, peak JVM execution memory of a task 940 -> 118 MB; at 6 GB of input CPU 7237 -> 6863 s, shuffle 42.11 -> 23.61 GB, spill 44.78 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 141 -> 92 s, peak JVM execution memory of a task 1009 -> 638 MB; with hot keys, at 1 GB of input CPU 1214 -> 1594 s, shuffle 7.28 -> 3.96 GB, spill 1.61 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 78 -> 79 s, peak JVM execution memory of a task 940 -> 118 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from immostat import schemas
 from immostat.operators import hierarchy, paths, ranking, revisions
+from immostat.operators.joins import STREAMED_PARTITIONS
 from immostat.plans import areas, deliveries, estimates, geo, market, neighbours, profiles, refresh, reports
 from immostat.plans.staging import sales_rows, stage_area_codes, stage_sales, unpivot_blocks
 from immostat.queries import REPORTS, stored_query
@@ -193,6 +194,15 @@ def _facts_of_rows(rows: DataFrame) -> DataFrame:
     return unpivot_blocks(rows, kept=["source_file"])
 
 
+def _merge_tasks(spark: SparkSession, base_dir: str) -> int:
+    """How many tasks merge the deliveries, so that each gets about ``MERGED_ROWS`` sheet rows.
+
+    There are no more than a shuffle can write without holding the rows in memory, unless the session asks for more.
+    """
+    most = max(STREAMED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(most, max(spark.sparkContext.defaultParallelism, -(-tables.sales_sheet(spark, base_dir).count() // MERGED_ROWS)))
+
+
 def latest_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The facts of the latest delivered file for each municipality, quarter and property type."""
     sheet = tables.sales_sheet(spark, base_dir)
@@ -241,7 +251,7 @@ def check_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = stage_sales(tables.sales_sheet(spark, base_dir), strict=True, keep_source=True)
-    return deliveries.revision_impact(staged, tables.publications(spark, base_dir))
+    return deliveries.revision_impact(staged, tables.publications(spark, base_dir), _merge_tasks(spark, base_dir))
 
 
 # Profiles and spot checks

@@ -65,18 +65,21 @@ _POINT = ["refnis", "municipality", "year", "quarter", "property_type"]
 _UNANNOUNCED = -(1 << 62)
 
 
-def revision_impact(facts: DataFrame, deliveries: DataFrame) -> DataFrame:
+def revision_impact(facts: DataFrame, deliveries: DataFrame, n_tasks: int) -> DataFrame:
     """How many figures later deliveries restate and change, and by how many sales, per quarter and property type.
 
     ``facts`` are strictly staged and carry their ``source_file``. Files delivered
     at the same time are one delivery. A restated figure is compared if its oldest
     and its newest delivery each give one set of measures. Four minima and maxima
     per figure decide that: the smallest and largest measures of either delivery.
+
+    Few figures repeat within one input file, so the facts are dealt to ``n_tasks`` as they are
+    and only then sorted by figure. Those of a municipality and quarter stay together.
     """
     times = deliveries.groupBy(F.col("file_path").alias("source_file")).agg(F.max(F.unix_micros(F.col("modified_at").cast("timestamp"))).alias("at"))
     dated = facts.join(times, "source_file", "left").withColumn("at", F.coalesce("at", F.lit(_UNANNOUNCED)))
     forward, backward = F.struct("at", *_MEASURES), F.struct((-F.col("at")).alias("at"), *_MEASURES)
-    points = dated.groupBy(*_POINT).agg(
+    points = dated.drop("source_file").repartition(n_tasks, *_POINT[:4]).groupBy(*_POINT).agg(
         F.min(forward).alias("old_low"), F.max(backward).alias("old_high"), F.min(backward).alias("new_low"), F.max(forward).alias("new_high")
     )
 

@@ -181,3 +181,29 @@ def test_merge_is_dealt_by_number_of_rows(spark, tmp_path, monkeypatch):
     facts = jobs.latest_facts(spark, str(tmp_path))
     assert facts.rdd.getNumPartitions() == 30
     assert facts.count() == 30 * len(schemas.PROPERTY_TYPES)
+
+
+def test_figures_are_compared_only_after_they_are_dealt_out(spark, tmp_path, monkeypatch):
+    """No task sorts the facts it reads: in the plan, whose last step comes first, nothing but the delivery times is aggregated below the shuffle."""
+    # Sheet rows made up for the test: file, municipality, quarter and sales. One without a name is restated, one comes twice, one has two values in a delivery.
+    given = [
+        ("old", None, "Q1", "5"), ("new", None, "Q1", "8"), ("old", "B", "Q1", "3"), ("old", "B", "Q1", "3"), ("new", "B", "Q1", "3"),
+        ("old", "C", "Q1", "1"), ("old", "C", "Q1", "2"), ("new", "C", "Q1", "9"), ("unlisted", "D", "Q1", None), ("old", "D", "Q1", "4"), ("old", "E", None, "7"),
+    ]
+    empty = dict.fromkeys(schemas.SHEET_CELLS)
+    rows = [
+        (k, f, schemas.DATA_SHEET, schemas.HEADER_ROWS + k, *(empty | {"c00": "1", "c01": name, "c02": "2020", "c03": quarter, "c05": sales}).values())
+        for k, (f, name, quarter, sales) in enumerate(given)
+    ]
+    header = "sheet_row_id long, source_file string, sheet_name string, row_index long, " + ", ".join(f"{c} string" for c in schemas.SHEET_CELLS)
+    spark.createDataFrame(rows, header).write.parquet(f"{tmp_path}/sales_sheet.parquet")
+    times = [("old", dt.datetime(2024, 1, 1)), ("new", dt.datetime(2024, 2, 1))]
+    spark.createDataFrame(times, "file_path string, modified_at timestamp").write.parquet(f"{tmp_path}/publications.parquet")
+    monkeypatch.setattr(jobs, "MERGED_ROWS", 1)
+    impact = jobs.revision_impact(spark, str(tmp_path))
+    found = {tuple(r)[2]: tuple(r)[3:] for r in impact.collect()}
+    assert found == {"house_all": (4, 4, 1, 8, 11, 37.5), **{t: (4, 4, 0, 0, 0, None) for t in schemas.PROPERTY_TYPES[1:]}}
+    plan = impact._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    above, dealing, below = plan.partition("Exchange hashpartitioning(refnis")
+    assert dealing and "SortAggregate" in above and "SortAggregate" not in below
+    assert f", {max(len(given), spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in below.splitlines()[0]
