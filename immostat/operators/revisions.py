@@ -68,7 +68,7 @@ def latest_revision(
 
 def upsert_current_facts(
     staged: DataFrame, deliveries: DataFrame, key: list[str], name: str = "current_facts", root: str | None = None,
-    row_key: list[str] | None = None, spread: Callable[[DataFrame], DataFrame] | None = None,
+    row_key: list[str] | None = None, spread: Callable[[DataFrame], DataFrame] | None = None, n_tasks: int | None = None,
 ) -> DataFrame:
     """Merge newly staged rows into the stored table of current facts and return it.
 
@@ -77,10 +77,11 @@ def upsert_current_facts(
     keys are replaced. A file that is staged again replaces what the table has
     of it. The new version is written beside the old one and the table is
     switched to it in one step, so readers never see a partial merge. ``staged`` may
-    hold several facts in a row, which ``row_key`` and ``spread`` then tell apart.
+    hold several facts in a row, which ``row_key`` and ``spread`` then tell apart; ``n_tasks``
+    merge them.
     """
     spark = staged.sparkSession
-    merged = latest_revision(staged, deliveries, row_key or key, spread=spread)
+    merged = latest_revision(staged, deliveries, row_key or key, spread=spread, n_tasks=n_tasks)
     if spark.catalog.tableExists(name):
         others = spark.table(name).join(staged.select("source_file").distinct(), "source_file", "left_anti").select(*merged.columns)
         if not others.isEmpty():

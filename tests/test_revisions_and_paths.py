@@ -8,6 +8,7 @@ import pytest
 
 from comparison import assert_same_rows, duck
 from immostat import jobs, schemas
+from immostat.operators import revisions
 from immostat.operators.revisions import latest_revision, upsert_current_facts
 from immostat.plans.staging import stage_sales
 from immostat.sources import tables
@@ -207,3 +208,19 @@ def test_figures_are_compared_only_after_they_are_dealt_out(spark, tmp_path, mon
     above, dealing, below = plan.partition("Exchange hashpartitioning(refnis")
     assert dealing and "SortAggregate" in above and "SortAggregate" not in below
     assert f", {max(len(given), spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in below.splitlines()[0]
+
+
+def test_current_facts_are_merged_by_as_many_tasks_as_their_rows_need(spark, tmp_path, monkeypatch):
+    """More sheet rows mean more tasks, whatever the session's number of partitions; rows without a name and repeated ones are merged as before."""
+    header = "sheet_row_id long, source_file string, sheet_name string, row_index long, " + ", ".join(f"{c} string" for c in schemas.SHEET_CELLS)
+    cells = [[str(k % 30), None if k % 30 == 7 else "a", "2020", "Q1", *[str(k % 30)] * 20] for k in range(60)]
+    sheet = [(k, "f", schemas.DATA_SHEET, schemas.HEADER_ROWS + k, *row) for k, row in enumerate(cells)]
+    spark.createDataFrame(sheet, header).write.parquet(f"{tmp_path}/sales_sheet.parquet")
+    spark.createDataFrame([("f", dt.datetime(2020, 1, 1))], "file_path string, modified_at timestamp").write.parquet(f"{tmp_path}/publications.parquet")
+    monkeypatch.setattr(jobs, "MERGED_ROWS", 1)
+    tasks, store = [], revisions.replace_table
+    monkeypatch.setattr(revisions, "replace_table", lambda df, *where: tasks.append(df.rdd.getNumPartitions()) or store(df, *where))
+    found = jobs.latest_revision_facts(spark, str(tmp_path)).collect()
+    assert tasks == [max(60, spark.sparkContext.defaultParallelism)]
+    assert len(found) == 30 * len(schemas.PROPERTY_TYPES)
+    assert {(r.refnis, r.n_transactions) for r in found if r.municipality is None} == {(7, 7)}
