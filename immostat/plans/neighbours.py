@@ -47,11 +47,13 @@ def nearest_places(places: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         distance = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(haversine)))
         # Never by broadcast: each waiting place stands in 27 cubes, which file sizes don't tell.
         pairs = around.join(others.hint("merge"), ["kind", *(f"cell_{a}" for a in AXES)]).where("id <> other").select("kind", "id", "other", distance.alias("distance_km"))
+        # A chord as long as a cube's side, as a distance on the ground. Only what lies within it can tell that a place is done.
+        reach = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, side / 2)) if side < 2 else math.inf
+        if reach < math.inf:
+            pairs = pairs.where(F.col("distance_km") < reach)
         of_place = Window.partitionBy("kind", "id")
         near = pairs.withColumn("place", F.row_number().over(of_place.orderBy("distance_km", "other"))).where(F.col("place") <= k)
-        # A chord as long as a cube's side, as a distance on the ground.
-        reach = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, side / 2)) if side < 2 else math.inf
-        near = kept(near.withColumn("n_within", F.count_if(F.col("distance_km") < reach).over(of_place)), "near")
+        near = kept(near.withColumn("n_within", F.count(F.lit(1)).over(of_place)), "near")
         done = near if reach == math.inf else near.where(F.col("n_within") == k)
         found = done if found is None else found.union(done)
         if reach == math.inf:

@@ -136,3 +136,27 @@ def test_figures_of_a_place_are_summed_where_they_lie(spark, data_root):
 def test_prices_of_a_code_move_once_for_their_earlier_year_and_their_areas(spark, data_root):
     plan = jobs.price_index(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(refnis#\d+L?, property_type#\d+, \d+\)", plan)
+
+
+def test_far_pairs_are_dropped_before_they_are_ranked(spark, monkeypatch):
+    """A round keeps only the neighbours that lie within its reach, as others cannot tell that a place is done."""
+    rounds, keep = [], neighbours.kept
+
+    def watched(df, label):
+        stored = keep(df, label)
+        rounds.extend([stored] if label == "near" else [])
+        return stored
+
+    monkeypatch.setattr(neighbours, "kept", watched)
+    places = spark.range(400).selectExpr("'a' AS kind", "id", "50 + id div 20 / 100.0D AS lat", "4 + id % 20 / 100.0D AS lon")
+    assert neighbours.nearest_places(places, 6).count() == 2400
+    assert len(rounds) > 1
+    for near in rounds:
+        assert near.groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n"), F.max("n_within").alias("n_within")).where("n <> n_within").isEmpty()
+
+
+def test_nearest_places_of_repeated_and_null_keys(spark):
+    """A place that is listed twice counts twice, and one without a kind has no neighbours."""
+    rows = [("a", 1, 50.0, 4.0), ("a", 1, 50.0, 4.0), ("a", 2, 50.01, 4.0), ("a", 3, 51.0, 4.0), (None, 4, 50.0, 4.0), (None, 5, 50.0, 4.0)]
+    found = neighbours.nearest_places(spark.createDataFrame(rows, "kind string, id long, lat double, lon double"), 2).collect()
+    assert sorted((r.id, r.other) for r in found) == [(1, 2), (1, 2), (2, 1), (2, 1), (3, 1), (3, 2)]
